@@ -125,5 +125,5 @@ def rebalance(df: DataFrame, n: int = 8, column: str = "timestamp_detected") ->
     """
     if not isinstance(n, int) or n <= 0:
         raise ValueError("n must be a positive integer")
-    part: Column = F.pmod(F.col(column).cast("bigint"), F.lit(n))
+    part: Column = F.pmod(F.col(column).cast("bigint"), F.lit(n)).cast("int")
     return df.repartitionById(n, part)

@@ -87,3 +87,43 @@ def filter_by_position(
     top = counts.orderBy(*count_order(count, key)).limit(n)
     w = Window.orderBy(*count_order(count, key))
     return top.withColumn(name, (F.row_number().over(w) - 1).cast("bigint"))
+
+
+def top_with_ties(counts: DataFrame, n: int, count: str = "count", key: str = "item_name") -> DataFrame:
+    """Rows whose count is among the `n` highest distinct count values, with their dense rank.
+
+    The `n` cut-off values are found with a top-k over the distinct counts;
+    only rows at or above the smallest of them are ranked, so no window ever
+    spans the whole table.
+    """
+    n = check_n(n)
+    if n == 0:
+        return counts.where(F.lit(False)).select(key, count, F.lit(0).alias("rank"))
+    levels = counts.select(count).distinct().orderBy(F.col(count).desc()).limit(n)
+    cut = levels.agg(F.min(count).alias("__cut"))
+    kept = counts.crossJoin(F.broadcast(cut)).where(F.col(count) >= F.col("__cut")).drop("__cut")
+    ranked = kept.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col(count).desc())))
+    return ranked.select(key, count, F.col("rank").cast("int").alias("rank"))
+
+
+def top_per_group(
+    counts: DataFrame,
+    group: str | list[str],
+    n: int,
+    count: str = "count",
+    key: str | list[str] = "item_name",
+    name: str = "rank",
+) -> DataFrame:
+    """The `n` highest-count rows of each group, ranked 1..n (ties by key ascending, NULL last).
+
+    A `row_number() <= n` filter, which Spark plans with a per-task group
+    limit before the shuffle, so each group ships at most `n` rows per task.
+    """
+    n = check_n(n)
+    groups = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*groups).orderBy(*count_order(count, key))
+    return (
+        counts.withColumn(name, F.row_number().over(w))
+        .where(F.col(name) <= n)
+        .withColumn(name, F.col(name).cast("int"))
+    )

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampType,
 )
 
 DETECTIONS = StructType(
@@ -42,3 +43,28 @@ DETECTION_COLUMNS = [f.name for f in DETECTIONS.fields]
 KEY = "geographical_location_oid"
 NAME = "geographical_location"
 ORDER = "seq"
+
+MESSAGES = StructType(
+    [
+        StructField("topic", StringType(), True),
+        StructField("msg_partition", IntegerType(), True),
+        StructField("msg_offset", LongType(), True),
+        StructField("msg_ts", TimestampType(), True),
+        StructField("ts_type", IntegerType(), True),
+        StructField("msg_key", StringType(), True),
+        StructField("payload", StringType(), True),
+    ]
+)
+
+LOCATION_CHANGES = StructType(
+    [
+        StructField("change_lsn", LongType(), True),
+        StructField("op", StringType(), True),
+        StructField("geographical_location_oid", LongType(), True),
+        StructField("geographical_location", StringType(), True),
+        StructField("changed_at", TimestampType(), True),
+    ]
+)
+
+# A broker message is named by these three columns; rows equal in them are replays.
+MESSAGE_IDENTITY = ["topic", "msg_partition", "msg_offset"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 from urllib.parse import urlparse
 
@@ -94,12 +95,18 @@ def parquet_overwrite(df: DataFrame, path: str, inputs: list[str] | None = None)
 def scratch_dir(spark: SparkSession) -> str:
     """A fresh folder under the session's shared checkpoint directory.
 
-    The checkpoint directory is the cluster-wide folder every executor can
-    reach; it must be configured (`spark.checkpoint.dir`).
+    The checkpoint directory (`spark.checkpoint.dir`) is the folder every
+    executor can reach.  Only a local-mode session without one gets a private
+    folder of its own, set once on the session; a cluster session without it
+    is an error.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; it names the shared scratch folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; it names the shared scratch folder")
+        base = tempfile.mkdtemp(prefix="sightline-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/sightline-{uuid.uuid4().hex}"
 
 
