@@ -106,3 +106,47 @@ def stream_location_mapping_upsert(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return jobs.read_mapping_table(spark, f"{base}/mapping")
+
+
+# DuckDB reference SQL for the final results of the streams whose output is exact.
+_VALID = """
+WITH m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
+             CASE WHEN json_valid(payload) AND rtrim(payload) LIKE '%}' THEN payload END AS j
+           FROM camera_messages),
+v AS (
+  SELECT CAST(j->>'$.geographical_location_oid' AS BIGINT) AS geographical_location_oid,
+         CAST(j->>'$.video_camera_oid' AS INTEGER) AS video_camera_oid,
+         CAST(j->>'$.detection_oid' AS INTEGER) AS detection_oid,
+         j->>'$.item_name' AS item_name,
+         CAST(j->>'$.timestamp_detected' AS INTEGER) AS timestamp_detected
+  FROM m
+  WHERE json_type(j) = 'OBJECT'
+    AND json_type(j, '$.geographical_location_oid') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(j->>'$.geographical_location_oid' AS BIGINT) IS NOT NULL
+    AND json_type(j, '$.video_camera_oid') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(j->>'$.video_camera_oid' AS INTEGER) IS NOT NULL
+    AND json_type(j, '$.detection_oid') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(j->>'$.detection_oid' AS INTEGER) IS NOT NULL
+    AND json_type(j, '$.timestamp_detected') IN ('BIGINT', 'UBIGINT')
+    AND TRY_CAST(j->>'$.timestamp_detected' AS INTEGER) IS NOT NULL
+    AND json_type(j, '$.item_name') = 'VARCHAR'),
+s AS (SELECT DISTINCT * FROM v),
+latest AS (
+  SELECT geographical_location_oid, geographical_location FROM locations
+  QUALIFY row_number() OVER (PARTITION BY geographical_location_oid ORDER BY seq DESC) = 1)
+"""
+
+SANITIZE_CAMERA_MESSAGES_SQL = _VALID + "SELECT * FROM s"
+
+STREAM_ENRICH_DETECTIONS_SQL = _VALID + """
+SELECT s.*, l.geographical_location FROM s LEFT JOIN latest l USING (geographical_location_oid)
+"""
+
+STREAM_TOP_ITEMS_SQL = _VALID + """
+SELECT item_name, count(*) AS count FROM s GROUP BY item_name ORDER BY count DESC, item_name LIMIT 3
+"""
+
+STREAM_LOCATION_NAME_COUNTS_SQL = _VALID + """
+SELECT l.geographical_location, count(*) AS count FROM s LEFT JOIN latest l USING (geographical_location_oid)
+GROUP BY l.geographical_location
+"""
