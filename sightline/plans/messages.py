@@ -9,6 +9,8 @@ from sightline.functions.time import epoch_to_utc_date
 from sightline.operators import compare, messages
 from sightline.plans.common import camera_messages, detections
 from sightline.schemas import DETECTION_COLUMNS
+from sightline.sources.parquet import parquet_overwrite, scratch_dir
+from sightline.sources.tables import table_path
 
 # Valid detection payloads in DuckDB: each field present with the right JSON kind and range.
 VALID_MESSAGES_CTE = """
@@ -99,9 +101,19 @@ SELECT (SELECT count(*) FROM (SELECT * FROM detections EXCEPT SELECT * FROM b))
 """
 
 
+QUARANTINE_SCHEMA = "topic string, msg_partition int, msg_offset bigint, payload string, reason string"
+
+
 def quarantine_camera_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every broker message whose payload is not a valid detection, with a reason."""
-    return messages.quarantine_messages(camera_messages(spark, root))
+    """Every broker message whose payload is not a valid detection, with a reason.
+
+    The messages are written to their own Parquet table (a fresh folder under
+    the checkpoint directory) and the table is read back.
+    """
+    out = f"{scratch_dir(spark)}/quarantine"
+    source = table_path(root, "camera_messages")
+    parquet_overwrite(messages.quarantine_messages(camera_messages(spark, root)), out, [source])
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(out)
 
 
 def message_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
