@@ -28,6 +28,21 @@ class CrossCheckError(AssertionError):
     """Two computations of the same result disagree."""
 
 
+def _load(spark: SparkSession, path: str, schema, seed: int) -> DataFrame:
+    """The stored table at `path`, or generated rows staged once as Parquet.
+
+    Generated rows are hashed per row; every pass of the job (measure, check,
+    write) would hash them again, so they are written once to a fresh folder
+    under the shared checkpoint directory and scanned from there.
+    """
+    df = load_or_generate(spark, path, schema, seed)
+    if df.inputFiles():
+        return df
+    staged = f"{scratch_dir(spark)}/generated"
+    df.write.parquet(staged)
+    return spark.read.schema(schema).parquet(staged)
+
+
 def enrich_and_rank(
     spark: SparkSession,
     locations_path: str,
@@ -59,8 +74,8 @@ def enrich_and_rank(
             if paths_overlap(out, src):
                 raise ValueError(f"output path {out} overlaps input {src}")
 
-    lookup = conform_schema(load_or_generate(spark, locations_path, schemas.LOCATIONS_WITH_SEQ, seed), schemas.LOCATIONS_WITH_SEQ)
-    facts = conform_schema(load_or_generate(spark, detections_path, schemas.DETECTIONS, seed), schemas.DETECTIONS)
+    lookup = conform_schema(_load(spark, locations_path, schemas.LOCATIONS_WITH_SEQ, seed), schemas.LOCATIONS_WITH_SEQ)
+    facts = conform_schema(_load(spark, detections_path, schemas.DETECTIONS, seed), schemas.DETECTIONS)
 
     latest = enrich.last_value_per_key(lookup)
     enriched = enrich.lookup_join(facts, latest)

@@ -139,8 +139,9 @@ def enriched_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
     out = f"{scratch_dir(spark)}/enriched_by_date"
     inputs = [table_path(root, "detections"), table_path(root, "locations")]
     write_partitioned_by_date(enriched, out, inputs)
-    # Rewriting the rows of the first span day must leave every other date untouched.
-    one_day = enriched.where(F.col("detection_date") == F.lit("2026-09-01").cast("date"))
+    # Rewriting the rows of one date (the most recent) must leave every other date untouched.
+    last_date = enriched.agg(F.max("detection_date")).scalar()
+    one_day = enriched.where(F.col("detection_date") == last_date)
     write_partitioned_by_date(one_day, out, inputs)
     schema = StructType(schemas.ENRICHED.fields + [StructField("detection_date", DateType(), True)])
     return spark.read.schema(schema).parquet(out)
