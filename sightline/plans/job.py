@@ -119,3 +119,33 @@ ENRICH_AND_RANK_JOB_SQL = """
 SELECT item_name, count(*) AS count FROM detections GROUP BY item_name
 ORDER BY count DESC, item_name LIMIT 3
 """
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: `python -m sightline.plans.job [N] [locations] [detections] [enriched] [top_items]`.
+
+    Arguments are positional and optional, in that order; paths default to
+    Parquet folders in the working directory.  The session comes from
+    `SparkSession.builder.getOrCreate()`, so `spark-submit` settings apply.
+    """
+    import argparse
+
+    p = argparse.ArgumentParser(prog="python -m sightline.plans.job", description=__doc__.splitlines()[0])
+    p.add_argument("n", nargs="?", type=int, default=3, help="number of top items (default 3)")
+    p.add_argument("locations", nargs="?", default="locations.parquet")
+    p.add_argument("detections", nargs="?", default="detections.parquet")
+    p.add_argument("enriched", nargs="?", default="enriched.parquet")
+    p.add_argument("top_items", nargs="?", default="top_items.parquet")
+    p.add_argument("--seed", type=int, default=42, help="seed for generated inputs (default 42)")
+    p.add_argument("--cross-check", choices=["fingerprint", "exact", "none"], default="fingerprint")
+    args = p.parse_args(argv)
+    spark = SparkSession.builder.appName("enrich-and-rank").getOrCreate()
+    top = enrich_and_rank(
+        spark, args.locations, args.detections, args.enriched, args.top_items, args.n, args.seed, args.cross_check
+    )
+    for row in top.orderBy(top["count"].desc(), top["item_name"]).collect():
+        print(f"{row['item_name']}\t{row['count']}")
+
+
+if __name__ == "__main__":
+    main()
