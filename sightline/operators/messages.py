@@ -28,9 +28,15 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_detections(messages: DataFrame) -> DataFrame:
-    """Five detection columns of every valid message, one row per message (retries kept)."""
-    decoded = decode_messages(distinct_messages(messages))
-    return decoded.where(F.col("reason").isNull()).select(*DETECTION_COLUMNS)
+    """Five detection columns of every valid message, one row per message (retries kept).
+
+    Payloads are decoded before replays are dropped: replays are identical
+    rows, so either order gives the same rows, and the shuffle on the message
+    identity then carries the small decoded columns instead of the payload.
+    """
+    decoded = decode_messages(messages).where(F.col("reason").isNull())
+    per_message = decoded.select(*MESSAGE_IDENTITY, *DETECTION_COLUMNS).dropDuplicates(MESSAGE_IDENTITY)
+    return per_message.select(*DETECTION_COLUMNS)
 
 
 def valid_detection_rows(messages: DataFrame) -> DataFrame:
@@ -79,7 +85,9 @@ def arrival_delay_percentiles(messages: DataFrame, accuracy: int = 10000) -> Dat
     delay = msg_ts - detection instant, in seconds.  `percentile_approx` keeps a
     bounded sketch per date (relative rank error about 1 / accuracy).
     """
-    decoded = decode_messages(distinct_messages(messages)).where(F.col("reason").isNull())
+    valid = decode_messages(messages).where(F.col("reason").isNull())
+    # Decoded first, so the shuffle that drops replays carries no payload text.
+    decoded = valid.select(*MESSAGE_IDENTITY, "msg_ts", "timestamp_detected").dropDuplicates(MESSAGE_IDENTITY)
     delay = (
         F.unix_micros(F.col("msg_ts")) - F.unix_micros(epoch_to_timestamp("timestamp_detected"))
     ) / F.lit(1_000_000.0)
