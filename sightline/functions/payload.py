@@ -14,7 +14,7 @@ text, a fraction or an exponent is told apart from an integer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The detection fields of a payload, their declared types, in table order.
@@ -27,44 +27,61 @@ DETECTION_FIELDS = [
 ]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+_V = "__payload_json"
 
 
-def payload_columns(payload: str | Column = "payload") -> tuple[list[Column], Column]:
-    """Decoded detection columns and a reason column for one payload.
+def _f(name: str) -> str:
+    return f"__payload_{name}"
 
-    Returns (columns, reason): five columns named and typed as the detections
-    table, NULL unless the payload is valid, and `reason`, NULL for a valid
-    payload and otherwise a short text naming the first problem found.
+
+def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """`df` with five decoded detection columns and `reason` appended.
+
+    The five columns are named and typed as the detections table and are
+    NULL unless the payload is valid; `reason` is NULL for a valid payload
+    and otherwise a short text naming the first problem found.
+
+    The work is split into stacked projections, each referring only to the
+    columns below it: the text is parsed once, each field is taken from the
+    parsed value once, and the checks then look at the five small field
+    values.  Written as one expression, the nested checks would each parse
+    the payload again, since common subexpressions inside conditional
+    branches are not shared.
     """
-    text = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(text)
+    base = [F.col(c) for c in df.columns]
+    text = F.col(payload)
+    parsed = df.select(*base, F.try_parse_json(text).alias(_V))
+    fields = parsed.select(
+        *base,
+        F.col(_V),
+        *[F.try_variant_get(F.col(_V), f"$.{name}", "variant").alias(_f(name)) for name, _ in DETECTION_FIELDS],
+    )
     checks: list[tuple[Column, str]] = [
         (text.isNull(), "null payload"),
-        (v.isNull(), "malformed json or repeated field name"),
+        (F.col(_V).isNull(), "malformed json or repeated field name"),
         # try_parse_json accepts text after the closing brace; a document is one object.
         (~F.rtrim(text).endswith("}"), "not a single json object"),
     ]
-    values = []
+    typed_values = []
     for name, dtype in DETECTION_FIELDS:
-        f = _field(v, name)
+        f = F.col(_f(name))
         kind = F.schema_of_variant(f)
-        typed = F.try_variant_get(v, f"$.{name}", dtype)
+        typed = F.try_variant_get(f, "$", dtype)
+        checks.append((f.isNull() | F.is_variant_null(f), f"missing or null {name}"))
         if dtype == "string":
-            ok_kind = kind == F.lit("STRING")
-            kind_msg = f"{name} is not a json string"
+            checks.append((kind != F.lit("STRING"), f"{name} is not a json string"))
         else:
-            ok_kind = kind == F.lit("BIGINT")
-            kind_msg = f"{name} is not a json integer"
-        checks.append((f.isNull() | F.is_variant_null(f), f"missing or null {name}"))
-        checks.append((~ok_kind, kind_msg))
-        if dtype != "string":
+            checks.append((kind != F.lit("BIGINT"), f"{name} is not a json integer"))
             checks.append((typed.isNull(), f"{name} out of {dtype} range"))
-        values.append((name, typed))
+        typed_values.append(typed.alias(_f(name)))
     reason: Column = F.lit(None).cast("string")
     for cond, msg in reversed(checks):
         reason = F.when(cond, F.lit(msg)).otherwise(reason)
-    valid = reason.isNull()
-    cols = [F.when(valid, typed).alias(name) for name, typed in values]
-    return cols, reason
+    checked = fields.select(*base, *typed_values, reason.alias("reason"))
+    valid = F.col("reason").isNull()
+    decoded = F.struct(
+        *[F.when(valid, F.col(_f(name))).alias(name) for name, _ in DETECTION_FIELDS], F.col("reason")
+    )
+    # The decoded columns leave through a one-row generator: a later filter on
+    # them cannot be pushed below it, which would inline the parse again.
+    return checked.select(*base, F.inline(F.array(decoded)))

@@ -11,15 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.functions.payload import payload_columns
+from sightline.functions.payload import decode_payload
 from sightline.functions.time import epoch_to_timestamp, timestamp_to_utc_date
 from sightline.schemas import DETECTION_COLUMNS, MESSAGE_IDENTITY
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Add the five decoded detection columns and `reason` (NULL when valid)."""
-    cols, reason = payload_columns("payload")
-    return messages.select("*", *cols, reason.alias("reason"))
+    return decode_payload(messages, "payload")
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
