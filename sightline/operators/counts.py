@@ -80,15 +80,15 @@ def location_skew_report(detections: DataFrame) -> DataFrame:
     """Every location id by rows, largest first: rows, share of all rows and 1-based rank.
 
     The rank comes from the distributed numbering in `ranking.with_position`;
-    the total is a one-row aggregate of the per-location counts.
+    the total is a scalar subquery over the per-location counts.
     """
     counts = ranking.count_by_key(detections, KEY).withColumnRenamed("count", "detections")
-    total = counts.agg(F.sum("detections").alias("total"))
+    total = counts.agg(F.sum("detections")).scalar()
     ranked = ranking.with_position(counts, "detections", KEY, "position")
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         KEY,
         "detections",
-        (F.col("detections") / F.col("total")).cast("double").alias("share"),
+        (F.col("detections") / total).cast("double").alias("share"),
         (F.col("position") + 1).cast("bigint").alias("rank"),
     )
 

@@ -92,18 +92,19 @@ def filter_by_position(
 def top_with_ties(counts: DataFrame, n: int, count: str = "count", key: str = "item_name") -> DataFrame:
     """Rows whose count is among the `n` highest distinct count values, with their dense rank.
 
-    The `n` cut-off values are found with a top-k over the distinct counts;
-    only rows at or above the smallest of them are ranked, so no window ever
-    spans the whole table.
+    The `n` highest distinct counts are found with a top-k and numbered 1..n
+    (an `n`-row table); every row joins its rank from that table by
+    broadcast, so no window or single task ever spans the tied rows.
     """
     n = check_n(n)
     if n == 0:
         return counts.where(F.lit(False)).select(key, count, F.lit(0).alias("rank"))
-    levels = counts.select(count).distinct().orderBy(F.col(count).desc()).limit(n)
-    cut = levels.agg(F.min(count).alias("__cut"))
-    kept = counts.crossJoin(F.broadcast(cut)).where(F.col(count) >= F.col("__cut")).drop("__cut")
-    ranked = kept.withColumn("rank", F.dense_rank().over(Window.orderBy(F.col(count).desc())))
-    return ranked.select(key, count, F.col("rank").cast("int").alias("rank"))
+    levels = counts.select(count).where(F.col(count).isNotNull()).distinct().orderBy(F.col(count).desc()).limit(n)
+    ranked = levels.select(
+        F.col(count).alias("__level"), F.row_number().over(Window.orderBy(F.col(count).desc())).alias("rank")
+    )
+    kept = counts.join(F.broadcast(ranked), F.col(count) == F.col("__level"))
+    return kept.select(key, count, F.col("rank").cast("int").alias("rank"))
 
 
 def top_per_group(
