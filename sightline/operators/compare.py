@@ -93,7 +93,12 @@ def multiset_fingerprint(df: DataFrame) -> DataFrame:
 
 
 def same_fingerprint(a: DataFrame, b: DataFrame) -> bool:
-    """True when `a` and `b` have equal `multiset_fingerprint`s."""
-    fa = multiset_fingerprint(a).first()
-    fb = multiset_fingerprint(_aligned(a, b)).first()
-    return tuple(fa) == tuple(fb)
+    """True when `a` and `b` have equal `multiset_fingerprint`s.
+
+    Both fingerprints come from one action (a union of the two one-row
+    aggregates), so the two scans run side by side.
+    """
+    fa = multiset_fingerprint(a).select(F.lit(0).alias("side"), "*")
+    fb = multiset_fingerprint(_aligned(a, b)).select(F.lit(1).alias("side"), "*")
+    rows = {r["side"]: tuple(r)[1:] for r in fa.unionByName(fb).collect()}
+    return rows[0] == rows[1]

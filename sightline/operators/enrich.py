@@ -54,6 +54,7 @@ def lookup_join(
     key: str = KEY,
     value: str = NAME,
     broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+    size_bytes: int | None = None,
 ) -> DataFrame:
     """Left outer join of facts to a lookup that is unique per key.
 
@@ -62,11 +63,14 @@ def lookup_join(
     hold one row per key (see `last_value_per_key`).  When `broadcast_bytes`
     is set, the lookup is measured first and broadcast only if it is below
     that bound; otherwise the planner chooses (a shuffle join, with skewed
-    partitions split by adaptive execution).
+    partitions split by adaptive execution).  `size_bytes` passes in a
+    measurement already taken with `lookup_size_bytes`.
     """
     fact_cols = [c for c in facts.columns if c != value]
     right = latest.select(F.col(key).alias("__lk"), F.col(value).alias("__lv"))
-    if broadcast_bytes is not None and lookup_size_bytes(latest, key, value) <= broadcast_bytes:
+    if size_bytes is None and broadcast_bytes is not None:
+        size_bytes = lookup_size_bytes(latest, key, value)
+    if broadcast_bytes is not None and size_bytes <= broadcast_bytes:
         right = F.broadcast(right)
     joined = facts.join(right, F.col(key) == F.col("__lk"), "left")
     return joined.select(*[F.col(c) for c in fact_cols], F.col("__lv").alias(value))
@@ -91,6 +95,7 @@ def lookup_column(
     key: str = KEY,
     value: str = NAME,
     max_bytes: int = DEFAULT_BROADCAST_BYTES,
+    size_bytes: int | None = None,
 ) -> DataFrame:
     """Append `value` as a per-row lookup in a key -> value map built from `latest`.
 
@@ -99,7 +104,7 @@ def lookup_column(
     only for small dictionaries: the lookup is measured first and a
     `ValueError` is raised above `max_bytes` (use `lookup_join` instead).
     """
-    size = lookup_size_bytes(latest, key, value)
+    size = lookup_size_bytes(latest, key, value) if size_bytes is None else size_bytes
     if size > max_bytes:
         raise ValueError(
             f"lookup of about {size} bytes exceeds the {max_bytes}-byte dictionary bound; "

@@ -78,13 +78,14 @@ def enrich_and_rank(
     facts = conform_schema(_load(spark, detections_path, schemas.DETECTIONS, seed), schemas.DETECTIONS)
 
     latest = enrich.last_value_per_key(lookup)
-    enriched = enrich.lookup_join(facts, latest)
+    size = enrich.lookup_size_bytes(latest)
+    enriched = enrich.lookup_join(facts, latest, size_bytes=size)
     counts = ranking.count_by_key(facts, "item_name")
     top = ranking.top_n(counts, n)
 
     if cross_check != "none":
-        if enrich.lookup_size_bytes(latest) <= dictionary_bytes:
-            second = enrich.lookup_column(facts, latest, max_bytes=dictionary_bytes)
+        if size <= dictionary_bytes:
+            second = enrich.lookup_column(facts, latest, max_bytes=dictionary_bytes, size_bytes=size)
         else:
             second = enrich.lookup_join(facts, latest, broadcast_bytes=None)
         if cross_check == "exact":
