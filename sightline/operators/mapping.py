@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.functions.labels import fold_label_column
 from sightline.functions.time import epoch_to_timestamp
 from sightline.operators.enrich import DEFAULT_BROADCAST_BYTES, last_value_per_key, lookup_size_bytes
 from sightline.schemas import KEY, NAME
@@ -152,3 +153,32 @@ def unmapped_locations(detections: DataFrame, locations: DataFrame) -> DataFrame
         F.sum("n").cast("bigint").alias("detections"), F.count(F.lit(1)).alias("cameras")
     )
 
+
+
+def location_name_variants(locations: DataFrame) -> DataFrame:
+    """Spellings of one name under one id that differ only in case, white space or Unicode form.
+
+    One row per (id, folded name, exact spelling) where the id's snapshot rows
+    carry at least two spellings folding to the same name: the spelling, its
+    snapshot rows, the number of spellings in its group and whether it is the
+    id's current name.  Snapshot rows are first reduced to one row per exact
+    (id, name), so only distinct spellings reach the Python folding function
+    and the per-(id, folded name) window sees a handful of rows.
+    """
+    per_name = (
+        locations.where(F.col(KEY).isNotNull())
+        .groupBy(KEY, NAME)
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("seq").alias("last_seq"))
+    )
+    current = per_name.groupBy(KEY).agg(F.max("last_seq").alias("current_seq"))
+    keyed = per_name.withColumn("name_key", fold_label_column(F.col(NAME)))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy(KEY, "name_key"))
+    grouped = keyed.withColumn("spellings", spellings).where(F.col("spellings") >= 2)
+    return grouped.join(current, KEY).select(
+        KEY,
+        "name_key",
+        NAME,
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("spellings").cast("bigint").alias("spellings"),
+        (F.col("last_seq") == F.col("current_seq")).alias("is_current"),
+    )

@@ -93,3 +93,8 @@ ENRICH_WITH_CURRENT_MAPPING_SQL = "WITH " + CURRENT_MAPPING_CTE + """
 SELECT d.*, a.geographical_location FROM detections d
 LEFT JOIN after a ON d.geographical_location_oid = a.geographical_location_oid
 """
+
+
+def location_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot names of one id that differ only in case, white space or Unicode form."""
+    return mapping.location_name_variants(locations(spark, root))

@@ -114,3 +114,29 @@ def test_stream_dedupe_keeps_only_valid_tuples_once(spark, folder):
     valid = set(duckdb_rows(folder, streams.SANITIZE_CAMERA_MESSAGES_SQL))
     assert len(out) == len(set(out))
     assert set(out) <= valid
+
+
+def test_location_name_variants_against_python(spark, folder):
+    from sightline.plans import mapping
+
+    rows = duckdb_rows(folder, "SELECT geographical_location_oid, geographical_location, seq FROM locations")
+    per = defaultdict(lambda: [0, -1])
+    for k, name, seq in rows:
+        if k is None:
+            continue
+        per[(k, name)][0] += 1
+        per[(k, name)][1] = max(per[(k, name)][1], seq)
+    current = defaultdict(lambda: -1)
+    for (k, _), (_, last) in per.items():
+        current[k] = max(current[k], last)
+    groups = defaultdict(list)
+    for (k, name), (n, last) in per.items():
+        groups[(k, _fold(name))].append((name, n, last))
+    expected = set()
+    for (k, key), members in groups.items():
+        if len(members) >= 2:
+            for name, n, last in members:
+                expected.add((k, key, name, n, len(members), last == current[k]))
+    got = {tuple(r) for r in mapping.location_name_variants(spark, folder).collect()}
+    assert got == expected
+    assert got  # the data holds such spellings
