@@ -105,3 +105,48 @@ def arrival_delay_percentiles(messages: DataFrame, accuracy: int = 10000) -> Dat
             F.col("q")[2].cast("double").alias("p99"),
         )
     )
+
+
+def delivery_by_day(messages: DataFrame) -> DataFrame:
+    """Per UTC arrival date: records, messages, replays, valid messages, distinct detections, retries.
+
+    rows counts raw broker records; messages distinct identities; replays =
+    rows - messages.  valid_messages counts identities with a valid payload,
+    distinct_detections the distinct five-column tuples among them, and
+    retries = valid_messages - distinct_detections (a producer resending a
+    detection at a new offset); retry_share = retries / valid_messages.
+
+    Three stacked aggregations, each partial before its shuffle: per message
+    (replays are identical rows, so every column is a grouping key), per
+    (date, tuple), then per date.  Invalid messages share one NULL tuple
+    group per date, which the partial aggregation keeps small.
+    """
+    decoded = decode_messages(messages).select(
+        *MESSAGE_IDENTITY,
+        timestamp_to_utc_date("msg_ts").alias("arrival_date"),
+        F.col("reason").isNull().alias("valid"),
+        *DETECTION_COLUMNS,
+    )
+    per_message = decoded.groupBy(*MESSAGE_IDENTITY, "arrival_date", "valid", *DETECTION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    per_tuple = per_message.groupBy("arrival_date", "valid", *DETECTION_COLUMNS).agg(
+        F.count(F.lit(1)).alias("msgs"), F.sum("copies").alias("rows")
+    )
+    per_day = per_tuple.groupBy("arrival_date").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("msgs").cast("bigint").alias("messages"),
+        F.coalesce(F.sum(F.when(F.col("valid"), F.col("msgs"))), F.lit(0)).cast("bigint").alias("valid_messages"),
+        F.count_if("valid").cast("bigint").alias("distinct_detections"),
+    )
+    retries = F.col("valid_messages") - F.col("distinct_detections")
+    return per_day.select(
+        "arrival_date",
+        "rows",
+        "messages",
+        (F.col("rows") - F.col("messages")).alias("replays"),
+        "valid_messages",
+        "distinct_detections",
+        retries.alias("retries"),
+        F.when(F.col("valid_messages") > 0, retries / F.col("valid_messages")).cast("double").alias("retry_share"),
+    )

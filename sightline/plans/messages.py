@@ -162,3 +162,26 @@ SELECT DATE '1970-01-01' + CAST(floor(timestamp_detected / 86400) AS INTEGER) AS
        CAST(sum(a) AS BIGINT) AS batch_rows, CAST(sum(b) AS BIGINT) AS stream_rows, CAST(sum(a * b) AS BIGINT) AS matched
 FROM r GROUP BY 1
 """
+
+
+def broker_retry_rate_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per arrival day: broker records, messages, replays, valid messages, distinct detections, retries."""
+    return messages.delivery_by_day(camera_messages(spark, root))
+
+
+BROKER_RETRY_RATE_BY_DAY_SQL = "WITH " + VALID_MESSAGES_CTE + """,
+raw AS (
+  SELECT CAST(msg_ts AS DATE) AS arrival_date, count(*) AS rows,
+         count(DISTINCT (topic, msg_partition, msg_offset)) AS messages
+  FROM camera_messages GROUP BY 1),
+val AS (
+  SELECT CAST(msg_ts AS DATE) AS arrival_date, count(*) AS valid_messages,
+         count(DISTINCT (geographical_location_oid, video_camera_oid, detection_oid, item_name, timestamp_detected))
+           AS distinct_detections
+  FROM v GROUP BY 1)
+SELECT raw.arrival_date, rows, messages, rows - messages AS replays,
+       coalesce(valid_messages, 0) AS valid_messages, coalesce(distinct_detections, 0) AS distinct_detections,
+       coalesce(valid_messages, 0) - coalesce(distinct_detections, 0) AS retries,
+       CASE WHEN valid_messages > 0 THEN (valid_messages - distinct_detections) / valid_messages END AS retry_share
+FROM raw LEFT JOIN val USING (arrival_date)
+"""
