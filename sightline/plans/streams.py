@@ -108,6 +108,17 @@ def stream_location_mapping_upsert(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_mapping_table(spark, f"{base}/mapping")
 
 
+def stream_quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of quarantined broker messages per reason, after the last batch."""
+    base = scratch_dir(spark)
+    _run(
+        jobs.quarantine_reason_counts_stream(
+            spark, table_path(root, "camera_messages"), f"{base}/out", f"{base}/ck"
+        )
+    )
+    return spark.read.schema("reason string, messages bigint").parquet(f"{base}/out")
+
+
 # DuckDB reference SQL for the final results of the streams whose output is exact.
 _VALID = """
 WITH m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,

@@ -187,6 +187,33 @@ def location_name_counts_stream(
     return _overwrite_each_batch(per_id, output, checkpoint, shape, available_now, interval, "stream_location_name_counts")
 
 
+def quarantine_reason_counts_stream(
+    spark: SparkSession,
+    messages_path: str,
+    output: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Running counts of invalid broker messages per reason, each message identity counted once.
+
+    Replays are dropped on the message identity (kept in checkpointed state);
+    the state of the count is one row per reason, and the whole table is
+    rewritten after every batch.
+    """
+    bad = (
+        decode_messages(message_stream(spark, messages_path, max_files_per_trigger))
+        .where(F.col("reason").isNotNull())
+        .select(*MESSAGE_IDENTITY, "reason")
+        .dropDuplicates(MESSAGE_IDENTITY)
+    )
+    counts = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+    return _overwrite_each_batch(
+        counts, output, checkpoint, lambda b: b, available_now, interval, "stream_quarantine_reason_counts"
+    )
+
+
 def _event_time_stream(spark, messages_path, watermark: str, max_future_seconds: int, max_files_per_trigger):
     decoded = decode_messages(message_stream(spark, messages_path, max_files_per_trigger)).where(
         F.col("reason").isNull()
@@ -320,6 +347,7 @@ __all__ = [
     "enrich_message_stream",
     "location_name_counts_stream",
     "mapping_upsert_stream",
+    "quarantine_reason_counts_stream",
     "read_mapping_table",
     "sanitize_messages",
     "top_items_stream",

@@ -140,3 +140,14 @@ def test_location_name_variants_against_python(spark, folder):
     got = {tuple(r) for r in mapping.location_name_variants(spark, folder).collect()}
     assert got == expected
     assert got  # the data holds such spellings
+
+
+def test_stream_quarantine_reason_counts_equal_batch(spark, folder):
+    from collections import Counter
+
+    streamed = {r["reason"]: r["messages"] for r in streams.stream_quarantine_reason_counts(spark, folder).collect()}
+    batch = Counter(r["reason"] for r in messages.quarantine_camera_messages(spark, folder).collect())
+    assert streamed == dict(batch)
+    every = duckdb_rows(folder, "SELECT count(DISTINCT (topic, msg_partition, msg_offset)) FROM camera_messages")[0][0]
+    valid = duckdb_rows(folder, "WITH " + messages.VALID_MESSAGES_CTE + " SELECT count(*) FROM v")[0][0]
+    assert sum(streamed.values()) == every - valid
