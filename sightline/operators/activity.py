@@ -139,3 +139,27 @@ def dedupe_detections(detections: DataFrame) -> DataFrame:
 def out_of_range_timestamps(detections: DataFrame, start: int, end: int) -> DataFrame:
     """Rows whose time is before `start` or at or after `end` (epoch seconds); pushed to the scan."""
     return detections.where((F.col(TIME) < start) | (F.col(TIME) >= end))
+
+
+def camera_location_spans(detections: DataFrame) -> DataFrame:
+    """For cameras reporting two or more location ids: per id, first and last detection and rows.
+
+    One aggregate per (camera, id), partial before the shuffle; the number of
+    ids per camera is then counted with a window over those few rows, so no
+    camera's raw rows meet in one task.
+    """
+    pairs = detections.groupBy(CAMERA, LOCATION).agg(
+        F.min(TIME).alias("first"), F.max(TIME).alias("last"), F.count(F.lit(1)).alias("rows")
+    )
+    ids = F.count(F.lit(1)).over(Window.partitionBy(CAMERA))
+    return (
+        pairs.withColumn("locations", ids)
+        .where(F.col("locations") >= 2)
+        .select(
+            CAMERA,
+            LOCATION,
+            epoch_to_timestamp("first").alias("first_seen"),
+            epoch_to_timestamp("last").alias("last_seen"),
+            F.col("rows").cast("bigint").alias("rows"),
+        )
+    )

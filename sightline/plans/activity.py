@@ -69,6 +69,21 @@ FROM r WHERE rn = 1 AND locs >= 2
 """
 
 
+def camera_location_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera that reports several location ids: each id's first and last detection and rows."""
+    return activity.camera_location_spans(detections(spark, root))
+
+
+CAMERA_LOCATION_SPANS_SQL = """
+WITH p AS (SELECT video_camera_oid, geographical_location_oid, min(timestamp_detected) AS f,
+                  max(timestamp_detected) AS l, count(*) AS n
+           FROM detections GROUP BY ALL)
+SELECT video_camera_oid, geographical_location_oid, to_timestamp(f) AS first_seen, to_timestamp(l) AS last_seen,
+       n AS rows
+FROM p QUALIFY count(*) OVER (PARTITION BY video_camera_oid) >= 2
+"""
+
+
 def distinct_cameras_per_location(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct cameras and rows per location id."""
     return activity.distinct_cameras_per_location(detections(spark, root))
