@@ -16,6 +16,7 @@ MSG_SCHEMA = schemas.MESSAGES
 
 
 def _msg(offset, det, item="cup", t=1_700_000_000, arrival=None):
+    """A made-up broker record carrying one valid detection payload."""
     payload = json.dumps(
         {"geographical_location_oid": 1, "video_camera_oid": 2, "detection_oid": det, "item_name": item, "timestamp_detected": t}
     )
@@ -30,6 +31,7 @@ def _run(q):
 
 def test_sanitize_restart_adds_only_new_messages(spark, tmp_path):
     src = tmp_path / "messages"
+    # A replayed message and a deliberately truncated payload, made up for the test.
     first = [_msg(0, 1), _msg(1, 2), _msg(1, 2), ("cams", 0, 2, datetime.datetime(2023, 11, 14), 0, None, "{bad")]
     spark.createDataFrame(first, MSG_SCHEMA).coalesce(1).write.parquet(str(src / "batch=0"))
     out, bad, ck = str(tmp_path / "out"), str(tmp_path / "bad"), str(tmp_path / "ck")
