@@ -163,3 +163,62 @@ def camera_location_spans(detections: DataFrame) -> DataFrame:
             F.col("rows").cast("bigint").alias("rows"),
         )
     )
+
+
+def camera_location_runs(detections: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Each camera's consecutive runs of one location id, in detection-time order.
+
+    Rows are ordered by (timestamp_detected, geographical_location_oid); a run
+    ends where the next row reports another id.  Output: video_camera_oid,
+    geographical_location_oid, run_start, run_end (instants of its first and
+    last row) and rows (repeats counted).
+
+    No step sorts a whole camera, however many rows it sends: rows are reduced
+    to distinct (camera, second, id) points; runs are cut inside (camera,
+    `bucket_seconds` bucket) windows, which hold at most `bucket_seconds` x ids
+    points; each bucket is summarised as one row (its run count, first and
+    last id), and a per-camera window over those summaries - bounded by the
+    camera's active span, not its rows - numbers the runs camera-wide, a run
+    that crosses a bucket edge keeping the number of its predecessor.  The
+    final aggregation by (camera, run number) is an ordinary partial-then-
+    shuffle group.
+    """
+    points = detections.groupBy(CAMERA, F.col(TIME).cast("bigint").alias("t"), LOCATION).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    points = points.withColumn("bucket", epoch_floor("t", bucket_seconds))
+    order = [F.col("t"), F.col(LOCATION).asc_nulls_first()]
+    w_local = Window.partitionBy(CAMERA, "bucket").orderBy(*order)
+    starts = F.coalesce(~F.col(LOCATION).eqNullSafe(F.lag(LOCATION).over(w_local)), F.lit(True))
+    local = (
+        points.withColumn("new", starts.cast("int"))
+        .withColumn("local_run", F.sum("new").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(CAMERA, "bucket", "local_run")
+        .agg(
+            F.first(LOCATION).alias(LOCATION),
+            F.min("t").alias("start"),
+            F.max("t").alias("end"),
+            F.sum("n").alias("rows"),
+        )
+    )
+    # One row per (camera, bucket): run count and the ids of its first and last run.
+    ends = F.struct(F.col("local_run"), F.col(LOCATION).alias("k"))
+    summary = local.groupBy(CAMERA, "bucket").agg(
+        F.max("local_run").alias("m"),
+        F.min(ends)["k"].alias("first_k"),
+        F.max(ends)["k"].alias("last_k"),
+    )
+    w_cam = Window.partitionBy(CAMERA).orderBy("bucket")
+    carried = F.coalesce(F.col("first_k").eqNullSafe(F.lag("last_k").over(w_cam)), F.lit(False)).cast("int")
+    # Runs numbered through this bucket, less its own: the number before its first run.
+    offsets = (
+        summary.withColumn("fresh", F.col("m") - carried)
+        .withColumn("through", F.sum("fresh").over(w_cam.rowsBetween(Window.unboundedPreceding, 0)))
+        .select(CAMERA, "bucket", (F.col("through") - F.col("m")).alias("offset"))
+    )
+    runs = local.join(offsets, [CAMERA, "bucket"]).withColumn("run", F.col("offset") + F.col("local_run"))
+    return runs.groupBy(CAMERA, "run", LOCATION).agg(
+        epoch_to_timestamp(F.min("start")).alias("run_start"),
+        epoch_to_timestamp(F.max("end")).alias("run_end"),
+        F.sum("rows").cast("bigint").alias("rows"),
+    ).drop("run")

@@ -84,6 +84,23 @@ FROM p QUALIFY count(*) OVER (PARTITION BY video_camera_oid) >= 2
 """
 
 
+def camera_relocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each camera's consecutive runs of one location id, to tell moved from misconfigured cameras."""
+    return activity.camera_location_runs(detections(spark, root))
+
+
+CAMERA_RELOCATIONS_SQL = """
+WITH p AS (SELECT video_camera_oid AS c, timestamp_detected AS t, geographical_location_oid AS k, count(*) AS n
+           FROM detections GROUP BY ALL),
+f AS (SELECT *, CASE WHEN k IS NOT DISTINCT FROM lag(k) OVER (PARTITION BY c ORDER BY t, k NULLS FIRST)
+                     THEN 0 ELSE 1 END AS nw FROM p),
+g AS (SELECT *, sum(nw) OVER (PARTITION BY c ORDER BY t, k NULLS FIRST ROWS UNBOUNDED PRECEDING) AS run FROM f)
+SELECT c AS video_camera_oid, k AS geographical_location_oid, to_timestamp(min(t)) AS run_start,
+       to_timestamp(max(t)) AS run_end, sum(n) AS rows
+FROM g GROUP BY c, run, k
+"""
+
+
 def distinct_cameras_per_location(spark: SparkSession, root: str) -> DataFrame:
     """Exact distinct cameras and rows per location id."""
     return activity.distinct_cameras_per_location(detections(spark, root))

@@ -78,3 +78,36 @@ def test_approx_distinct_cameras_close_to_exact(spark):
     exact = {r[0]: r[1] for r in activity.distinct_cameras_per_location(df).collect()}
     assert exact == {1: 3000, 2: 1}
     assert est[2] == 1 and abs(est[1] - 3000) / 3000 < 0.05
+
+
+def _runs(rows):
+    out = []
+    for cam in sorted({r[1] for r in rows}):
+        pts = sorted((r[4], r[0]) for r in rows if r[1] == cam)
+        cur = None
+        for t, k in pts:
+            if cur and cur[1] == k:
+                cur[3], cur[4] = t, cur[4] + 1
+            else:
+                if cur:
+                    out.append(tuple(cur))
+                cur = [cam, k, t, t, 1]
+        out.append(tuple(cur))
+    return out
+
+
+def test_location_runs_cross_bucket_edges(spark):
+    rnd = random.Random(11)
+    rows = []
+    for cam in (1, 2):
+        t = -50
+        for _ in range(300):
+            t += rnd.choice([0, 1, 3, 9])  # same-second rows and gaps across bucket edges
+            rows.append((rnd.choice([5, 5, 5, 6, 7]), cam, 0, "a", t))
+    rows += rows[:30]  # repeated uploads
+    df = spark.createDataFrame(rows, schemas.DETECTIONS).repartition(4)
+    for width in (7, 50, 3600):
+        got = activity.camera_location_runs(df, width).selectExpr(
+            "video_camera_oid", "geographical_location_oid", "unix_seconds(run_start)", "unix_seconds(run_end)", "rows"
+        )
+        assert sorted_rows(got.collect()) == sorted_rows(_runs(rows))
