@@ -151,13 +151,14 @@ def score(documents: DataFrame, key: str, text: Column, trained: Column) -> Data
     )
     frequent = F.col("n") >= (all_tokens or 0) / FREQUENT_SHARE
 
-    # One scan numbers the rows, so that repeated rows stay apart.
-    rows = documents.select(
+    # Rows are numbered before their words are listed, so that repeated rows stay apart.
+    numbered = documents.select(
         F.named_struct(
             F.lit("row"), F.monotonically_increasing_id(), F.lit("key"), F.col(key), F.lit("trained"), trained
         ).alias("doc"),
-        F.explode(_tokens(text)).alias("word"),
+        _tokens(text).alias("words"),
     )
+    rows = numbered.select("doc", F.explode("words").alias("word"))
     table = F.broadcast(scored.where(frequent).drop("n"))
     sums = [F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "ppm"))]
     common = rows.join(table, "word").groupBy("doc").agg(*sums)
