@@ -50,17 +50,22 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     """
     base = [F.col(c) for c in df.columns]
     text = F.col(payload)
-    parsed = df.select(*base, F.try_parse_json(text).alias(_V))
+    # The parser ignores what follows the first value.  The payload is therefore parsed as the
+    # first of two array items: only if it is one whole value is its own hash the second.
+    mark = F.xxhash64(text)
+    parsed = df.select(*base, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))).alias(_V))
     fields = parsed.select(
         *base,
         F.col(_V),
-        *[F.try_variant_get(F.col(_V), f"$.{name}", "variant").alias(_f(name)) for name, _ in DETECTION_FIELDS],
+        *[F.try_variant_get(F.col(_V), f"$[0].{name}", "variant").alias(_f(name)) for name, _ in DETECTION_FIELDS],
     )
     checks: list[tuple[Column, str]] = [
         (text.isNull(), "null payload"),
         (F.col(_V).isNull(), "malformed json or repeated field name"),
-        # try_parse_json accepts text after the closing brace; a document is one object.
-        (~F.rtrim(text).endswith("}"), "not a single json object"),
+        (
+            ~F.btrim(text, F.lit(" \t\r\n")).startswith("{") | ~F.try_variant_get(F.col(_V), "$[1]", "bigint").eqNullSafe(mark),
+            "not a single json object",
+        ),
     ]
     typed_values = []
     for name, dtype in DETECTION_FIELDS:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.time import epoch_floor, epoch_to_timestamp
 from sightline.schemas import DETECTION_COLUMNS
+from sightline.sources.parquet import stage
 
 CAMERA = "video_camera_oid"
 LOCATION = "geographical_location_oid"
@@ -68,12 +69,15 @@ def camera_silence_gaps(detections: DataFrame, gap_seconds: int = 21600) -> Data
 
 def camera_activity_summary(detections: DataFrame) -> DataFrame:
     """Per camera: rows, distinct items, distinct locations, first and last detection."""
-    return detections.groupBy(CAMERA).agg(
-        F.count(F.lit(1)).alias("detections"),
+    seen = detections.groupBy(CAMERA, "item_name", LOCATION).agg(
+        F.count(F.lit(1)).alias("n"), F.min(TIME).alias("first"), F.max(TIME).alias("last")
+    )
+    return seen.groupBy(CAMERA).agg(
+        F.sum("n").alias("detections"),
         F.count_distinct("item_name").alias("items"),
         F.count_distinct(LOCATION).alias("locations"),
-        epoch_to_timestamp(F.min(TIME)).alias("first_seen"),
-        epoch_to_timestamp(F.max(TIME)).alias("last_seen"),
+        epoch_to_timestamp(F.min("first")).alias("first_seen"),
+        epoch_to_timestamp(F.max("last")).alias("last_seen"),
     )
 
 
@@ -190,7 +194,8 @@ def camera_location_runs(detections: DataFrame, bucket_seconds: int = 3600) -> D
     order = [F.col("t"), F.col(LOCATION).asc_nulls_first()]
     w_local = Window.partitionBy(CAMERA, "bucket").orderBy(*order)
     starts = F.coalesce(~F.col(LOCATION).eqNullSafe(F.lag(LOCATION).over(w_local)), F.lit(True))
-    local = (
+    # Both the summaries and the result start from the runs, which are far fewer than the rows.
+    local = stage(
         points.withColumn("new", starts.cast("int"))
         .withColumn("local_run", F.sum("new").over(w_local.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(CAMERA, "bucket", "local_run")

@@ -22,9 +22,16 @@ def _aligned(a: DataFrame, b: DataFrame) -> DataFrame:
     return b.toDF(*a.columns)
 
 
+def _sides(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Distinct rows of both tables, with the sides that hold them (`in_a`, `in_b`), in one shuffle."""
+    cols = a.columns
+    tagged = a.select(*cols, F.lit(True).alias("__a")).unionByName(_aligned(a, b).select(*cols, F.lit(False).alias("__a")))
+    return tagged.groupBy(*cols).agg(F.bool_or("__a").alias("in_a"), F.bool_or(~F.col("__a")).alias("in_b"))
+
+
 def except_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of `a` with no equal row in `b` (SQL EXCEPT DISTINCT)."""
-    return a.subtract(_aligned(a, b))
+    return _sides(a, b).where("in_a AND NOT in_b").select(*a.columns)
 
 
 def subtract_rows(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -66,39 +73,5 @@ def assert_reconciled(a: DataFrame, b: DataFrame, what: str = "tables") -> None:
 
 def symmetric_difference_count(a: DataFrame, b: DataFrame, name: str = "diff_count") -> DataFrame:
     """One row: distinct rows present on exactly one side (multiplicity ignored)."""
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(True).alias("__a"), F.lit(False).alias("__b")).unionByName(
-        _aligned(a, b).select(*cols, F.lit(False).alias("__a"), F.lit(True).alias("__b"))
-    )
-    sides = tagged.groupBy(*cols).agg(F.max("__a").alias("in_a"), F.max("__b").alias("in_b"))
+    sides = _sides(a, b)
     return sides.agg(F.count_if(F.col("in_a") != F.col("in_b")).cast("bigint").alias(name))
-
-
-def multiset_fingerprint(df: DataFrame) -> DataFrame:
-    """One row (rows, h1, h2): row count and two wrapping sums of 64-bit row hashes.
-
-    Equal multisets always give equal fingerprints; different ones collide
-    with negligible probability.  A single pass with a global aggregate, so
-    comparing two very large tables costs no shuffle.
-    """
-    cols = [F.col(c) for c in df.columns]
-    h1 = F.xxhash64(*cols)
-    h2 = F.xxhash64(F.lit("second"), *cols)
-    # Sums of 64-bit hashes overflow; decimal(38,0) holds about 2^62 rows of them exactly.
-    return df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(h1.cast("decimal(38,0)")).alias("h1"),
-        F.sum(h2.cast("decimal(38,0)")).alias("h2"),
-    )
-
-
-def same_fingerprint(a: DataFrame, b: DataFrame) -> bool:
-    """True when `a` and `b` have equal `multiset_fingerprint`s.
-
-    Both fingerprints come from one action (a union of the two one-row
-    aggregates), so the two scans run side by side.
-    """
-    fa = multiset_fingerprint(a).select(F.lit(0).alias("side"), "*")
-    fb = multiset_fingerprint(_aligned(a, b)).select(F.lit(1).alias("side"), "*")
-    rows = {r["side"]: tuple(r)[1:] for r in fa.unionByName(fb).collect()}
-    return rows[0] == rows[1]

@@ -4,8 +4,7 @@ The location snapshot repeats ids; the row with the largest order column wins.
 Enrichment is a many-to-one left outer join on that reduced table, so it never
 adds or loses fact rows.  The reduced lookup is broadcast only after its size
 has been measured against a bound; above the bound the join shuffles both sides
-on the key and adaptive execution splits hot keys (one location may hold a large
-share of all detections).
+on the key and a salt, since one location may hold a large share of all detections.
 """
 
 from __future__ import annotations
@@ -18,6 +17,9 @@ from sightline.schemas import KEY, NAME, ORDER
 # Largest reduced lookup (in bytes, keys plus names) that is shipped to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Tasks that the rows of one key are spread over in a shuffle join.
+SALTS = 16
+
 
 def last_value_per_key(
     lookup: DataFrame, key: str = KEY, value: str = NAME, order: str = ORDER
@@ -48,6 +50,20 @@ def lookup_size_bytes(latest: DataFrame, key: str = KEY, value: str = NAME) -> i
     return int(row["n"]) * (8 + int(row["w"]) + 16)
 
 
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
+    """Left outer join on `on` that spreads the facts of every key over `SALTS` tasks.
+
+    The lookup side is copied once for each salt.  A fact's salt is a hash of
+    its own columns, so a task that runs again deals its rows the same way.
+    This also holds for streams, which run without adaptive execution.
+    """
+    copies = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__copy")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SALTS)).cast("int")
+    salted = facts.withColumn("__salt", salt)
+    joined = salted.join(lookup.select("*", copies), on & (F.col("__salt") == F.col("__copy")), "left")
+    return joined.drop("__salt", "__copy")
+
+
 def lookup_join(
     facts: DataFrame,
     latest: DataFrame,
@@ -60,20 +76,22 @@ def lookup_join(
 
     Output: the fact columns in their order (an existing `value` column is
     replaced), then `value`.  A NULL fact key never matches.  `latest` must
-    hold one row per key (see `last_value_per_key`).  When `broadcast_bytes`
-    is set, the lookup is measured first and broadcast only if it is below
-    that bound; otherwise the planner chooses (a shuffle join, with skewed
-    partitions split by adaptive execution).  `size_bytes` passes in a
+    hold one row per key (see `last_value_per_key`).  The lookup is measured
+    first and broadcast only up to `broadcast_bytes`; beyond, or with None
+    (not measured), the join is a `salted_join`.  `size_bytes` passes in a
     measurement already taken with `lookup_size_bytes`.
     """
     fact_cols = [c for c in facts.columns if c != value]
+    facts = facts.select(*fact_cols)
     right = latest.select(F.col(key).alias("__lk"), F.col(value).alias("__lv"))
     if size_bytes is None and broadcast_bytes is not None:
         size_bytes = lookup_size_bytes(latest, key, value)
+    on = F.col(key) == F.col("__lk")
     if broadcast_bytes is not None and size_bytes <= broadcast_bytes:
-        right = F.broadcast(right)
-    joined = facts.join(right, F.col(key) == F.col("__lk"), "left")
-    return joined.select(*[F.col(c) for c in fact_cols], F.col("__lv").alias(value))
+        joined = facts.join(F.broadcast(right), on, "left")
+    else:
+        joined = salted_join(facts, right, on)
+    return joined.select(*fact_cols, F.col("__lv").alias(value))
 
 
 def enrich(
@@ -89,36 +107,14 @@ def enrich(
     return lookup_join(facts, latest, key, value, broadcast_bytes)
 
 
-def lookup_column(
-    facts: DataFrame,
-    latest: DataFrame,
-    key: str = KEY,
-    value: str = NAME,
-    max_bytes: int = DEFAULT_BROADCAST_BYTES,
-    size_bytes: int | None = None,
-) -> DataFrame:
-    """Append `value` as a per-row lookup in a key -> value map built from `latest`.
+def lookup_column(facts: DataFrame, latest: DataFrame, key: str = KEY, value: str = NAME) -> DataFrame:
+    """Append `value` as a per-row lookup in an id -> name dictionary made from `latest`.
 
-    The map is one scalar value computed once by Spark and inlined into the
-    projection, so the fact side is read with no join and no shuffle.  It is
-    only for small dictionaries: the lookup is measured first and a
-    `ValueError` is raised above `max_bytes` (use `lookup_join` instead).
+    The dictionary is the hash table of a broadcast join, so the time for a row
+    does not grow with the number of ids and the facts are not shuffled.  One
+    that is too large for every task is split over tasks, as in `lookup_join`.
     """
-    size = lookup_size_bytes(latest, key, value) if size_bytes is None else size_bytes
-    if size > max_bytes:
-        raise ValueError(
-            f"lookup of about {size} bytes exceeds the {max_bytes}-byte dictionary bound; "
-            "use lookup_join"
-        )
-    mapping = latest.agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.col(key).cast("bigint"), F.col(value)))
-        ).alias("m")
-    )
-    m = mapping.scalar()
-    fact_cols = [c for c in facts.columns if c != value]
-    looked_up = F.when(F.col(key).isNotNull(), F.try_element_at(m, F.col(key).cast("bigint")))
-    return facts.select(*[F.col(c) for c in fact_cols], looked_up.alias(value))
+    return lookup_join(facts, latest, key, value)
 
 
 def rebalance(df: DataFrame, n: int = 8, column: str = "timestamp_detected") -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.labels import fold_label_column
 from sightline.functions.time import epoch_to_timestamp
-from sightline.operators.enrich import DEFAULT_BROADCAST_BYTES, last_value_per_key, lookup_size_bytes
+from sightline.operators.enrich import DEFAULT_BROADCAST_BYTES, last_value_per_key, lookup_size_bytes, salted_join
 from sightline.schemas import KEY, NAME
 
 LSN = "change_lsn"
@@ -107,13 +107,12 @@ def enrich_as_of(
     versions of one id do not overlap, so at most one matches and the left
     outer join keeps every detection exactly once.  The history is broadcast
     when its measured size is below `broadcast_bytes`; otherwise the join
-    shuffles on the id and adaptive execution splits hot ids.
+    spreads every id over several tasks.
     """
     h = history.select(
         F.col(KEY).alias("__k"), F.col(NAME).alias("__n"), F.col("valid_from").alias("__f"), F.col("valid_to").alias("__t")
     )
-    if broadcast_bytes is not None and lookup_size_bytes(history, KEY, NAME) * 2 <= broadcast_bytes:
-        h = F.broadcast(h)
+    small = broadcast_bytes is not None and lookup_size_bytes(history, KEY, NAME) * 2 <= broadcast_bytes
     t = epoch_to_timestamp("timestamp_detected")
     cond = (
         (F.col(KEY) == F.col("__k"))
@@ -121,7 +120,9 @@ def enrich_as_of(
         & (F.col("__t").isNull() | (t < F.col("__t")))
     )
     cols = [c for c in detections.columns if c != NAME]
-    return detections.join(h, cond, "left").select(*cols, F.col("__n").alias(NAME))
+    facts = detections.select(*cols)
+    joined = facts.join(F.broadcast(h), cond, "left") if small else salted_join(facts, h, cond)
+    return joined.select(*cols, F.col("__n").alias(NAME))
 
 
 def lookup_key_conflicts(locations: DataFrame) -> DataFrame:

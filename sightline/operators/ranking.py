@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sightline.sources.parquet import stage
+
 
 def check_n(n) -> int:
     """Validate a row-count parameter: a non-negative integer."""
@@ -50,28 +52,18 @@ def with_position(
 ) -> DataFrame:
     """Number rows 0, 1, 2, ... in count order; tied rows get different numbers.
 
-    Built from the range-partitioned sort: each partition numbers its own rows
-    and adds the row count of every earlier partition, so no single task holds
-    the whole table.  Only the per-partition counts (one row per partition)
-    are joined back, by broadcast.
+    The range-partitioned sort is written once with every row's partition and
+    place in it; the row counts of the earlier partitions (one row for each
+    partition, joined by broadcast) then give the position.
     """
-    ordered = counts.orderBy(*count_order(count, key))
-    keys = [key] if isinstance(key, str) else list(key)
-    tagged = ordered.withColumn("__pid", F.spark_partition_id())
-    local = Window.partitionBy("__pid").orderBy(*count_order(count, keys))
-    numbered = tagged.withColumn("__local", F.row_number().over(local) - 1)
-    sizes = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    offsets = sizes.withColumn(
-        "__off",
-        F.coalesce(
-            F.sum("__n").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("__pid", "__off")
-    return (
-        numbered.join(F.broadcast(offsets), "__pid")
-        .withColumn(name, (F.col("__local") + F.col("__off")).cast("bigint"))
-        .drop("__pid", "__local", "__off")
+    # The id of a row holds its partition in the upper and its place there in the lower 33 bits.
+    ordered = stage(counts.orderBy(*count_order(count, key)).withColumn("__id", F.monotonically_increasing_id()))
+    part, place = F.shiftright("__id", 33), F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ordered.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select("__part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
+    return ordered.join(F.broadcast(offsets), part == F.col("__part")).select(
+        *counts.columns, (F.col("__before") + place).alias(name)
     )
 
 

@@ -10,20 +10,26 @@ input or each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from sightline import schemas
 from sightline.operators import compare, enrich, ranking
+from sightline.schemas import KEY, NAME, ORDER
 from sightline.sources.parquet import (
     conform_schema,
     load_or_generate,
     parquet_overwrite,
     paths_overlap,
     scratch_dir,
+    stage,
 )
 from sightline.sources.tables import table_path
 
 
+ITEM = "item_name"
+
+
 class CrossCheckError(AssertionError):
     """Two computations of the same result disagree."""
 
@@ -36,11 +42,26 @@ def _load(spark: SparkSession, path: str, schema, seed: int) -> DataFrame:
     under the shared checkpoint directory and scanned from there.
     """
     df = load_or_generate(spark, path, schema, seed)
-    if df.inputFiles():
-        return df
-    staged = f"{scratch_dir(spark)}/generated"
-    df.write.parquet(staged)
-    return spark.read.schema(schema).parquet(staged)
+    return df if df.inputFiles() else stage(df)
+
+
+def cross_check(facts: DataFrame, lookup: DataFrame, enriched: DataFrame, top: DataFrame, n: int) -> None:
+    """Raise `CrossCheckError` unless a second computation gives the same names, row counts and top items.
+
+    The enriched rows are counted by id, name and label in one pass.  Their
+    counts by id and name must be those of the plain facts, named by a lookup
+    that a window reduces; the label counts, numbered one by one, must start
+    with `top`.
+    """
+    counted = stage(enriched.groupBy(KEY, NAME, ITEM).agg(F.count(F.lit(1)).alias("n")))
+    newest = Window.partitionBy(KEY).orderBy(F.col(ORDER).desc())
+    names = lookup.withColumn("__age", F.row_number().over(newest)).where("__age = 1").select(KEY, NAME)
+    expected = facts.groupBy(KEY).agg(F.count(F.lit(1)).alias("n")).join(names, KEY, "left").select(KEY, NAME, "n")
+    if not compare.reconcile(expected, counted.groupBy(KEY, NAME).agg(F.sum("n").alias("n"))).isEmpty():
+        raise CrossCheckError("the enriched rows do not have the names or numbers that the inputs give")
+    positions = ranking.with_position(counted.groupBy(ITEM).agg(F.sum("n").alias("count")))
+    if not compare.reconcile(top, positions.where(F.col("position") < n).drop("position")).isEmpty():
+        raise CrossCheckError("the top items are not the first of all numbered items")
 
 
 def enrich_and_rank(
@@ -51,21 +72,13 @@ def enrich_and_rank(
     top_items_path: str,
     n: int = 3,
     seed: int = 42,
-    cross_check: str = "fingerprint",
-    dictionary_bytes: int = enrich.DEFAULT_BROADCAST_BYTES,
+    check: bool = True,
 ) -> DataFrame:
     """Run the whole job and return the top-items table read back from `top_items_path`.
 
-    `cross_check` is "fingerprint" (default: both enrichments reduced to a row
-    count and two sums of row hashes, one pass each with no shuffle),
-    "exact" (row-by-row reconciliation, one shuffle of both tables) or
-    "none".  The second enrichment is the dictionary lookup when the lookup
-    fits `dictionary_bytes`, else a join that never broadcasts.  The ranking
-    is checked against the position-numbering route over the same counts.
+    With `check`, `cross_check` runs before anything is written.
     """
     n = ranking.check_n(n)
-    if cross_check not in ("fingerprint", "exact", "none"):
-        raise ValueError(f"unknown cross_check {cross_check!r}")
     outputs = [enriched_path, top_items_path]
     if paths_overlap(enriched_path, top_items_path):
         raise ValueError(f"output paths {enriched_path} and {top_items_path} overlap")
@@ -77,26 +90,10 @@ def enrich_and_rank(
     lookup = conform_schema(_load(spark, locations_path, schemas.LOCATIONS_WITH_SEQ, seed), schemas.LOCATIONS_WITH_SEQ)
     facts = conform_schema(_load(spark, detections_path, schemas.DETECTIONS, seed), schemas.DETECTIONS)
 
-    latest = enrich.last_value_per_key(lookup)
-    size = enrich.lookup_size_bytes(latest)
-    enriched = enrich.lookup_join(facts, latest, size_bytes=size)
-    counts = ranking.count_by_key(facts, "item_name")
-    top = ranking.top_n(counts, n)
-
-    if cross_check != "none":
-        if size <= dictionary_bytes:
-            second = enrich.lookup_column(facts, latest, max_bytes=dictionary_bytes, size_bytes=size)
-        else:
-            second = enrich.lookup_join(facts, latest, broadcast_bytes=None)
-        if cross_check == "exact":
-            same = compare.reconcile(enriched, second).isEmpty()
-        else:
-            same = compare.same_fingerprint(enriched, second)
-        if not same:
-            raise CrossCheckError("enrichment differs between the join and the dictionary lookup")
-        by_position = ranking.filter_by_position(counts, n).drop("position")
-        if not compare.reconcile(top, by_position).isEmpty():
-            raise CrossCheckError("top items differ between top-k and position numbering")
+    enriched = enrich.enrich(facts, lookup)
+    top = ranking.top_items(facts, n)
+    if check:
+        cross_check(facts, lookup, enriched, top, n)
 
     parquet_overwrite(enriched, enriched_path, [locations_path, detections_path])
     parquet_overwrite(top, top_items_path, [locations_path, detections_path, enriched_path])
@@ -138,11 +135,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("enriched", nargs="?", default="enriched.parquet")
     p.add_argument("top_items", nargs="?", default="top_items.parquet")
     p.add_argument("--seed", type=int, default=42, help="seed for generated inputs (default 42)")
-    p.add_argument("--cross-check", choices=["fingerprint", "exact", "none"], default="fingerprint")
+    p.add_argument("--no-check", action="store_true", help="write without comparing with a second computation")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("enrich-and-rank").getOrCreate()
     top = enrich_and_rank(
-        spark, args.locations, args.detections, args.enriched, args.top_items, args.n, args.seed, args.cross_check
+        spark, args.locations, args.detections, args.enriched, args.top_items, args.n, args.seed, not args.no_check
     )
     for row in top.orderBy(top["count"].desc(), top["item_name"]).collect():
         print(f"{row['item_name']}\t{row['count']}")

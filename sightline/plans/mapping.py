@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import enrich, mapping
 from sightline.plans.common import detections, location_changes, locations
+from sightline.sources.parquet import stage
 
 # Snapshot's current rows, then the last distinct change per id, as DuckDB SQL.
 CURRENT_MAPPING_CTE = """
@@ -25,8 +26,8 @@ after AS (
 
 
 def location_mapping_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The id -> name mapping after the change feed is applied to the snapshot."""
-    return mapping.location_mapping_upsert(locations(spark, root), location_changes(spark, root))
+    """The id -> name mapping after the change feed is applied to the snapshot, written as a table and read back."""
+    return stage(mapping.location_mapping_upsert(locations(spark, root), location_changes(spark, root)))
 
 
 LOCATION_MAPPING_UPSERT_SQL = "WITH " + CURRENT_MAPPING_CTE + "SELECT * FROM after"

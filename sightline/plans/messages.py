@@ -15,7 +15,7 @@ from sightline.sources.tables import table_path
 # Valid detection payloads in DuckDB: each field present with the right JSON kind and range.
 VALID_MESSAGES_CTE = """
 m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
-             CASE WHEN json_valid(payload) AND rtrim(payload) LIKE '%}' THEN payload END AS j
+             CASE WHEN json_valid(payload) THEN payload END AS j
       FROM camera_messages),
 v AS (
   SELECT topic, msg_partition, msg_offset, msg_ts,

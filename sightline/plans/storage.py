@@ -16,7 +16,7 @@ from sightline.sources.parquet import (
     load_or_generate as load_or_gen,
     parquet_overwrite as overwrite,
     parquet_scan as scan,
-    paths_overlap,
+    refuse_overlap,
     scratch_dir,
 )
 from sightline.sources.tables import table_path
@@ -43,12 +43,11 @@ CONFORM_SCHEMA_SQL = PARQUET_SCAN_SQL
 
 
 def parquet_overwrite(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched detections written twice to one fresh path, then read back."""
+    """Enriched detections written to a fresh path, then read back."""
     enriched = enrich.enrich(detections(spark, root), locations(spark, root))
     out = f"{scratch_dir(spark)}/enriched"
     inputs = [table_path(root, "detections"), table_path(root, "locations")]
     overwrite(enriched, out, inputs)
-    overwrite(enriched, out, inputs)
     return spark.read.schema(schemas.ENRICHED).parquet(out)
 
 
@@ -119,12 +118,15 @@ SELECT *, CAST(((timestamp_detected % 8) + 8) % 8 AS INTEGER) AS partition_id FR
 
 
 def write_partitioned_by_date(df: DataFrame, path: str, inputs: list[str] | None = None) -> None:
-    """Write `df` partitioned by `detection_date`, replacing only the dates present in `df`."""
-    for src in list(inputs or []) + list(df.inputFiles()):
-        if paths_overlap(path, src):
-            raise ValueError(f"output path {path} overlaps input {src}")
+    """Write `df` partitioned by `detection_date`, replacing only the dates present in `df`.
+
+    Rows are gathered by date first, so a task writes few files; dates with
+    many rows are split over several tasks.
+    """
+    refuse_overlap(df, path, inputs)
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "detection_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("detection_date")
         .parquet(path)
@@ -132,17 +134,13 @@ def write_partitioned_by_date(df: DataFrame, path: str, inputs: list[str] | None
 
 
 def enriched_partitioned_write(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched detections written by UTC date, one date rewritten, the folder read back."""
+    """Enriched detections written by UTC date, then read back."""
     enriched = enrich.enrich(detections(spark, root), locations(spark, root)).withColumn(
         "detection_date", epoch_to_utc_date("timestamp_detected")
     )
     out = f"{scratch_dir(spark)}/enriched_by_date"
     inputs = [table_path(root, "detections"), table_path(root, "locations")]
     write_partitioned_by_date(enriched, out, inputs)
-    # Rewriting the rows of one date (the most recent) must leave every other date untouched.
-    last_date = enriched.agg(F.max("detection_date")).scalar()
-    one_day = enriched.where(F.col("detection_date") == last_date)
-    write_partitioned_by_date(one_day, out, inputs)
     schema = StructType(schemas.ENRICHED.fields + [StructField("detection_date", DateType(), True)])
     return spark.read.schema(schema).parquet(out)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline import schemas
+from sightline.plans.messages import VALID_MESSAGES_CTE
 from sightline.sources.parquet import scratch_dir
 from sightline.sources.tables import table_path
 from sightline.streaming import jobs
@@ -75,7 +76,10 @@ def stream_location_name_counts(spark: SparkSession, root: str) -> DataFrame:
 def watermarked_hourly_item_counts(spark: SparkSession, root: str) -> DataFrame:
     """Closed-hour counts per item over the broker stream, ten-minute watermark."""
     base = scratch_dir(spark)
-    _run(jobs.watermarked_hourly_counts(spark, table_path(root, "camera_messages"), f"{base}/out", f"{base}/ck"))
+    for query in jobs.watermarked_hourly_counts(
+        spark, table_path(root, "camera_messages"), f"{base}/out", f"{base}/misdated", f"{base}/ck"
+    ):
+        _run(query)
     return spark.read.schema("hour timestamp, item_name string, count bigint").parquet(f"{base}/out")
 
 
@@ -120,28 +124,8 @@ def stream_quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame
 
 
 # DuckDB reference SQL for the final results of the streams whose output is exact.
-_VALID = """
-WITH m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
-             CASE WHEN json_valid(payload) AND rtrim(payload) LIKE '%}' THEN payload END AS j
-           FROM camera_messages),
-v AS (
-  SELECT CAST(j->>'$.geographical_location_oid' AS BIGINT) AS geographical_location_oid,
-         CAST(j->>'$.video_camera_oid' AS INTEGER) AS video_camera_oid,
-         CAST(j->>'$.detection_oid' AS INTEGER) AS detection_oid,
-         j->>'$.item_name' AS item_name,
-         CAST(j->>'$.timestamp_detected' AS INTEGER) AS timestamp_detected
-  FROM m
-  WHERE json_type(j) = 'OBJECT'
-    AND json_type(j, '$.geographical_location_oid') IN ('BIGINT', 'UBIGINT')
-    AND TRY_CAST(j->>'$.geographical_location_oid' AS BIGINT) IS NOT NULL
-    AND json_type(j, '$.video_camera_oid') IN ('BIGINT', 'UBIGINT')
-    AND TRY_CAST(j->>'$.video_camera_oid' AS INTEGER) IS NOT NULL
-    AND json_type(j, '$.detection_oid') IN ('BIGINT', 'UBIGINT')
-    AND TRY_CAST(j->>'$.detection_oid' AS INTEGER) IS NOT NULL
-    AND json_type(j, '$.timestamp_detected') IN ('BIGINT', 'UBIGINT')
-    AND TRY_CAST(j->>'$.timestamp_detected' AS INTEGER) IS NOT NULL
-    AND json_type(j, '$.item_name') = 'VARCHAR'),
-s AS (SELECT DISTINCT * FROM v),
+_VALID = "WITH " + VALID_MESSAGES_CTE + """,
+s AS (SELECT DISTINCT geographical_location_oid, video_camera_oid, detection_oid, item_name, timestamp_detected FROM v),
 latest AS (
   SELECT geographical_location_oid, geographical_location FROM locations
   QUALIFY row_number() OVER (PARTITION BY geographical_location_oid ORDER BY seq DESC) = 1)

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
-from urllib.parse import urlparse
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,50 +64,57 @@ def conform_schema(df: DataFrame, schema: StructType) -> DataFrame:
     return df.where(check).select(*converted)
 
 
-def _normalise(path: str) -> str:
-    parsed = urlparse(path)
-    if parsed.scheme and parsed.scheme != "file":
-        return f"{parsed.scheme}://{parsed.netloc}{os.path.normpath(parsed.path)}"
-    return os.path.normpath(os.path.abspath(parsed.path if parsed.scheme else path))
+def _qualified(path: str) -> str:
+    """`path` with scheme and host, as the file system that it names sees it."""
+    spark = SparkSession.active()
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system.makeQualified(hadoop_path).toString()
 
 
 def paths_overlap(a: str, b: str) -> bool:
-    """True when two paths are equal or one lies inside the other."""
-    x, y = _normalise(a).rstrip("/") + "/", _normalise(b).rstrip("/") + "/"
+    """True when two paths, with or without scheme, are equal or one lies inside the other."""
+    x, y = _qualified(a).rstrip("/") + "/", _qualified(b).rstrip("/") + "/"
     return x.startswith(y) or y.startswith(x)
 
 
+def refuse_overlap(df: DataFrame, path: str, inputs: list[str] | None = None) -> None:
+    """Raise `ValueError` when writing `df` to `path` could destroy `inputs` or a file that `df` reads."""
+    # Spark lists a table's files as URLs.
+    for source in [*(inputs or []), *map(unquote, df.inputFiles())]:
+        if paths_overlap(path, source):
+            raise ValueError(f"output path {path} overlaps input {source}")
+
+
 def parquet_overwrite(df: DataFrame, path: str, inputs: list[str] | None = None) -> None:
     """Write `df` as Parquet at `path`, replacing what is there.
 
     The write is refused before anything is deleted when `path` equals,
     contains or lies inside one of `inputs` or one of the files `df` reads.
     """
-    sources = list(inputs or []) + list(df.inputFiles())
-    for src in sources:
-        if paths_overlap(path, src):
-            raise ValueError(f"output path {path} overlaps input {src}")
+    refuse_overlap(df, path, inputs)
     df.write.mode("overwrite").parquet(path)
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A fresh folder under the session's shared checkpoint directory.
-
-    The checkpoint directory (`spark.checkpoint.dir`) is the folder every
-    executor can reach.  Only a local-mode session without one gets a private
-    folder of its own, set once on the session; a cluster session without it
-    is an error.
-    """
+    """A fresh folder name under `spark.checkpoint.dir`, the folder that every executor can reach."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; it names the shared scratch folder")
-        base = tempfile.mkdtemp(prefix="sightline-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
     return f"{base.rstrip('/')}/sightline-{uuid.uuid4().hex}"
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write `df` to the session's shared folder and read it back.
+
+    Later steps then start from files that every executor can reach, so a lost
+    executor costs one read and not the whole lineage.
+    """
+    path = scratch_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _same_columns(a: StructType, b: StructType) -> bool:
     return [(f.name, f.dataType) for f in a.fields] == [(f.name, f.dataType) for f in b.fields]
 
@@ -126,10 +131,10 @@ def load_or_generate(
     """
     if _same_columns(schema, schemas.DETECTIONS):
         def make():
-            return generate_detections(spark, n or 1_000_000, seed)
+            return generate_detections(spark, 1_000_000 if n is None else n, seed)
     elif _same_columns(schema, schemas.LOCATIONS) or _same_columns(schema, schemas.LOCATIONS_WITH_SEQ):
         def make():
-            return generate_locations(spark, n or 1_000, seed)
+            return generate_locations(spark, 1_000 if n is None else n, seed)
     else:
         raise ValueError(f"no generator for schema {schema.simpleString()}")
     try:

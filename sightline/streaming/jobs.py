@@ -13,6 +13,7 @@ the first start so the state spills to local disk instead of the heap.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -214,17 +215,11 @@ def quarantine_reason_counts_stream(
     )
 
 
-def _event_time_stream(spark, messages_path, watermark: str, max_future_seconds: int, max_files_per_trigger):
-    decoded = decode_messages(message_stream(spark, messages_path, max_files_per_trigger)).where(
-        F.col("reason").isNull()
-    )
-    # A detection time far after its broker time is a clock fault; letting it
-    # through would push the watermark ahead and drop every later row.
-    plausible = F.col("timestamp_detected").cast("bigint") <= F.unix_seconds("msg_ts") + max_future_seconds
-    return (
-        decoded.where(plausible)
-        .select(*DETECTION_COLUMNS, epoch_to_timestamp("timestamp_detected").alias("detected_at"))
-        .withWatermark("detected_at", watermark)
+def _timed_stream(spark, messages_path, max_files_per_trigger) -> DataFrame:
+    """Valid detections with the instants of their detection and of their broker record."""
+    decoded = decode_messages(message_stream(spark, messages_path, max_files_per_trigger))
+    return decoded.where(F.col("reason").isNull()).select(
+        *DETECTION_COLUMNS, "msg_ts", epoch_to_timestamp("timestamp_detected").alias("detected_at")
     )
 
 
@@ -232,26 +227,42 @@ def watermarked_hourly_counts(
     spark: SparkSession,
     messages_path: str,
     output: str,
+    misdated_path: str,
     checkpoint: str,
     watermark: str = "10 minutes",
     max_future_seconds: int = 3600,
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
-) -> StreamingQuery:
-    """Detections per (UTC hour, item) over the broker stream, late rows dropped by a watermark.
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two queries: detections per (UTC hour, item), late rows dropped by a watermark, and misdated rows.
 
     Redeliveries are dropped within the watermark first.  Each hour is written
     once, when the watermark passes its end (append mode), so the output
-    holds closed hours only.
+    holds closed hours only.  Detections timed more than `max_future_seconds`
+    after their broker record come from a wrong camera clock and would close
+    hours too early; they go to `misdated_path` and are not counted.
     """
-    timed = _event_time_stream(spark, messages_path, watermark, max_future_seconds, max_files_per_trigger)
-    deduped = timed.dropDuplicatesWithinWatermark(DETECTION_COLUMNS)
+    timed = _timed_stream(spark, messages_path, max_files_per_trigger)
+    misdated = F.coalesce(
+        F.col("timestamp_detected").cast("bigint") > F.unix_seconds("msg_ts") + max_future_seconds, F.lit(False)
+    )
+    deduped = timed.where(~misdated).withWatermark("detected_at", watermark).dropDuplicatesWithinWatermark(DETECTION_COLUMNS)
     counts = deduped.groupBy(F.window("detected_at", "1 hour").alias("w"), "item_name").agg(
         F.count(F.lit(1)).alias("count")
     )
     out = counts.select(F.col("w.start").alias("hour"), "item_name", "count")
-    return _append_parquet(out, output, checkpoint, available_now, interval, "watermarked_hourly_item_counts")
+    return (
+        _append_parquet(out, output, f"{checkpoint}/counts", available_now, interval, "watermarked_hourly_item_counts"),
+        _append_parquet(
+            timed.where(misdated).select(*DETECTION_COLUMNS, "msg_ts"),
+            misdated_path,
+            f"{checkpoint}/misdated",
+            available_now,
+            interval,
+            "misdated_detections",
+        ),
+    )
 
 
 def dedupe_within_watermark(
@@ -259,27 +270,31 @@ def dedupe_within_watermark(
     messages_path: str,
     output: str,
     checkpoint: str,
-    watermark: str = "1 hour",
-    max_future_seconds: int = 3600,
+    watermark: str = "7 hours",
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Valid broker detections with redeliveries dropped, remembering tuples only within a watermark.
 
-    State is bounded: a tuple is forgotten once the watermark on detection
-    time passes it, and rows older than the watermark are dropped as late.
+    The watermark follows the earlier of detection and broker time, so a
+    camera clock that runs ahead can't make later rows late.  It is longer than
+    the six hours that messages may arrive late; a tuple is forgotten once the
+    watermark has passed it.
     """
-    timed = _event_time_stream(spark, messages_path, watermark, max_future_seconds, max_files_per_trigger)
-    out = timed.dropDuplicatesWithinWatermark(DETECTION_COLUMNS).select(*DETECTION_COLUMNS)
+    timed = _timed_stream(spark, messages_path, max_files_per_trigger)
+    event = timed.withColumn("event_time", F.least("detected_at", "msg_ts")).withWatermark("event_time", watermark)
+    out = event.dropDuplicatesWithinWatermark(DETECTION_COLUMNS).select(*DETECTION_COLUMNS)
     return _append_parquet(out, output, checkpoint, available_now, interval, "stream_dedupe_within_watermark")
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
     try:
         files = spark.read.parquet(table).inputFiles()
-    except Exception:
-        return []
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return []
+        raise
     found = set()
     for f in files:
         for part in f.split("/"):

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 from sightline.operators import compare
 from tests.conftest import sorted_rows
 
@@ -40,8 +42,8 @@ def test_symmetric_difference_count(spark):
     assert compare.symmetric_difference_count(a, b).first()[0] == len(set(A) ^ set(B))
 
 
-def test_fingerprint_tells_multisets_apart(spark):
+def test_assert_reconciled_raises_on_any_difference(spark):
     a, b = _dfs(spark)
-    assert compare.same_fingerprint(a, a.repartition(3))
-    assert not compare.same_fingerprint(a, b)
-    assert not compare.same_fingerprint(a, a.dropDuplicates())
+    for other in (b, a.dropDuplicates(), a.selectExpr("k", "coalesce(v, 'n') AS v")):
+        with pytest.raises(AssertionError):
+            compare.assert_reconciled(a, other)

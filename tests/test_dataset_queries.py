@@ -113,7 +113,7 @@ def test_stream_dedupe_keeps_only_valid_tuples_once(spark, folder):
     out = [tuple(r) for r in streams.stream_dedupe_within_watermark(spark, folder).collect()]
     valid = set(duckdb_rows(folder, streams.SANITIZE_CAMERA_MESSAGES_SQL))
     assert len(out) == len(set(out))
-    assert set(out) <= valid
+    assert set(out) == valid
 
 
 def test_location_name_variants_against_python(spark, folder):

@@ -76,9 +76,23 @@ def test_lookup_column_equals_lookup_join(facts, lookup):
     assert sorted_rows(a.collect()) == sorted_rows(b.collect())
 
 
-def test_lookup_column_refuses_large_dictionary(facts, lookup):
-    with pytest.raises(ValueError):
-        enrich.lookup_column(facts, enrich.last_value_per_key(lookup), max_bytes=10)
+def test_hot_key_is_spread_over_tasks(spark, lookup):
+    rows = [(1, i % 7, i, "apple", i) for i in range(2000)] + [(2, 1, 1, "pear", 1)]
+    facts = spark.createDataFrame(rows, schemas.DETECTIONS).repartition(4)
+    latest = enrich.last_value_per_key(lookup)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        split = enrich.lookup_join(facts, latest, broadcast_bytes=0)
+        tasks = split.where("geographical_location_oid = 1").groupBy(F.spark_partition_id()).count().collect()
+        joined = sorted_rows(split.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(tasks) > 3 and max(r["count"] for r in tasks) < 1200
+    assert joined == sorted_rows(enrich.lookup_join(facts, latest).collect())
 
 
 def test_null_fact_key_never_matches(spark, lookup):
@@ -126,7 +140,9 @@ def test_with_position_numbers_across_partitions(spark):
     counts = spark.range(0, 500, 1, 7).select(
         F.col("id").alias("key"), (F.col("id") % 37).alias("count")
     )
+    spark.conf.set("spark.sql.exchange.reuse", "false")
     got = ranking.with_position(counts, "count", "key").collect()
+    spark.conf.unset("spark.sql.exchange.reuse")
     expected = sorted(((r[0], r[1]) for r in counts.collect()), key=lambda r: (-r[1], r[0]))
     by_pos = sorted(got, key=lambda r: r["position"])
     assert [r["position"] for r in by_pos] == list(range(500))

@@ -7,6 +7,7 @@ import datetime
 import pytest
 
 from sightline.functions.labels import fold_label
+from sightline.functions.payload import decode_payload
 from sightline.operators import messages
 
 GOOD = '{"geographical_location_oid": 7, "video_camera_oid": 3, "detection_oid": 11, "item_name": "cup", "timestamp_detected": 1700000000}'
@@ -60,3 +61,14 @@ def test_payload_validation(spark):
 )
 def test_fold_label(raw, folded):
     assert fold_label(raw) == folded
+
+
+def test_payload_is_one_whole_object(spark):
+    # Payloads made up for the test, some with deliberately wrong ends.
+    good = '{"geographical_location_oid":1,"video_camera_oid":2,"detection_oid":3,"item_name":"a","timestamp_detected":5}'
+    valid = [good, good + "\n", good + "\t ", " \r\n" + good]
+    invalid = [good + good, good + " x}", good + ", {}", good + "], {}", f"[{good}]", good + ",", "", "1"]
+    rows = spark.createDataFrame([(p,) for p in valid + invalid], "payload string")
+    found = decode_payload(rows).where("reason IS NULL").collect()
+    assert sorted(r["payload"] for r in found) == sorted(valid)
+    assert all(r["item_name"] == "a" for r in found)

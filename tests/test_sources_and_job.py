@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from sightline import schemas
 from sightline.operators import ranking
+from sightline.plans import job, storage
 from sightline.plans.job import enrich_and_rank
 from sightline.sources import generate
-from sightline.sources.parquet import conform_schema, load_or_generate, parquet_overwrite, parquet_scan
+from sightline.sources.parquet import conform_schema, load_or_generate, parquet_overwrite, parquet_scan, scratch_dir
 from tests.conftest import sorted_rows
 
 
@@ -85,6 +86,55 @@ def test_overwrite_refuses_overlapping_paths(spark, tmp_path):
     assert parquet_scan(spark, out).count() == 2
 
 
+def test_overwrite_knows_a_path_in_any_form(spark, tmp_path):
+    src = str(tmp_path / "with space" / "in%20put")
+    spark.range(3).write.parquet(src)
+    df = parquet_scan(spark, src)
+    for same in (src, f"file:{src}", f"file://{src}", f"{src}/../in%20put", str(tmp_path / "with space")):
+        with pytest.raises(ValueError):
+            parquet_overwrite(df, same)
+        with pytest.raises(ValueError):
+            parquet_overwrite(spark.range(1), same, [src])
+    assert parquet_scan(spark, src).count() == 3
+
+
+@pytest.mark.parametrize("fault", ["name", "count"])
+def test_job_stops_before_writing_when_results_differ(spark, tmp_path, monkeypatch, fault):
+    locations, detections = str(tmp_path / "locations"), str(tmp_path / "detections")
+    spark.createDataFrame([(1, "Quay", 1), (2, "Hill", 2)], schemas.LOCATIONS_WITH_SEQ).write.parquet(locations)
+    spark.createDataFrame([(1, 1, 1, "a", 1), (2, 1, 2, "b", 2), (3, 1, 3, "b", 3)], schemas.DETECTIONS).write.parquet(detections)
+    if fault == "name":
+        right = job.enrich.enrich
+        wrong = lambda facts, lookup: right(facts, lookup).replace("Hill", "Hall", "geographical_location")
+        monkeypatch.setattr(job.enrich, "enrich", wrong)
+    else:
+        right = job.ranking.top_items
+        monkeypatch.setattr(job.ranking, "top_items", lambda df, n: right(df, n).withColumn("count", F.col("count") + 1))
+    outputs = [tmp_path / "enriched", tmp_path / "top"]
+    with pytest.raises(job.CrossCheckError):
+        enrich_and_rank(spark, locations, detections, *map(str, outputs))
+    assert not any(o.exists() for o in outputs)
+    monkeypatch.undo()
+    assert sorted_rows(enrich_and_rank(spark, locations, detections, *map(str, outputs)).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_partitioned_write_replaces_only_the_dates_it_has(spark, tmp_path):
+    out = str(tmp_path / "by_date")
+    rows = spark.sql("SELECT id, date'2024-01-01' + CAST(id % 3 AS INT) AS detection_date FROM range(30)")
+    storage.write_partitioned_by_date(rows, out)
+    storage.write_partitioned_by_date(rows.where("id = 2"), out)
+    assert spark.read.parquet(out).count() == 21
+
+
+def test_scratch_folder_needs_the_shared_folder(spark):
+    class Unset:
+        conf = type("conf", (), {"get": staticmethod(lambda name, default: default)})
+        sparkContext = type("context", (), {"getCheckpointDir": staticmethod(lambda: None)})
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_dir(Unset)
+
+
 def test_job_generates_missing_inputs_and_writes_both_outputs(spark, tmp_path):
     out = enrich_and_rank(
         spark,
@@ -93,7 +143,6 @@ def test_job_generates_missing_inputs_and_writes_both_outputs(spark, tmp_path):
         str(tmp_path / "enriched"),
         str(tmp_path / "top"),
         n=3,
-        cross_check="exact",
     )
     facts = generate.generate_detections(spark, 1_000_000, 42)
     expected = ranking.top_items(facts, 3).collect()
