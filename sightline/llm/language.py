@@ -11,11 +11,9 @@ expected in a word's segmentations while all pieces are equally likely.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
-from math import exp, log
-from os.path import commonprefix
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +21,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.llm.common import Memo, words
+from sightline.llm.common import words
 
 UNDETERMINED = "und"
 #: About as many labelled documents are learned from, chosen by the hash of their text.
@@ -32,82 +30,119 @@ LEARNED_DOCUMENTS = 10_000
 SMOOTHING = 0.1
 #: Probability of a character that no piece covers, the same in all languages.
 UNKNOWN = 1e-7
-#: Distinct words that a Python worker remembers.
-REMEMBERED = 500_000
-#: Texts whose new words are scored in one sorted run.
-TOGETHER = 256
+#: Characters of the texts that a task scores at once, and words in one forward pass.
+CHARACTERS, WORDS = 1 << 23, 1 << 14
 #: Letters of a word; longer runs, as in scripts without spaces, are scored in parts that a double can hold.
-LETTERS = re.compile(r"[^\W\d_]{1,24}")
+LONGEST_WORD = 24
+LETTERS = re.compile(rf"[^\W\d_]{{1,{LONGEST_WORD}}}")
 WORD_START = "▁"
+#: Base of the polynomial hash by which pieces are found, and its powers.
+HASH_BASE = 0x9E3779B97F4A7C15
+HASH_POWERS = [np.uint64(pow(HASH_BASE, k, 1 << 64)) for k in range(LONGEST_WORD + 2)]
+
+
+def same_length(texts: list[str]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Texts of one length at a time: their positions, and the hashes of their first 0, 1, 2... characters."""
+    lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+    for length in np.unique(lengths):
+        of_length = np.flatnonzero(lengths == length)
+        for start in range(0, len(of_length), WORDS):
+            at = of_length[start : start + WORDS]
+            codes = np.frombuffer("".join(texts[k] for k in at).encode("utf-32-le"), dtype="<u4")
+            hashes = [np.zeros(len(at), dtype=np.uint64)]
+            for column in codes.reshape(len(at), length).T:
+                hashes.append(hashes[-1] * HASH_POWERS[1] + column)
+            yield at, hashes
+
+
+class Vocabulary:
+    """The letter pieces of a sentencepiece model, numbered by hash; one number more stands for uncovered characters."""
+
+    def __init__(self, path: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        pieces = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)}
+        letters = [p for p in pieces if LETTERS.fullmatch(p.removeprefix(WORD_START)) or p == WORD_START]
+        self.longest = max(map(len, letters))
+        self.hashes = np.sort(np.concatenate([hashes[-1] for _, hashes in same_length(letters)]))
+        self.uncovered = len(letters)
+        #: Slots that hold a piece: most parts of words fall into an empty one and need no search.
+        self.slots = np.zeros(1 << 20, dtype=bool)
+        self.slots[self._slot(self.hashes)] = True
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes * HASH_POWERS[1]) >> np.uint64(44)
+
+    def matches(self, hashes: list[np.ndarray]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        """By end, each part of words of one length: start, end, the words in which it is a piece, its numbers there."""
+        for end in range(1, len(hashes)):
+            for start in range(max(0, end - self.longest), end):
+                part = hashes[end] - hashes[start] * HASH_POWERS[end - start]
+                rows = np.flatnonzero(self.slots[self._slot(part)])
+                number = np.minimum(np.searchsorted(self.hashes, part[rows]), self.uncovered - 1)
+                found = self.hashes[number] == part[rows]
+                rows, number = rows[found], number[found]
+                if end - start == 1:
+                    character = np.full(len(part), self.uncovered)
+                    character[rows] = number
+                    yield start, end, np.arange(len(part)), character
+                elif len(rows):
+                    yield start, end, rows, number
 
 
 @lru_cache(maxsize=1)
-def vocabulary(path: str) -> tuple[dict[str, int], int]:
-    """Piece numbers of a sentencepiece model's letter pieces, and the longest piece's length."""
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
-    pieces = {model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_byte(i)}
-    letters = sorted(p for p in pieces if LETTERS.fullmatch(p.removeprefix(WORD_START)) or p == WORD_START)
-    return {p: k for k, p in enumerate(letters)}, max(map(len, letters))
-
-
-def matches(word: str, end: int, pieces: dict[str, int], longest: int) -> list[tuple[int, int]]:
-    """Start and number of every piece that ends at a position (-1: an uncovered character)."""
-    found = [(s, piece) for s in range(max(0, end - longest), end) if (piece := pieces.get(word[s:end])) is not None]
-    return found if word[end - 1] in pieces else [*found, (end - 1, -1)]
-
-
-def expected_pieces(word: str, pieces: dict[str, int], longest: int) -> dict[int, float]:
-    """How often each piece is expected in the segmentations of a word, all pieces being equally likely."""
-    ending, each = [matches(word, end, pieces, longest) if end else [] for end in range(len(word) + 1)], 1 / len(pieces)
-    forward = [1.0] + [0.0] * len(word)
-    for end in range(1, len(word) + 1):
-        forward[end] = sum(forward[start] * each for start, _ in ending[end])
-    backward = [0.0] * len(word) + [1.0]
-    expected: dict[int, float] = defaultdict(float)
-    for end in range(len(word), 0, -1):
-        for start, piece in ending[end]:
-            backward[start] += backward[end] * each
-            expected[piece] += forward[start] * each * backward[end]
-    # Words too long for a double are left out of the counts.
-    return {p: e / forward[-1] for p, e in expected.items() if p >= 0} if forward[-1] > 0 else {}
+def vocabulary(path: str) -> Vocabulary:
+    return Vocabulary(path)
+
+
+def expected_pieces(texts: list[str], pieces: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """How often pieces are expected in the segmentations of words, all pieces being equally likely.
+
+    Gives positions of words, piece numbers and expected counts.
+    """
+    each = 1 / pieces.uncovered
+    for at, hashes in same_length([WORD_START + t for t in texts]):
+        spans = list(pieces.matches(hashes))
+        forward = np.zeros((len(hashes), len(at)))
+        backward = np.zeros_like(forward)
+        forward[0] = backward[-1] = 1
+        for start, end, rows, _ in spans:
+            forward[end, rows] += forward[start, rows] * each
+        for start, end, rows, numbers in reversed(spans):
+            backward[start, rows] += backward[end, rows] * each
+            yield at[rows], numbers, forward[start, rows] * each * backward[end, rows] / forward[-1, rows]
 
 
 class LanguageModel:
     """Probabilities of every piece, and last of an uncovered character, in each learned language."""
 
-    def __init__(self, languages: list[str], probabilities: list[tuple[float, ...]], pieces_path: str):
+    def __init__(self, languages: list[str], probabilities: np.ndarray, pieces_path: str):
         self.languages = languages
         self.probabilities = probabilities
         self.pieces_path = pieces_path
-        self._last: tuple[str, list] = "", [[1.0] * len(languages)]
-
-    @cached_property
-    def chunk_scores(self) -> Memo:
-        """Log-probabilities by chunk of lower-case text; None for chunks without letters."""
-        return Memo(self._chunk_score, REMEMBERED)
-
-    def _chunk_score(self, chunk: str) -> tuple[float, ...] | None:
-        parts = [self.word_score(w) for w in LETTERS.findall(chunk) if any(map(str.isalpha, w))]
-        return tuple(map(sum, zip(*parts))) if parts else None
-
-    def word_score(self, word: str) -> tuple[float, ...]:
-        """Log-probability of a word in each language, over all its segmentations.
-
-        The sums for a beginning shared with the word before are used again, so
-        sorted words cost less.
-        """
-        word = WORD_START + word
-        before, forward = self._last
-        shared = len(commonprefix((before, word)))
-        forward = forward[: shared + 1]
-        pieces, longest = vocabulary(self.pieces_path)
-        for end in range(shared + 1, len(word) + 1):
-            total = [0.0] * len(self.languages)
-            for start, piece in matches(word, end, pieces, longest):
-                total = [t + f * p for t, f, p in zip(total, forward[start], self.probabilities[piece])]
-            forward.append(total)
-        self._last = word, forward
-        return tuple(map(log, forward[-1]))
+
+    def word_scores(self, texts: list[str]) -> np.ndarray:
+        """Log-probability of each word in each language, over all its segmentations."""
+        scores = np.empty((len(texts), len(self.languages)))
+        for at, hashes in same_length([WORD_START + t for t in texts]):
+            forward = np.zeros((len(hashes), len(at), len(self.languages)))
+            forward[0] = 1
+            for start, end, rows, numbers in vocabulary(self.pieces_path).matches(hashes):
+                forward[end, rows] += forward[start, rows] * self.probabilities[numbers]
+            scores[at] = np.log(forward[-1])
+        return scores
+
+    def text_scores(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Log-probability of each text in each language, and its number of words."""
+        found = [LETTERS.findall(t.lower()) for t in texts]
+        number = {word: k for k, word in enumerate(set().union(*found))}
+        # One row for each distinct word, with a last column of ones; runs of letter-like numbers don't count.
+        of_words = np.column_stack([self.word_scores(list(number)), np.ones(len(number))])
+        of_words[[k for word, k in number.items() if not any(map(str.isalpha, word))]] = 0
+        used = np.fromiter(map(number.__getitem__, chain.from_iterable(found)), dtype=np.int64)
+        text = np.repeat(np.arange(len(texts)), list(map(len, found)))
+        totals = [np.bincount(text, weights=column[used], minlength=len(texts)) for column in of_words.T]
+        return np.column_stack(totals[:-1]), totals[-1]
 
 
 def learn(documents: DataFrame, text: Column, language: Column, pieces_path: str) -> LanguageModel:
@@ -121,24 +156,23 @@ def learn(documents: DataFrame, text: Column, language: Column, pieces_path: str
     counted = chosen.select("language", F.explode(words(F.lower("text"))).alias("word")).groupBy("language", "word").count()
 
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces, longest = vocabulary(pieces_path)
+        pieces = vocabulary(pieces_path)
         for batch in batches:
-            sums: dict[tuple[str, int], float] = defaultdict(float)
-            for lang, chunk, n in zip(batch["language"], batch["word"], batch["count"]):
-                for word in LETTERS.findall(chunk):
-                    for piece, e in expected_pieces(WORD_START + word, pieces, longest).items():
-                        sums[lang, piece] += n * e
-            rows = [(lang, piece, e) for (lang, piece), e in sums.items()]
-            yield pd.DataFrame(rows, columns=["language", "piece", "expected"])
-
-    schema = "language string, piece int, expected double"
-    sums = counted.mapInPandas(expected, schema).groupBy("language", "piece").agg(F.sum("expected").alias("n")).toPandas()
+            found = batch.assign(word=batch["word"].map(LETTERS.findall)).explode("word").dropna(subset="word")
+            for at, numbers, counts in expected_pieces(found["word"].tolist(), pieces):
+                rows = found.iloc[at]
+                sums = pd.DataFrame({"language": rows["language"].array, "piece": numbers, "n": counts * rows["count"].array})
+                yield sums.groupby(["language", "piece"], as_index=False).sum()
+
+    schema = "language string, piece int, n double"
+    sums = counted.mapInPandas(expected, schema).groupBy("language", "piece").agg(F.sum("n").alias("n")).toPandas()
+    sums = sums[sums["piece"] < vocabulary(pieces_path).uncovered]
     languages = sorted(sums["language"].unique())
-    counts = np.full((len(languages), len(vocabulary(pieces_path)[0]) + 1), SMOOTHING)
+    counts = np.full((len(languages), vocabulary(pieces_path).uncovered + 1), SMOOTHING)
     counts[sums["language"].map({x: k for k, x in enumerate(languages)}), sums["piece"]] += sums["n"]
     probabilities = counts / counts.sum(axis=1, keepdims=True)
     probabilities[:, -1] = UNKNOWN
-    return LanguageModel(languages, list(map(tuple, probabilities.T.tolist())), pieces_path)
+    return LanguageModel(languages, np.ascontiguousarray(probabilities.T), pieces_path)
 
 
 def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -153,20 +187,16 @@ def predict(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("language string, score double")
     def of_texts(texts: pd.Series) -> pd.DataFrame:
         known = shared.value
-        scores = known.chunk_scores
-        rows = []
-        for k, t in enumerate(texts):
-            if k % TOGETHER == 0:
-                several = [x.lower().split() for x in texts[k : k + TOGETHER] if x]
-                for chunk in sorted(set().union(*several).difference(scores)):
-                    scores[chunk]
-            total = [sum(x) for x in zip(*filter(None, map(scores.__getitem__, (t or "").lower().split())))]
-            if total:
-                best = max(total)
-                share = 1 / sum(exp(x - best) for x in total)
-                rows.append((known.languages[total.index(best)], share))
-            else:
-                rows.append((UNDETERMINED, 0.0))
-        return pd.DataFrame(rows, columns=["language", "score"])
+        texts = texts.fillna("").reset_index(drop=True)
+        result = pd.DataFrame({"language": UNDETERMINED, "score": 0.0}, index=texts.index)
+        if known.languages:
+            for _, part in texts.groupby(texts.str.len().cumsum() // CHARACTERS):
+                scores, n_words = known.text_scores(part.tolist())
+                best = scores.max(axis=1, keepdims=True)
+                shares = 1 / np.exp(scores - best).sum(axis=1)
+                names = np.array(known.languages, dtype=object)[scores.argmax(axis=1)]
+                result.loc[part.index[n_words > 0], "language"] = names[n_words > 0]
+                result.loc[part.index[n_words > 0], "score"] = shares[n_words > 0]
+        return result
 
     return of_texts(text)
