@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 from sightline.llm.common import Memo, WordSplitter, bpe_model
 
 #: Distinct words, and transitions, that a Python worker remembers.
-REMEMBERED = 400_000
-TRANSITIONS = 1_000_000
+REMEMBERED = 200_000
+TRANSITIONS = 400_000
 
 
 class MergeAutomaton:
@@ -88,15 +89,14 @@ class MergeAutomaton:
 
 @lru_cache(maxsize=2)
 def _encoded_chunks(path: str) -> Memo:
+    """The token ids of a chunk of text, as the bytes of 32-bit integers."""
     automaton = MergeAutomaton(*bpe_model(path))
     split = WordSplitter(path)
-    of_word = Memo(lambda word: [automaton.ids[label] for label in automaton.encode(word)], REMEMBERED)
+    packed = lambda ids: np.array(ids, dtype="<i4").tobytes()
+    of_word = Memo(lambda word: packed([automaton.ids[label] for label in automaton.encode(word)]), REMEMBERED)
 
-    def encode(chunk: bytes) -> tuple[int, ...]:
-        ids: list[int] = []
-        for word, special in split(chunk):
-            ids += [split.special[word]] if special else of_word[word]
-        return tuple(ids)
+    def encode(chunk: bytes) -> bytes:
+        return b"".join(packed([split.special[word]]) if special else of_word[word] for word, special in split(chunk))
 
     return Memo(encode, REMEMBERED)
 
@@ -112,19 +112,12 @@ def encode(text: Column, tokenizer_path: str) -> Column:
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        of_chunk = _encoded_chunks(tokenizer_path)
-        return pd.Series([[i for c in t.split() for i in of_chunk[c]] for t in texts], dtype="object")
+        of_chunk = _encoded_chunks(tokenizer_path).__getitem__
+        return pd.Series([np.frombuffer(b"".join(map(of_chunk, t.split())), dtype="<i4") for t in texts], dtype="object")
 
     return ids(F.coalesce(text, F.lit("")).cast("binary"))
 
 
-@lru_cache(maxsize=2)
-def _labels(path: str) -> dict[int, str]:
-    return {i: label for label, i in bpe_model(path)[0].items()} | {
-        i: label for label, i in WordSplitter(path).special.items()
-    }
-
-
 def decode(ids: Column, tokenizer_path: str) -> Column:
     """The labels of the arcs that the ids name, joined by one space.
 
@@ -132,10 +125,9 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     their decoded text: lower case, with a mark at the end of each word.  Ids
     outside the vocabulary are left out; NULL and empty arrays give "".
     """
-
-    @F.pandas_udf("string")
-    def text(batch: pd.Series) -> pd.Series:
-        labels = _labels(tokenizer_path)
-        return pd.Series([" ".join([labels[i] for i in x if i in labels]) for x in batch], dtype="object")
-
-    return text(F.coalesce(ids, F.array().cast("array<int>")))
+    labels = {i: label for label, i in bpe_model(tokenizer_path)[0].items()}
+    labels |= {i: label for label, i in WordSplitter(tokenizer_path).special.items()}
+    # One constant array for the whole query; no label holds white space, and "" marks an unused id.
+    by_id = F.split(F.lit("\n".join(labels.get(i, "") for i in range(max(labels) + 1))), "\n")
+    emitted = F.transform(ids, lambda i: F.nullif(F.get(by_id, i), F.lit("")))
+    return F.coalesce(F.array_join(emitted, " "), F.lit(""))
