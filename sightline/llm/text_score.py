@@ -14,7 +14,7 @@ share of them, so its size is bounded however large the corpus is.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from math import log10
 
@@ -28,6 +28,10 @@ from sightline.llm.common import ascii_lower, stage, words
 LONGEST = 8
 #: Runs of one length that occur less often than once in so many bytes are not kept.
 KEPT_SHARE = 1 << 17
+#: Runs up to this length are counted first; longer ones only where all their parts are kept.
+SHORT = 4
+#: Distinct runs that a task adds up before it hands them on.
+HELD_RUNS = 500_000
 #: Words at least as frequent as once in so many are looked up in a broadcast table of at most so many rows.
 FREQUENT_SHARE = 1 << 19
 START, SPACE, END = b"\x01", b" ", b"\x00"
@@ -37,11 +41,27 @@ DISCOUNT = 0.5
 PSEUDO = 0.1
 
 
-def _runs(word: str) -> Iterator[bytes]:
-    """Every run of up to LONGEST bytes that ends inside a word or at its end."""
-    coded = START + (word.encode() + SPACE if word else END)
+def _coded(word: str) -> bytes:
+    """A word and the space after it, or the end of a text (""), behind a start mark."""
+    return START + (word.encode() + SPACE if word else END)
+
+
+def _short_runs(word: str) -> Iterator[bytes]:
+    """Every run of up to SHORT bytes, the start mark alone excepted."""
+    coded = _coded(word)
     for end in range(2, len(coded) + 1):
-        for start in range(max(0, end - LONGEST), end):
+        for start in range(max(0, end - SHORT), end):
+            yield coded[start:end]
+
+
+def _long_runs(word: str, kept: set[bytes]) -> Iterator[bytes]:
+    """The runs of SHORT + 1 to LONGEST bytes whose parts of SHORT bytes are all in `kept`."""
+    coded = _coded(word)
+    first = 0  # start of the longest run up to `end` made of kept parts
+    for end in range(SHORT, len(coded) + 1):
+        if coded[end - SHORT : end] not in kept:
+            first = end - SHORT + 1
+        for start in range(max(first, end - LONGEST), end - SHORT):
             yield coded[start:end]
 
 
@@ -91,10 +111,16 @@ class ContextTrie:
 
     def word_score(self, word: str) -> float:
         """log10 probability of a word and the space after it, or of the end of a text ("")."""
-        coded = START + (word.encode() + SPACE if word else END)
-        return sum(
-            self.byte_score(coded[max(0, end - LONGEST + 1) : end], coded[end : end + 1]) for end in range(1, len(coded))
-        )
+        coded = _coded(word)
+        context, score = START, 0.0
+        for k in range(1, len(coded)):
+            # A known context's own prefix is known, so the next one is at most one byte longer.
+            while context and context not in self.contexts:
+                context = context[1:]
+            byte = coded[k : k + 1]
+            score += self.byte_score(context, byte)
+            context = (context + byte)[1 - LONGEST :]
+        return score
 
 
 def vocabulary(documents: DataFrame, text: Column, trained: Column) -> DataFrame:
@@ -107,22 +133,36 @@ def _tokens(text: Column) -> Column:
     return F.array_append(words(ascii_lower(text)), "")
 
 
-def train(counted: DataFrame) -> ContextTrie:
-    """The trie of the words counted in `c`.  The driver gets at most LONGEST * KEPT_SHARE runs."""
+def _frequent_runs(counted: DataFrame, runs_of: Callable[[str], Iterator[bytes]], least: float) -> dict[bytes, int]:
+    """Occurrences of the runs that `runs_of` lists for each word, if they are at least `least`."""
 
-    def of_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[bytes, int] = defaultdict(int)
         for batch in batches:
-            sums: dict[bytes, int] = defaultdict(int)
             for word, c in zip(batch["word"], batch["c"]):
-                for run in _runs(word):
+                for run in runs_of(word):
                     sums[run] += c
-            yield pd.DataFrame({"run": list(sums.keys()), "n": list(sums.values())})
+            if len(sums) >= HELD_RUNS:
+                yield pd.DataFrame({"run": list(sums.keys()), "n": list(sums.values())})
+                sums.clear()
+        yield pd.DataFrame({"run": list(sums.keys()), "n": list(sums.values())})
 
+    runs = counted.mapInPandas(add_up, "run binary, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+    kept = runs.where(F.col("n") >= least).toPandas()
+    return {bytes(r): int(n) for r, n in zip(kept["run"], kept["n"])}
+
+
+def train(counted: DataFrame) -> ContextTrie:
+    """The trie of the words counted in `c`.  The driver gets at most LONGEST * KEPT_SHARE runs.
+
+    A run occurs no more often than any part of it, so long runs with a part
+    that isn't kept need no counting.
+    """
     known = counted.where("c > 0").select("word", "c")
     total = known.agg(F.sum(F.col("c") * (F.octet_length("word") + 1))).first()[0] or 0
-    runs = known.mapInPandas(of_words, "run binary, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    kept = runs.where(F.col("n") >= total / KEPT_SHARE).toPandas()
-    return ContextTrie({bytes(r): int(n) for r, n in zip(kept["run"], kept["n"])}, total)
+    short = _frequent_runs(known, _short_runs, total / KEPT_SHARE)
+    parts = {run for run in short if len(run) == SHORT}
+    return ContextTrie(short | _frequent_runs(known, lambda word: _long_runs(word, parts), total / KEPT_SHARE), total)
 
 
 def score(documents: DataFrame, key: str, text: Column, trained: Column) -> DataFrame:
