@@ -1,4 +1,4 @@
-"""Helpers shared by the text operators: staged tables, bounded memos and word splitting."""
+"""Helpers shared by the text operators: bounded memos and word splitting."""
 
 from __future__ import annotations
 
@@ -7,28 +7,16 @@ import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sightline.sources.parquet import scratch_dir
 
 #: A word is a run of characters other than these six ASCII white-space characters.
 SPACES = " \t\n\x0b\x0c\r"
 NOT_WORD = r"[\x20\x09-\x0D]+"
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Write `df` to the session's shared folder and read it back.
-
-    Later steps then start from files that every executor can reach, so a lost
-    executor costs one read and not the whole lineage.
-    """
-    path = scratch_dir(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def words(text: Column) -> Column:
     """The words of a text, in order; NULL and blank texts have none."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACES))

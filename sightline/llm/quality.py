@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import SPACES, stage, words
+from sightline.llm.common import SPACES, words
+from sightline.sources.parquet import stage
 
 #: Words in a window whose second appearance in a text makes it a repetition.
 WINDOW = 8

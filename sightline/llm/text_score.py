@@ -22,7 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.common import ascii_lower, stage, words
+from sightline.llm.common import ascii_lower, words
+from sightline.sources.parquet import stage
 
 #: Longest run of bytes in the trie: a context and the byte after it.
 LONGEST = 8
