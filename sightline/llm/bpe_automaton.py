@@ -15,18 +15,22 @@ state for each position and never searches.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from sightline.llm.common import Memo, WordSplitter, bpe_model
 
 #: Distinct words, and transitions, that a Python worker remembers.
 REMEMBERED = 200_000
 TRANSITIONS = 400_000
+#: Texts whose ids are handed on together.
+TEXTS = 64
 
 
 class MergeAutomaton:
@@ -101,21 +105,31 @@ def _encoded_chunks(path: str) -> Memo:
     return Memo(encode, REMEMBERED)
 
 
-def encode(text: Column, tokenizer_path: str) -> Column:
-    """Token ids (array of int) of each whole text.
+def encode(documents: DataFrame, key: str, text: Column, tokenizer_path: str) -> DataFrame:
+    """Token ids of each whole text: `key` and `ids` (array of int), one row per document.
 
     `tokenizer_path` names a tokenizers JSON file, on every executor, of a BPE
     model whose splitting drops white space.  No begin or end token is added;
     special strings inside a text give their own id.  NULL, empty and blank
-    texts give an empty array.
+    texts give an empty array.  Repeated rows and NULL keys are kept, other
+    columns dropped.  Ids are handed on a few texts at a time, so that a task
+    holds those of no more.
     """
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
+    def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_chunk = _encoded_chunks(tokenizer_path).__getitem__
-        return pd.Series([np.frombuffer(b"".join(map(of_chunk, t.split())), dtype="<i4") for t in texts], dtype="object")
-
-    return ids(F.coalesce(text, F.lit("")).cast("binary"))
+        for batch in batches:
+            for start in range(0, batch.num_rows, TEXTS):
+                keys, texts = batch.slice(start, TEXTS).columns
+                encoded = [b"".join(map(of_chunk, t.split())) for t in texts.to_pylist()]
+                ends = np.cumsum([0, *map(len, encoded)]) // 4
+                ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(encoded))])
+                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+                yield pa.RecordBatch.from_arrays([keys, lists], ["key", "ids"])
+
+    schema = StructType([StructField("key", documents.schema[key].dataType), StructField("ids", ArrayType(IntegerType()))])
+    texts = documents.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).cast("binary").alias("text"))
+    return texts.mapInArrow(encode_batches, schema).withColumnRenamed("key", key)
 
 
 def decode(ids: Column, tokenizer_path: str) -> Column:

@@ -115,7 +115,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     path = tokenizer("word_bpe_49k.json")
     documents = read_table(spark, sf_dir, "documents")
-    encoded = documents.select("doc_id", bpe_automaton.encode(F.col("text"), path).alias("ids"))
+    encoded = bpe_automaton.encode(documents, "doc_id", F.col("text"), path)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -22,21 +22,20 @@ def word_bpe(tokenizer_dir):
 
 def test_counts_ids_and_decoded_text_are_the_librarys(odd_documents, word_bpe):
     library = Tokenizer.from_file(word_bpe)
-    ids = bpe_automaton.encode(F.col("text"), word_bpe)
-    got = odd_documents.select(
-        "text", ids.alias("ids"), token_count.token_count(F.col("text"), word_bpe).alias("n"), bpe_automaton.decode(ids, word_bpe)
-    ).collect()
-    assert len(got) == len(odd_texts())
-    for text, found, n, decoded in got:
-        expected = library.encode(text or "", add_special_tokens=False).ids
-        assert found == expected and n == len(expected)
-        assert decoded == library.decode(expected, skip_special_tokens=False)
+    encoded = bpe_automaton.encode(odd_documents, "doc_id", F.col("text"), word_bpe)
+    found = encoded.select("doc_id", "ids", bpe_automaton.decode(F.col("ids"), word_bpe)).collect()
+    ids_of = [(i, library.encode(text or "", add_special_tokens=False).ids) for i, text in odd_texts()]
+    assert Counter((i, tuple(ids), decoded) for i, ids, decoded in found) == Counter(
+        (i, tuple(ids), library.decode(ids, skip_special_tokens=False)) for i, ids in ids_of
+    )
+    counted = odd_documents.select("doc_id", token_count.token_count(F.col("text"), word_bpe)).collect()
+    assert Counter(map(tuple, counted)) == Counter((i, len(ids)) for i, ids in ids_of)
 
 
 def test_dataset_texts_have_the_librarys_ids(spark, data_dir, word_bpe):
     library = Tokenizer.from_file(word_bpe)
     documents = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
-    for text, ids in documents.select("text", bpe_automaton.encode(F.col("text"), word_bpe)).collect():
+    for text, ids in bpe_automaton.encode(documents, "text", F.col("text"), word_bpe).collect():
         assert ids == library.encode(text or "", add_special_tokens=False).ids
 
 
@@ -111,5 +110,5 @@ def test_best_fit_decreasing_takes_the_tightest_window():
 
 def test_empty_tables(odd_documents, tokenizer_dir, word_bpe):
     none = odd_documents.limit(0)
-    assert none.select(bpe_automaton.encode(F.col("text"), word_bpe)).count() == 0
+    assert bpe_automaton.encode(none, "doc_id", F.col("text"), word_bpe).count() == 0
     assert packing.pack(none, "doc_id", F.col("text"), os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
