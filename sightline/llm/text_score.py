@@ -1,169 +1,232 @@
 """Log-probabilities of documents under prediction by partial matching (PPM).
 
-The model is a trie of byte contexts inside words: a byte is predicted from the up
-to seven bytes before it in its word, a space ends a word, and a NUL ends a text.
-Where the longest known context has not seen the byte, the model escapes to the next
-shorter one and leaves out the bytes that the longer one would have predicted.  A
-document's code length is thus the sum over its words, so each distinct word is
-scored once and documents look their words up.
-
-All training words are counted.  The trie keeps the contexts that make up a fixed
-share of them, so its size is bounded however large the corpus is.
+A text is its lower-cased words with a space after each and a NUL at the end.  Each
+byte is predicted from the up to seven bytes before it, across words.  Where the
+longest known context has not seen the byte, the model escapes to the next shorter
+one and leaves out the bytes that the longer one would have predicted.
+
+Every byte run of the training texts counts.  A byte and its context are one number,
+the nearest context byte first, and numbers are dealt to tasks by the three nearest
+bytes: all longer contexts that a prediction can escape to are then in one task.
+Runs of up to three bytes, of which there are at most 2^24, are known to every task.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import cached_property
-from math import log10
+from collections.abc import Iterator
+from math import ceil
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.common import ascii_lower, words
 from sightline.sources.parquet import stage
 
-#: Longest run of bytes in the trie: a context and the byte after it.
-LONGEST = 8
-#: Runs of one length that occur less often than once in so many bytes are not kept.
-KEPT_SHARE = 1 << 17
-#: Runs up to this length are counted first; longer ones only where all their parts are kept.
-SHORT = 4
-#: Distinct runs that a task adds up before it hands them on.
-HELD_RUNS = 500_000
+#: Bytes of the longest context, and of the longest that every task knows.
+LONGEST, SHORT = 7, 2
+#: Text bytes that are sorted together, and those that one task predicts on average.
+BLOCK, SHARE = 1 << 22, 1 << 22
 #: Words at least as frequent as once in so many are looked up in a broadcast table of at most so many rows.
 FREQUENT_SHARE = 1 << 19
-START, SPACE, END = b"\x01", b" ", b"\x00"
+START, END = b"\x01", b"\x00"
 #: Part of every byte's count in a context that goes to the escape.
 DISCOUNT = 0.5
 #: Pseudo-count of the word model that PPM is compared with.
 PSEUDO = 0.1
 
 
-def _coded(word: str) -> bytes:
-    """A word and the space after it, or the end of a text (""), behind a start mark."""
-    return START + (word.encode() + SPACE if word else END)
-
-
-def _short_runs(word: str) -> Iterator[bytes]:
-    """Every run of up to SHORT bytes, the start mark alone excepted."""
-    coded = _coded(word)
-    for end in range(2, len(coded) + 1):
-        for start in range(max(0, end - SHORT), end):
-            yield coded[start:end]
-
-
-def _long_runs(word: str, kept: set[bytes]) -> Iterator[bytes]:
-    """The runs of SHORT + 1 to LONGEST bytes whose parts of SHORT bytes are all in `kept`."""
-    coded = _coded(word)
-    first = 0  # start of the longest run up to `end` made of kept parts
-    for end in range(SHORT, len(coded) + 1):
-        if coded[end - SHORT : end] not in kept:
-            first = end - SHORT + 1
-        for start in range(max(first, end - LONGEST), end - SHORT):
-            yield coded[start:end]
-
-
-class ContextTrie:
-    """PPM over counted byte runs; each run's prefix is the context of its last byte."""
-
-    def __init__(self, runs: dict[bytes, int], total: int):
-        self.runs = runs
-        self.total = total
-
-    @cached_property
-    def contexts(self) -> dict[bytes, tuple[float, float, float]]:
-        """By context: log10 of its weight, of its escape weight, and of the next shorter context's weight.
-
-        Every byte seen gives up DISCOUNT of its count to the escape, which also
-        has the bytes too rare to be kept.  The shorter context's weight leaves
-        out the bytes seen in the longer one.
-        """
-        seen: dict[bytes, list[int]] = defaultdict(list)
-        for run in self.runs:
-            seen[run[:-1]].append(run[-1])
-        kept = lambda c, after: sum(self.runs[c + bytes([s])] - DISCOUNT for s in after)
-        # A context occurs at least as often as the bytes kept after it.
-        occurs = {c: max(self.runs.get(c, 0), kept(c, after) + DISCOUNT * len(after)) for c, after in seen.items()}
-        occurs[b""] = self.total
-        table = {}
-        for c, after in seen.items():
-            below = occurs[c[1:]] - kept(c[1:], after) if c else 256 - len(after)
-            table[c] = log10(occurs[c]), log10(occurs[c] - kept(c, after)), log10(below)
-        return table
-
-    def byte_score(self, context: bytes, byte: bytes) -> float:
-        """log10 probability of a byte after a context."""
-        while context not in self.contexts:
-            if not context:
-                return -log10(256)
-            context = context[1:]
-        weight, escape, below = self.contexts[context]
-        score = 0.0
-        while (n := self.runs.get(context + byte)) is None:
-            score += escape - weight
-            if not context:
-                return score - below
-            weight, context = below, context[1:]
-            _, escape, below = self.contexts[context]
-        return score + log10(n - DISCOUNT) - weight
-
-    def word_score(self, word: str) -> float:
-        """log10 probability of a word and the space after it, or of the end of a text ("")."""
-        coded = _coded(word)
-        context, score = START, 0.0
-        for k in range(1, len(coded)):
-            # A known context's own prefix is known, so the next one is at most one byte longer.
-            while context and context not in self.contexts:
-                context = context[1:]
-            byte = coded[k : k + 1]
-            score += self.byte_score(context, byte)
-            context = (context + byte)[1 - LONGEST :]
-        return score
-
-
-def vocabulary(documents: DataFrame, text: Column, trained: Column) -> DataFrame:
-    """Distinct words of all texts ("" ends a text), with their count `n` overall and `c` in training texts."""
-    tokens = documents.select(trained.alias("trained"), F.explode(_tokens(text)).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if("trained").alias("c"))
-
-
-def _tokens(text: Column) -> Column:
-    return F.array_append(words(ascii_lower(text)), "")
-
-
-def _frequent_runs(counted: DataFrame, runs_of: Callable[[str], Iterator[bytes]], least: float) -> dict[bytes, int]:
-    """Occurrences of the runs that `runs_of` lists for each word, if they are at least `least`."""
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[bytes, int] = defaultdict(int)
-        for batch in batches:
-            for word, c in zip(batch["word"], batch["c"]):
-                for run in runs_of(word):
-                    sums[run] += c
-            if len(sums) >= HELD_RUNS:
-                yield pd.DataFrame({"run": list(sums.keys()), "n": list(sums.values())})
-                sums.clear()
-        yield pd.DataFrame({"run": list(sums.keys()), "n": list(sums.values())})
-
-    runs = counted.mapInPandas(add_up, "run binary, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-    kept = runs.where(F.col("n") >= least).toPandas()
-    return {bytes(r): int(n) for r, n in zip(kept["run"], kept["n"])}
-
-
-def train(counted: DataFrame) -> ContextTrie:
-    """The trie of the words counted in `c`.  The driver gets at most LONGEST * KEPT_SHARE runs.
-
-    A run occurs no more often than any part of it, so long runs with a part
-    that isn't kept need no counting.
+def predictions(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every byte of the texts with its context, as a number, and the index of its text.
+
+    The highest byte is the one just before, the lowest the predicted one.
+    Start marks fill up the contexts at a text's start.
     """
-    known = counted.where("c > 0").select("word", "c")
-    total = known.agg(F.sum(F.col("c") * (F.octet_length("word") + 1))).first()[0] or 0
-    short = _frequent_runs(known, _short_runs, total / KEPT_SHARE)
-    parts = {run for run in short if len(run) == SHORT}
-    return ContextTrie(short | _frequent_runs(known, lambda word: _long_runs(word, parts), total / KEPT_SHARE), total)
+    data = np.frombuffer(b"".join(START * LONGEST + t + END for t in texts), dtype=np.uint8)
+    numbers = data[LONGEST:].astype(np.uint64)
+    for back in range(1, LONGEST + 1):
+        numbers |= data[LONGEST - back : len(data) - back].astype(np.uint64) << np.uint64(64 - 8 * back)
+    lengths = np.array([len(t) + 1 for t in texts])
+    owner = np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+    return numbers[np.arange(len(owner)) + LONGEST * owner.astype(np.int64)], owner
+
+
+def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+
+
+def _places(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the keys stand in an ordered table, and whether they do."""
+    if not len(table):
+        return np.zeros(len(keys), dtype=np.int64), np.zeros(len(keys), dtype=bool)
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return at, table[at] == keys
+
+
+def _shorter(runs: np.ndarray) -> np.ndarray:
+    """The runs without the farthest byte of their context."""
+    return runs >> np.uint64(16) << np.uint64(8) | runs & np.uint64(255)
+
+
+class Contexts:
+    """All contexts of one length with the bytes seen after them."""
+
+    def __init__(self, runs: np.ndarray, counts: np.ndarray, shorter: Contexts | None):
+        self.runs, self.counts = runs, counts
+        of = runs >> np.uint64(8)
+        first = np.flatnonzero(np.r_[True, of[1:] != of[:-1]][: len(of)])
+        add = lambda x: np.add.reduceat(x, first) if len(first) else x[:0]
+        self.contexts, self.occurs = of[first], add(counts)
+        seen = np.diff(np.r_[first, len(of)])
+        self.escape = DISCOUNT * seen
+        #: Weight of the next shorter context without the bytes seen in this one.
+        if shorter is None:
+            self.below = 256.0 - seen
+        else:
+            again = shorter.counts[_places(shorter.runs, _shorter(runs))[0]] if len(runs) else counts
+            self.below = shorter.occurs[_places(shorter.contexts, self.contexts >> np.uint64(8))[0]] - add(again - DISCOUNT) if len(runs) else counts
+
+
+def short_contexts(runs: np.ndarray, counts: np.ndarray) -> list[Contexts]:
+    """Contexts of 0 to SHORT bytes, from the runs of SHORT + 1 bytes."""
+    tables = [_added(runs, counts)]
+    for _ in range(SHORT):
+        tables.append(_added(_shorter(tables[-1][0]), tables[-1][1]))
+    levels: list[Contexts] = []
+    for table in reversed(tables):
+        levels.append(Contexts(*table, levels[-1] if levels else None))
+    return levels
+
+
+def byte_scores(asked: np.ndarray, numbers: np.ndarray, counts: np.ndarray, short: list[Contexts]) -> np.ndarray:
+    """log10 probability of each asked prediction, from those counted in training with the same nearest bytes."""
+    tables = [(numbers, counts)]
+    for _ in range(LONGEST - SHORT - 1):
+        tables.append(_added(_shorter(tables[-1][0]), tables[-1][1]))
+    levels = list(short)
+    for table in reversed(tables):
+        levels.append(Contexts(*table, levels[-1]))
+
+    scores = np.zeros(len(asked))
+    weight = np.full(len(asked), np.nan)  # of the context that an escape led to
+    left, runs = np.arange(len(asked)), asked
+    for level in reversed(levels):
+        context, known = _places(level.contexts, runs >> np.uint64(8))
+        run, seen = _places(level.runs, runs)
+        k = left[known]
+        weight[k] = np.where(np.isnan(weight[k]), level.occurs[context[known]], weight[k])
+        scores[left[seen]] += np.log10((level.counts[run[seen]] - DISCOUNT) / weight[left[seen]])
+        escaped = known & ~seen
+        e = left[escaped]
+        scores[e] += np.log10(level.escape[context[escaped]] / weight[e])
+        weight[e] = level.below[context[escaped]]
+        left, runs = left[~seen], _shorter(runs[~seen])
+    # No context has seen these bytes; they are equally likely.
+    scores[left] -= np.log10(np.where(np.isnan(weight[left]), 256, weight[left]))
+    return scores
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Integers as compressed byte planes."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, list[int], list[bytes]]]:
+    """Rows and texts in blocks of about BLOCK bytes, those for training apart from the others."""
+    held = {True: ([], []), False: ([], [])}
+    sizes = {True: 0, False: 0}
+    for batch in batches:
+        for row, trained, text in zip(*(batch.column(c).to_pylist() for c in ("row", "trained", "text"))):
+            held[trained][0].append(row)
+            held[trained][1].append(text)
+            sizes[trained] += len(text) + 1
+            if sizes[trained] >= BLOCK:
+                yield trained, *held[trained]
+                held[trained], sizes[trained] = ([], []), 0
+    for trained, (rows, texts) in held.items():
+        if rows:
+            yield trained, rows, texts
+
+
+def _short_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the runs of SHORT + 1 bytes in a task's texts."""
+    sums = np.zeros(1 << 8 * (SHORT + 1), dtype=np.int64)
+    for _, _, texts in _blocks(batches):
+        numbers, _ = predictions(texts)
+        np.add.at(sums, (numbers >> np.uint64(64 - 8 * SHORT) << np.uint64(8) | numbers & np.uint64(255)).astype(np.int64), 1)
+    runs = np.flatnonzero(sums)
+    yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(sums[runs])], names=["run", "n"])
+
+
+def _dealt(shares: int):
+    """Predictions of each block of texts, ordered and dealt to `shares` by their three nearest bytes."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trained, rows, texts in _blocks(batches):
+            numbers, owner = predictions(texts)
+            order = np.argsort(numbers, kind="stable")
+            numbers, owner = numbers[order], owner[order]
+            nearest = numbers >> np.uint64(64 - 8 * (SHORT + 1))
+            share = ((nearest * np.uint64(2654435761) & np.uint64(0xFFFFFFFF)) * np.uint64(shares) >> np.uint64(32)).astype(np.uint32)
+            order = np.argsort(share, kind="stable")
+            numbers, owner, share = numbers[order], owner[order], share[order]
+            ends = np.flatnonzero(np.r_[share[1:] != share[:-1], True]) + 1
+            ids = _packed(np.array(rows, dtype=np.int64))
+            for start, end in zip(np.r_[0, ends[:-1]], ends):
+                part = numbers[start:end]
+                first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+                values = [
+                    int(share[start]), trained, ids, _packed(np.diff(part[first], prepend=np.uint64(0))),
+                    _packed(np.diff(np.r_[first, len(part)]).astype(np.uint32)), _packed(owner[start:end]),
+                ]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x], t) for x, t in zip(values, (pa.int32(), pa.bool_(), *[pa.binary()] * 4))],
+                    names=["share", "trained", "rows", "numbers", "counts", "owners"],
+                )
+
+    return deal
+
+
+def _ppm(texts: DataFrame, total: int) -> DataFrame:
+    """`row` and parts of its `ppm`, which add up to the log10 probability of its text."""
+    columns = texts.select("row", "trained", F.encode("text", "UTF-8").alias("text"))
+    runs = columns.where("trained").mapInArrow(_short_runs, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n")).toPandas()
+    short = texts.sparkSession.sparkContext.broadcast(
+        short_contexts(runs["run"].to_numpy(dtype=np.uint64), runs["n"].to_numpy(dtype=np.float64))
+    )
+
+    def predict(table: pa.Table) -> pa.Table:
+        column = lambda name: table[name].to_pylist()
+        blocks = [(np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64), _unpacked(c, np.uint32)) for x, c in zip(column("numbers"), column("counts"))]
+        learned = [b for b, trained in zip(blocks, column("trained")) if trained] or [(np.zeros(0, np.uint64), np.zeros(0, np.uint32))]
+        numbers, counts = _added(np.concatenate([x for x, _ in learned]), np.concatenate([c for _, c in learned]).astype(np.float64))
+        asked = np.unique(np.concatenate([numbers, *(x for (x, _), trained in zip(blocks, column("trained")) if not trained)]))
+        scores = byte_scores(asked, numbers, counts, short.value)
+        rows, sums = [], []
+        for (x, c), ids, owners in zip(blocks, column("rows"), column("owners")):
+            added = np.bincount(_unpacked(owners, np.uint32), weights=np.repeat(scores[np.searchsorted(asked, x)], c))
+            some = np.flatnonzero(added)
+            rows.append(_unpacked(ids, np.int64)[some])
+            sums.append(added[some])
+        return pa.table({"row": np.concatenate(rows), "ppm": np.concatenate(sums)})
+
+    dealt = columns.mapInArrow(
+        _dealt(max(1, ceil(total / SHARE))),
+        "share int, trained boolean, rows binary, numbers binary, counts binary, owners binary",
+    )
+    return dealt.groupBy("share").applyInArrow(predict, "row bigint, ppm double")
 
 
 def score(documents: DataFrame, key: str, text: Column, trained: Column) -> DataFrame:
@@ -175,39 +238,34 @@ def score(documents: DataFrame, key: str, text: Column, trained: Column) -> Data
     alone.  Repeated rows are scored each, NULL keys are kept, other columns
     dropped.
     """
-    spark = documents.sparkSession
-    trained = F.coalesce(trained, F.lit(False))
-    counted = stage(vocabulary(documents, text, trained))
+    # Rows are numbered, so that repeated ones stay apart.  Each word has a space after it.
+    texts = stage(
+        documents.select(
+            F.monotonically_increasing_id().alias("row"),
+            F.col(key).alias("key"),
+            F.coalesce(trained, F.lit(False)).alias("trained"),
+            F.array_join(F.array_append(words(ascii_lower(text)), ""), " ").alias("text"),
+        )
+    )
+    rows = texts.select("row", "trained", F.explode(F.split("text", " ")).alias("word"))
+    counted = stage(rows.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if("trained").alias("c")))
     all_tokens, total, distinct = counted.agg(F.sum("n"), F.sum("c"), F.count_if(F.col("c") > 0)).first()
     total = total or 0
-    model = spark.sparkContext.broadcast(train(counted))
-
-    @F.pandas_udf("double")
-    def ppm(batch: pd.Series) -> pd.Series:
-        return batch.map(model.value.word_score).astype("float64")
+    size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
 
     base = F.log10((F.col("c") + PSEUDO) / F.lit(total + PSEUDO * (distinct + 1)))
-    scored = stage(
-        counted.select("word", "n", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"), ppm("word").alias("ppm"))
-    )
+    scored = counted.select("word", "n", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"))
     frequent = F.col("n") >= (all_tokens or 0) / FREQUENT_SHARE
-
-    # Rows are numbered before their words are listed, so that repeated rows stay apart.
-    numbered = documents.select(
-        F.named_struct(
-            F.lit("row"), F.monotonically_increasing_id(), F.lit("key"), F.col(key), F.lit("trained"), trained
-        ).alias("doc"),
-        _tokens(text).alias("words"),
-    )
-    rows = numbered.select("doc", F.explode("words").alias("word"))
     table = F.broadcast(scored.where(frequent).drop("n"))
-    sums = [F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(c) for c in ("known", "base", "ppm"))]
-    common = rows.join(table, "word").groupBy("doc").agg(*sums)
-    rare = rows.join(table, "word", "left_anti").join(scored.where(~frequent).drop("n"), "word").groupBy("doc").agg(*sums)
-    both = common.unionByName(rare).groupBy("doc").agg(*(F.sum(c).alias(c) for c in ("n", "known", "base", "ppm")))
-    return both.select(
-        F.col("doc.key").alias(key),
-        F.col("doc.trained").alias("trained"),
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("known").alias("known"), F.sum("base").alias("base")]
+    rows = rows.drop("trained")
+    common = rows.join(table, "word").groupBy("row").agg(*sums)
+    rare = rows.join(table, "word", "left_anti").join(scored.where(~frequent).drop("n"), "word").groupBy("row").agg(*sums)
+    parts = common.unionByName(rare).unionByName(_ppm(texts, size), allowMissingColumns=True)
+    added = parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n", "known", "base", "ppm")))
+    return texts.drop("text").join(added, "row").select(
+        F.col("key").alias(key),
+        "trained",
         F.col("n").alias("n_tokens"),
         F.col("known").alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),

@@ -7,6 +7,7 @@ import re
 from collections import Counter
 from math import isclose, log10
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from sightline.llm import text_score
@@ -15,39 +16,65 @@ from tests.llm.conftest import odd_texts
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def _all_runs(counts: dict[str, int]) -> Counter:
-    """Runs of up to LONGEST bytes, the start mark alone excepted."""
-    runs = Counter()
-    for word, c in counts.items():
-        coded = b"\x01" + (word.encode() + b" " if word else b"\x00")
-        for end in range(2, len(coded) + 1):
-            for start in range(max(0, end - text_score.LONGEST), end):
-                runs[coded[start:end]] += c
-    return runs
+def _coded(text: str | None) -> bytes:
+    return b"\x01" * 7 + " ".join(_tokens(text)).encode() + b"\x00"
 
 
-def test_trie_keeps_every_frequent_run(spark, monkeypatch):
-    monkeypatch.setattr(text_score, "KEPT_SHARE", 2000)
+def _byte_score(runs: Counter, context: bytes, byte: int) -> float:
+    """log10 probability of a byte, one escape after the other; `runs` counts all runs of up to eight bytes."""
+    score, left_out = 0.0, set()
+    for start in range(len(context) + 1):
+        shorter = context[start:]
+        seen = {b: n for b in range(256) if (n := runs[shorter + bytes([b])])}
+        if not seen:
+            continue
+        weight = sum(seen.values()) - sum(n - 0.5 for b, n in seen.items() if b in left_out)
+        if byte in seen:
+            return score + log10((seen[byte] - 0.5) / weight)
+        score += log10(0.5 * len(seen) / weight)
+        left_out = set(seen)
+    return score - log10(256 - len(left_out))
+
+
+def _runs(texts: list[str]) -> Counter:
+    coded = [_coded(t) for t in texts]
+    return Counter(c[start : end + 1] for c in coded for end in range(7, len(c)) for start in range(end - 7, end + 1))
+
+
+def test_every_byte_is_predicted_from_all_runs_before_it(spark, monkeypatch):
+    monkeypatch.setattr(text_score, "BLOCK", 400)
+    monkeypatch.setattr(text_score, "SHARE", 300)
     rng = random.Random(4)
-    counts = Counter("".join(rng.choices("abé", (6, 3, 1), k=rng.randint(0, 12))) for _ in range(900))
-    model = text_score.train(spark.createDataFrame(list(counts.items()), "word string, c bigint"))
-    total = sum(c * (len(w.encode()) + 1) for w, c in counts.items())
-    expected = {run: n for run, n in _all_runs(counts).items() if n >= total / 2000}
-    assert model.total == total and model.runs == expected
-    assert {len(run) for run in expected} == set(range(1, text_score.LONGEST + 1))
-    for word in ("", "abab", "zaé", "bbbbbbbbbbbbbb"):
-        coded = b"\x01" + (word.encode() + b" " if word else b"\x00")
-        bytewise = (model.byte_score(coded[max(0, k - 7) : k], coded[k : k + 1]) for k in range(1, len(coded)))
-        assert isclose(model.word_score(word), sum(bytewise))
+    texts = [" ".join(rng.choices("the then a é there once 東京 ab".split(), k=rng.randint(0, 12))) for _ in range(60)]
+    texts += ["seen only once here", "unseen zebra, once ab"]
+    runs = _runs([t for i, t in enumerate(texts) if i % 4])
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = {r["id"]: r["score"] for r in text_score.score(rows, "id", F.col("text"), F.col("id") % 4 != 0).collect()}
+    for i, text in enumerate(texts):
+        coded = _coded(text)
+        expected = sum(_byte_score(runs, coded[k - 7 : k], coded[k]) for k in range(7, len(coded)))
+        assert isclose(got[i], expected, rel_tol=1e-9), text
+
+
+def test_word_order_and_rare_words_count(spark):
+    prose = "she opened the old door and looked into the garden"
+    shuffled = "garden the looked old into she and door the opened"
+    texts = [prose] * 3 + ["a b"] * 200_000 + ["rare zyxwvut"] + [prose, shuffled, "zyxwvut", "zywxvut"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    scored = text_score.score(rows, "id", F.col("text"), F.col("id") < len(texts) - 4)
+    ordered, salad, known, unknown = (r["score"] for r in scored.where(~F.col("trained")).orderBy("id").collect())
+    assert ordered > salad + 5
+    assert known > unknown + 5
 
 
 def test_bytes_after_a_context_have_probability_one_in_all():
-    counts = {"the": 9, "then": 3, "there": 2, "a": 5, "": 4}
-    runs = _all_runs(counts)
-    kept = {r: n for r, n in runs.items() if n >= 3}
-    model = text_score.ContextTrie(kept, sum(c * (len(w) + 1) for w, c in counts.items()))
-    for context in (b"", b"t", b"th", b"\x01th", b"the", b"zz", b"\x01", b"xt"):
-        assert isclose(sum(10 ** model.byte_score(context, bytes([b])) for b in range(256)), 1, rel_tol=1e-9), context
+    numbers, _ = text_score.predictions([b"the then there a ", b"the a ", b"a"])
+    numbers, counts = np.unique(numbers, return_counts=True)
+    short = text_score.short_contexts(numbers >> np.uint64(48) << np.uint64(8) | numbers & np.uint64(255), counts.astype(float))
+    for context in (b"\x01" * 7, b"the the", b"he then", b"zzzzzzz", b"zzzz th", b"zzzzzze"):
+        nearest_first = int.from_bytes(context[::-1] + b"\x00", "big")
+        asked = np.array([nearest_first + b for b in range(256)], dtype=np.uint64)
+        assert isclose((10 ** text_score.byte_scores(asked, numbers, counts.astype(float), short)).sum(), 1, rel_tol=1e-9), context
 
 
 def _tokens(text: str | None) -> list[str]:
