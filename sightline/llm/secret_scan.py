@@ -4,7 +4,8 @@ Patterns find assignments to sensitive names, access keys and long hexadecimal
 strings.  Other strings near a sensitive word are candidates: each one's novelty is
 the number of bytes that it adds to the compressed text around it, with a
 dictionary of common identifiers already known to the compressor.  Names, paths and
-repeated values cost little; a key costs about its full length.
+repeated values cost little; a key costs about its full length.  Among other keys, a
+key costs only the entropy of its alphabet, so it is also measured without them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import re
 from functools import lru_cache
 from itertools import product
+from math import log2
 
 import pandas as pd
 import zstandard
@@ -29,15 +31,17 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 #: A text without any of these has no assignment.
 NAMES = ("password", "passwd", "secret", "token", "api")
 
-#: Words that make a string a candidate, if one stands at most NEAR characters before it.
+#: Words that make a string a candidate, if one stands at most NEAR characters before it, other candidates not counted.
 SENSITIVE = ("key", "secret", "token", "passw", "credential", "bearer", "auth", "private", "signature")
 NEAR = 40
-#: Whole runs of 20 or more key characters with a letter and a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}")
+#: Whole runs of 20 or more key characters with a letter and a digit; "=" only ends them, as in NAME=value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}=*")
 #: Characters on either side of a candidate that it is measured against.
 AROUND = 512
-#: Added bytes for each character from which a candidate is reported.
-NOVELTY = 0.9
+#: Added bytes from which a candidate is reported, as shares of its alphabet's entropy: without and with other candidates around.
+NOVELTY, NOVELTY_AMONG_OTHERS = 1.2, 0.7
+HEX_DIGITS = re.compile(r"[0-9a-f]+|[0-9A-F]+")
+CLASSES = ((re.compile("[0-9]"), 10), (re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[+/_-]"), 2))
 
 
 @lru_cache(maxsize=1)
@@ -54,11 +58,11 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_content_size=False)
 
 
-def novelty(text: str, start: int, end: int) -> float:
-    """Compressed bytes that text[start:end] adds to what stands around it, for each of its characters."""
+def novelty(value: str, around: str) -> float:
+    """Compressed bytes that `value` adds to what stands around it, as a share of the entropy of its alphabet."""
     size = lambda t: len(_compressor().compress(t.encode(errors="replace")))
-    before, after = text[max(0, start - AROUND) : start], text[end : end + AROUND]
-    return (size(before + after + text[start:end]) - size(before + after)) / (end - start)
+    letters = 16 if HEX_DIGITS.fullmatch(value) else sum(n for kind, n in CLASSES if kind.search(value))
+    return 8 * (size(around + value) - size(around)) / (len(value) * log2(letters))
 
 
 def secret_spans(text: str) -> list[tuple[int, int, int]]:
@@ -71,13 +75,17 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     matched = list(found)
     if any(word in lower for word in SENSITIVE):
+        others_out, left_out = CANDIDATE.sub("", text), 0
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            near = text[max(0, start - NEAR) : start].lower()
+            at = start - left_out
+            left_out += end - start
+            near = others_out[max(0, at - NEAR) : at].lower()
             if (
                 any(word in near for word in SENSITIVE)
                 and all(e <= start or s >= end for s, _, e in matched)
-                and novelty(text, start, end) >= NOVELTY
+                and novelty(m[0], others_out[max(0, at - AROUND) : at + AROUND]) >= NOVELTY
+                and novelty(m[0], text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= NOVELTY_AMONG_OTHERS
             ):
                 found.append((start, 3, end))
     return sorted(found)
