@@ -4,7 +4,8 @@ Vectors are clustered into lists of similar size.  A vector near the boundary of
 several clusters is written to each of their lists, so a query needs few lists to
 find it.  Every task holds the centroids and a graph that links each to its nearest;
 a walk over the graph finds the lists close to a vector.  A query then reads the
-lists whose centroid is not much farther than the nearest one.
+lists whose centroid is not much farther than the nearest one, and more where these
+hold too few candidates.
 """
 
 from __future__ import annotations
@@ -75,6 +76,15 @@ class CentroidGraph:
         limit = found[ordered[0]] * ratio**2
         return [i for i in ordered[:most] if found[i] <= limit]
 
+    def search_filled(self, vector: np.ndarray, most: int, ratio: float, sizes: np.ndarray, least: int) -> list[int]:
+        """As `search`, and the next nearest centroids until `sizes` add up to `least`, or all of them."""
+        near = self.search(vector, most, ratio)
+        if sizes[near].sum() >= least:
+            return near
+        order = np.argsort(((self.centroids - vector) ** 2).sum(axis=1), kind="stable")
+        needed = np.searchsorted(np.cumsum(sizes[order]), least) + 1
+        return sorted({*near, *order[:needed].tolist()})
+
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a**2).sum(axis=1)[:, None] - 2 * a @ b.T + (b**2).sum(axis=1)[None]
@@ -130,20 +140,26 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
     graph = CentroidGraph(balanced_centroids(points, max(1, min(MOST_LISTS, len(points), ceil(n / LIST_LENGTH)))))
     shared = spark.sparkContext.broadcast(graph)
 
-    def lists_of(most: int, ratio: float):
+    def lists_of(search):
         @F.pandas_udf("array<int>")
         def near(batch: pd.Series) -> pd.Series:
-            return pd.Series([shared.value.search(np.asarray(x, dtype=np.float64), most, ratio) for x in batch], dtype="object")
+            return pd.Series([search(shared.value, np.asarray(x, dtype=np.float64)) for x in batch], dtype="object")
 
         return near(v)
 
     # Lists longer than a block are dealt to several tasks, and queries go to each of them.
-    posted = stage(candidates.select("vector", "ids", F.explode(lists_of(REPLICAS, REPLICA_RATIO)).alias("list")))
+    copies = lists_of(lambda graph, x: graph.search(x, REPLICAS, REPLICA_RATIO))
+    posted = stage(candidates.select("vector", "ids", F.posexplode(copies).alias("copy", "list")))
     blocks = F.broadcast(posted.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
     dealt = posted.join(blocks, "list").select(
         "list", F.pmod(F.xxhash64("vector"), F.col("blocks")).cast("int").alias("block"), "vector", "ids"
     )
-    questions = asking.select("vector").distinct().select("vector", F.explode(lists_of(QUERY_LISTS, QUERY_RATIO)).alias("list"))
+    # Only a vector's first copy counts, so that lists read together hold at least as many candidates as their sizes say.
+    sizes = np.zeros(len(graph.centroids), dtype=np.int64)
+    for row in posted.where("copy = 0").groupBy("list").agg(F.sum(F.size("ids")).alias("n")).collect():
+        sizes[row["list"]] = row["n"]
+    read = lists_of(lambda graph, x: graph.search_filled(x, QUERY_LISTS, QUERY_RATIO, sizes, k + 1))
+    questions = asking.select("vector").distinct().select("vector", F.explode(read).alias("list"))
     questions = questions.join(blocks, "list").select(
         "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vector"
     )

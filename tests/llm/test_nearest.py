@@ -45,3 +45,12 @@ def test_odd_vectors_and_ties(spark, k):
         assert ranked == _exact(vectors, query, k)
     assert {r["query_id"] for r in got} == set(vectors)
     assert nearest.nearest(table.limit(0), "id", "v", F.lit(True), k).count() == 0
+
+
+def test_queries_in_small_lists_get_all_neighbours(spark):
+    rng = np.random.default_rng(2)
+    # Tight groups of three, far apart from a large one.
+    points = [*rng.normal(size=(900, 4)), *(c + rng.normal(size=4) * 1e-3 for c in 1000 * np.eye(4) for _ in range(3))]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id int, v array<double>")
+    got = nearest.nearest(table, "id", "v", F.col("id") >= 900, 20).groupBy("query_id").count().collect()
+    assert {r["query_id"]: r["count"] for r in got} == {i: 20 for i in range(900, 912)}
