@@ -30,10 +30,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicate_groups(docs, "doc_id", F.col("text"), shingle_words=4, radius=4)
-    kept = stage(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct())
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each near-duplicate group: the one with the smallest id, of equal ids the first."""
+    # Ids can be missing or repeated, so rows are told apart by a number.
+    missing, doc_id = F.col("doc_id").isNull().alias("missing"), F.coalesce("doc_id", F.lit(0)).alias("doc_id")
+    numbered = stage(docs.withColumn("__row", F.struct(missing, doc_id, F.monotonically_increasing_id().alias("number"))))
+    groups = near_duplicates.near_duplicate_groups(numbered, "__row", F.col("text"), shingle_words=4, radius=4)
+    kept = stage(groups.where(F.col("__row") == F.col("component_id")).select("__row"))
+    return numbered.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

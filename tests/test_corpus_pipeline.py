@@ -1,0 +1,18 @@
+"""Stages of the corpus pipeline on small tables."""
+
+from __future__ import annotations
+
+import random
+
+import corpus_pipeline
+
+
+def test_near_duplicates_with_missing_and_repeated_ids(spark):
+    rng = random.Random(1)
+    text = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(60))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(None, a), (None, b), (7, c), (7, d), (9, e), (8, e), (None, e), (8, e)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, a), (None, b), (7, c), (7, d), (8, e)], key=str)
