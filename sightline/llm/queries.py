@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sightline.llm import (
     bpe_automaton,
     language,
+    lexical_search,
     near_duplicates,
     nearest,
     packing,
@@ -122,3 +123,9 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2(bpe_automaton.decode(F.col("ids"), path), 256).alias("decoded_sha256"),
     )
+
+
+def matching_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by weighted terms."""
+    documents, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(documents, "doc_id", F.col("text"), items, "item_id", F.col("text"), k=50)
