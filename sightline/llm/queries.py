@@ -19,6 +19,7 @@ from sightline.llm import (
     near_duplicates,
     nearest,
     packing,
+    personal_data,
     quality,
     secret_scan,
     text_score,
@@ -96,14 +97,17 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    span = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+    return F.array_join(F.transform(spans, span), ",")
+
+
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and places of the secrets in every document."""
     documents = read_table(spark, sf_dir, "documents")
     found = documents.select("doc_id", secret_scan.find_secrets(F.col("text")).alias("found"))
     of_kind = lambda kind: F.size(F.filter("found", lambda x: x["kind"] == kind)).cast("long")
-    listed = lambda spans: F.array_join(
-        F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))), ","
-    )
     return found.select(
         "doc_id",
         *(of_kind(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
@@ -129,3 +133,18 @@ def matching_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 50 documents that share most with each benchmark item, by weighted terms."""
     documents, items = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return lexical_search.search(documents, "doc_id", F.col("text"), items, "item_id", F.col("text"), k=50)
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number and places of the addresses, card and phone numbers in every document."""
+    documents = read_table(spark, sf_dir, "documents")
+    field = personal_data.learn(documents, F.col("text"))
+    found = documents.select("doc_id", personal_data.find_personal_data(spark, F.col("text"), field).alias("found"))
+    found = found.withColumn("base", F.filter("found", lambda x: x["matched"]))
+    of_kind = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
