@@ -34,55 +34,69 @@ def _f(name: str) -> str:
     return f"__payload_{name}"
 
 
-def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
-    """`df` with five decoded detection columns and `reason` appended.
-
-    The five columns are named and typed as the detections table and are
-    NULL unless the payload is valid; `reason` is NULL for a valid payload
-    and otherwise a short text naming the first problem found.
-
-    The work is split into stacked projections, each referring only to the
-    columns below it: the text is parsed once, each field is taken from the
-    parsed value once, and the checks then look at the five small field
-    values.  Written as one expression, the nested checks would each parse
-    the payload again, since common subexpressions inside conditional
-    branches are not shared.
-    """
+def _parsed(df: DataFrame, payload: str, names: list[str]) -> DataFrame:
+    """`df` with the parsed payload and its named fields, each a variant; the text is parsed once."""
     base = [F.col(c) for c in df.columns]
-    text = F.col(payload)
     # The parser ignores what follows the first value.  The payload is therefore parsed as the
     # first of two array items: only if it is one whole value is its own hash the second.
-    mark = F.xxhash64(text)
-    parsed = df.select(*base, F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))).alias(_V))
-    fields = parsed.select(
-        *base,
-        F.col(_V),
-        *[F.try_variant_get(F.col(_V), f"$[0].{name}", "variant").alias(_f(name)) for name, _ in DETECTION_FIELDS],
+    items = F.concat(F.lit("["), F.col(payload), F.lit(","), F.xxhash64(payload), F.lit("]"))
+    parsed = df.select(*base, F.try_parse_json(items).alias(_V))
+    return parsed.select(
+        *base, F.col(_V), *[F.try_variant_get(F.col(_V), f"$[0].{name}", "variant").alias(_f(name)) for name in names]
     )
-    checks: list[tuple[Column, str]] = [
+
+
+def _object_checks(payload: str) -> list[tuple[Column, str]]:
+    """What keeps a parsed payload from being one JSON object."""
+    text = F.col(payload)
+    is_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
+    return [
         (text.isNull(), "null payload"),
         (F.col(_V).isNull(), "malformed json or repeated field name"),
-        (
-            ~F.btrim(text, F.lit(" \t\r\n")).startswith("{") | ~F.try_variant_get(F.col(_V), "$[1]", "bigint").eqNullSafe(mark),
-            "not a single json object",
-        ),
+        (~is_object | ~F.try_variant_get(F.col(_V), "$[1]", "bigint").eqNullSafe(F.xxhash64(text)), "not a single json object"),
     ]
-    typed_values = []
+
+
+def _field_checks() -> list[tuple[Column, str]]:
+    """What keeps the fields of a detection from being valid."""
+    checks = []
     for name, dtype in DETECTION_FIELDS:
         f = F.col(_f(name))
         kind = F.schema_of_variant(f)
-        typed = F.try_variant_get(f, "$", dtype)
         checks.append((f.isNull() | F.is_variant_null(f), f"missing or null {name}"))
         if dtype == "string":
             checks.append((kind != F.lit("STRING"), f"{name} is not a json string"))
         else:
             checks.append((kind != F.lit("BIGINT"), f"{name} is not a json integer"))
-            checks.append((typed.isNull(), f"{name} out of {dtype} range"))
-        typed_values.append(typed.alias(_f(name)))
+            checks.append((F.try_variant_get(f, "$", dtype).isNull(), f"{name} out of {dtype} range"))
+    return checks
+
+
+def _first_problem(checks: list[tuple[Column, str]]) -> Column:
     reason: Column = F.lit(None).cast("string")
     for cond, msg in reversed(checks):
         reason = F.when(cond, F.lit(msg)).otherwise(reason)
-    checked = fields.select(*base, *typed_values, reason.alias("reason"))
+    return reason
+
+
+def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """`df` with five decoded detection columns and `reason` appended.
+
+    The five columns are named and typed as the detections table and are
+    NULL unless the payload is valid; `reason` is NULL for a valid payload
+    and otherwise a short text naming the first problem found.
+
+    The work is split into stacked projections, each referring only to the
+    columns below it: the text is parsed once, each field is taken from the
+    parsed value once, and the checks then look at the five small field
+    values.  Written as one expression, the nested checks would each parse
+    the payload again, since common subexpressions inside conditional
+    branches are not shared.
+    """
+    base = [F.col(c) for c in df.columns]
+    fields = _parsed(df, payload, [name for name, _ in DETECTION_FIELDS])
+    typed = [F.try_variant_get(F.col(_f(name)), "$", dtype).alias(_f(name)) for name, dtype in DETECTION_FIELDS]
+    checked = fields.select(*base, *typed, _first_problem(_object_checks(payload) + _field_checks()).alias("reason"))
     valid = F.col("reason").isNull()
     decoded = F.struct(
         *[F.when(valid, F.col(_f(name))).alias(name) for name, _ in DETECTION_FIELDS], F.col("reason")
@@ -90,3 +104,37 @@ def decode_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
     # The decoded columns leave through a one-row generator: a later filter on
     # them cannot be pushed below it, which would inline the parse again.
     return checked.select(*base, F.inline(F.array(decoded)))
+
+
+def decode_health(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """`df` with `video_camera_oid`, `is_heartbeat`, `is_detection` and `firmware` appended.
+
+    A heartbeat is one JSON object without repeated field names whose `type`
+    is the string "heartbeat" and whose video_camera_oid is a JSON integer that
+    fits INT; `firmware` is its field fw, NULL if that is no string.  A
+    detection is a payload that `decode_payload` finds valid.  A payload can be
+    both; the camera is NULL if it is neither.
+    """
+    base = [F.col(c) for c in df.columns]
+    names = [name for name, _ in DETECTION_FIELDS]
+    fields = _parsed(df, payload, [*names, "type", "fw"])
+    camera = F.col(_f("video_camera_oid"))
+    text = lambda name: F.when(F.schema_of_variant(F.col(_f(name))) == "STRING", F.try_variant_get(F.col(_f(name)), "$", "string"))
+    checked = fields.select(
+        *base,
+        F.when(F.schema_of_variant(camera) == "BIGINT", F.try_variant_get(camera, "$", "int")).alias("camera"),
+        text("type").alias("type"),
+        text("fw").alias("fw"),
+        _first_problem(_object_checks(payload)).isNull().alias("is_object"),
+        _first_problem(_field_checks()).isNull().alias("is_complete"),
+    )
+    heartbeat = F.col("is_object") & F.coalesce(F.col("type") == "heartbeat", F.lit(False)) & F.col("camera").isNotNull()
+    detection = F.col("is_object") & F.col("is_complete")
+    decoded = F.struct(
+        F.when(heartbeat | detection, F.col("camera")).alias("video_camera_oid"),
+        heartbeat.alias("is_heartbeat"),
+        detection.alias("is_detection"),
+        F.when(heartbeat, F.col("fw")).alias("firmware"),
+    )
+    # As in decode_payload, the generator keeps filters from being pushed below the parse.
+    return checked.select(*base, F.inline(F.array(decoded)))

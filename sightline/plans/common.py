@@ -21,3 +21,7 @@ def location_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def camera_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "camera_messages")
+
+
+def detection_uploads(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "detection_uploads")

@@ -66,5 +66,16 @@ LOCATION_CHANGES = StructType(
     ]
 )
 
+# Log of the upload service: one row for each detection that a camera uploaded.
+UPLOADS = StructType(
+    [
+        StructField("upload_seq", LongType(), True),
+        StructField("uploaded_at", TimestampType(), True),
+        StructField("video_camera_oid", IntegerType(), True),
+        StructField("item_name", StringType(), True),
+        StructField("timestamp_detected", IntegerType(), True),
+    ]
+)
+
 # A broker message is named by these three columns; rows equal in them are replays.
 MESSAGE_IDENTITY = ["topic", "msg_partition", "msg_offset"]

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["detections", "locations", "location_changes", "camera_messages"]
+TABLES = ["detections", "locations", "location_changes", "camera_messages", "detection_uploads"]
 
 
 @pytest.fixture(scope="session")
