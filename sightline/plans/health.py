@@ -8,15 +8,14 @@ from sightline.operators import health, uploads
 from sightline.plans.activity import SPAN_END, SPAN_START
 from sightline.plans.common import camera_messages, detection_uploads, detections
 
-# Heartbeats in DuckDB: one JSON object of type "heartbeat" with an integer camera id in range.
-HEARTBEATS_CTE = """
-beats AS (
-  SELECT DISTINCT CAST(j->>'$.video_camera_oid' AS INTEGER) AS video_camera_oid, msg_ts
-  FROM (SELECT msg_ts, CASE WHEN json_valid(payload) THEN payload END AS j FROM camera_messages)
-  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR' AND j->>'$.type' = 'heartbeat'
+# Heartbeats in DuckDB, `j` being valid JSON or NULL: an object of type "heartbeat" with an integer camera id in range.
+IS_HEARTBEAT = """
+    json_type(j) = 'OBJECT' AND json_type(j, '$.type') = 'VARCHAR' AND j->>'$.type' = 'heartbeat'
     AND json_type(j, '$.video_camera_oid') IN ('BIGINT', 'UBIGINT')
-    AND TRY_CAST(j->>'$.video_camera_oid' AS INTEGER) IS NOT NULL)
-"""
+    AND TRY_CAST(j->>'$.video_camera_oid' AS INTEGER) IS NOT NULL"""
+HEARTBEAT_FIELDS = """
+    CAST(j->>'$.video_camera_oid' AS INTEGER) AS video_camera_oid,
+    CASE WHEN json_type(j, '$.fw') = 'VARCHAR' THEN j->>'$.fw' END AS firmware"""
 
 
 def late_uploads_per_camera(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +39,9 @@ def heartbeat_outages(spark: SparkSession, root: str) -> DataFrame:
     return health.heartbeat_outages(camera_messages(spark, root), detections(spark, root))
 
 
-HEARTBEAT_OUTAGES_SQL = "WITH " + HEARTBEATS_CTE + """,
+HEARTBEAT_OUTAGES_SQL = f"""
+WITH m AS (SELECT msg_ts, CASE WHEN json_valid(payload) THEN payload END AS j FROM camera_messages),
+beats AS (SELECT DISTINCT video_camera_oid, msg_ts FROM (SELECT {HEARTBEAT_FIELDS}, msg_ts FROM m WHERE {IS_HEARTBEAT})),
 s AS (
   SELECT video_camera_oid, msg_ts AS a, lead(msg_ts) OVER (PARTITION BY video_camera_oid ORDER BY msg_ts) AS b,
          (SELECT max(msg_ts) FROM camera_messages) AS newest

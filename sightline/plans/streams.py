@@ -9,12 +9,14 @@ the same checkpoint again, a job resumes and adds only what arrived since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline import schemas
+from sightline.plans.health import HEARTBEAT_FIELDS, IS_HEARTBEAT
 from sightline.plans.messages import VALID_MESSAGES_CTE
 from sightline.sources.parquet import scratch_dir
 from sightline.sources.tables import table_path
-from sightline.streaming import jobs
+from sightline.streaming import jobs, tables
 
 
 def _run(query) -> None:
@@ -123,6 +125,53 @@ def stream_quarantine_reason_counts(spark: SparkSession, root: str) -> DataFrame
     return spark.read.schema("reason string, messages bigint").parquet(f"{base}/out")
 
 
+def refresh_daily_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily item counts after all uploads have been added, with what each day's first report missed."""
+    base = scratch_dir(spark)
+    _run(tables.refresh_daily_item_counts(spark, table_path(root, "detection_uploads"), f"{base}/counts", f"{base}/ck"))
+    return tables.daily_item_counts(f"{base}/counts").read(spark)
+
+
+REFRESH_DAILY_ITEM_COUNTS_SQL = """
+WITH u AS (
+  SELECT DATE '1970-01-01' + CAST(floor(timestamp_detected / 86400) AS INTEGER) AS detection_date, item_name,
+         CAST(make_timestamp(epoch_us(uploaded_at)) AS DATE) AS uploaded
+  FROM detection_uploads)
+SELECT detection_date, item_name, count(*) AS count, count(*) FILTER (uploaded > detection_date) AS late_count,
+       max(uploaded) AS last_upload_date
+FROM u GROUP BY ALL
+"""
+
+
+def stream_camera_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per camera, heartbeats, firmware and delivered detections over the broker stream."""
+    base = scratch_dir(spark)
+    _run(tables.refresh_camera_health(spark, table_path(root, "camera_messages"), f"{base}/health", f"{base}/ck"))
+    health = tables.camera_health(f"{base}/health").read(spark)
+    beat = [F.col("beat.msg_ts").alias("last_heartbeat"), "beat.firmware"]
+    return health.select("video_camera_oid", "heartbeats", *beat, "detections", "last_detection")
+
+
+STREAM_CAMERA_HEALTH_SQL = "WITH " + VALID_MESSAGES_CTE + f""",
+h AS (SELECT {HEARTBEAT_FIELDS}, msg_ts, msg_partition, msg_offset, topic FROM m WHERE {IS_HEARTBEAT}),
+b AS (
+  SELECT video_camera_oid, count(*) AS heartbeats, max(msg_ts) AS last_heartbeat,
+         last(firmware ORDER BY msg_ts, msg_partition, msg_offset, topic) AS firmware
+  FROM h GROUP BY video_camera_oid),
+d AS (SELECT video_camera_oid, count(*) AS detections, max(msg_ts) AS last_detection FROM v GROUP BY video_camera_oid)
+SELECT video_camera_oid, coalesce(heartbeats, 0) AS heartbeats, last_heartbeat, firmware,
+       coalesce(detections, 0) AS detections, last_detection
+FROM b FULL OUTER JOIN d USING (video_camera_oid)
+"""
+
+
+def weekly_active_cameras(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct cameras of each location in every seven-day period, from daily sketches."""
+    base = scratch_dir(spark)
+    _run(tables.refresh_daily_cameras(spark, table_path(root, "detections"), f"{base}/cameras", f"{base}/ck"))
+    return tables.active_cameras(spark, f"{base}/cameras")
+
+
 # DuckDB reference SQL for the final results of the streams whose output is exact.
 _VALID = "WITH " + VALID_MESSAGES_CTE + """,
 s AS (SELECT DISTINCT geographical_location_oid, video_camera_oid, detection_oid, item_name, timestamp_detected FROM v),
