@@ -9,10 +9,12 @@ on the key and a salt, since one location may hold a large share of all detectio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.schemas import KEY, NAME, ORDER
+from sightline.sources.dated import DatedTable
+from sightline.sources.parquet import stage
 
 # Largest reduced lookup (in bytes, keys plus names) that is shipped to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -107,6 +109,33 @@ def enrich(
     return lookup_join(facts, latest, key, value, broadcast_bytes)
 
 
+def refresh_names(
+    spark: SparkSession, table: DatedTable, latest: DataFrame, key: str = KEY, value: str = NAME
+) -> DataFrame:
+    """Give a stored table of enriched rows the names of `latest`, and tell which dates changed.
+
+    Returns, for each date with a row whose name changed, its `detections`, those
+    `renamed` and the distinct `locations` among them; NULL equals NULL.  Only
+    these dates are written again, so a second call returns no rows.
+
+    What changed is found from the stored dates, ids and names alone, counted
+    before they meet the lookup; whole rows are read only for dates to be written.
+    """
+    names = table.read(spark).groupBy(table.column, key, value).agg(F.count(F.lit(1)).alias("n"))
+    compared = names.join(latest.select(key, F.col(value).alias("__new")), key, "left")
+    renamed = ~F.col(value).eqNullSafe(F.col("__new"))
+    dates = compared.groupBy(table.column).agg(
+        F.sum("n").alias("detections"),
+        F.sum(F.when(renamed, F.col("n"))).alias("renamed"),
+        F.count_distinct(F.when(renamed, F.col(key))).alias("locations"),
+    )
+    changed = stage(dates.where("renamed > 0"))
+    affected = [row[0] for row in changed.select(table.column).collect()]
+    if affected:
+        table.replace(lookup_join(table.read(spark, affected), latest, key, value))
+    return changed
+
+
 def lookup_column(facts: DataFrame, latest: DataFrame, key: str = KEY, value: str = NAME) -> DataFrame:
     """Append `value` as a per-row lookup in an id -> name dictionary made from `latest`.
 

@@ -8,9 +8,11 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from sightline import schemas
 from sightline.functions.time import epoch_to_utc_date
-from sightline.operators import enrich
-from sightline.plans.common import detections, locations
+from sightline.operators import enrich, mapping
+from sightline.plans.common import detections, location_changes, locations
+from sightline.plans.mapping import CURRENT_MAPPING_CTE
 from sightline.sources import generate
+from sightline.sources.dated import DatedTable
 from sightline.sources.parquet import (
     conform_schema as conform,
     load_or_generate as load_or_gen,
@@ -18,6 +20,7 @@ from sightline.sources.parquet import (
     parquet_scan as scan,
     refuse_overlap,
     scratch_dir,
+    stage,
 )
 from sightline.sources.tables import table_path
 
@@ -153,3 +156,24 @@ SELECT d.*, l.geographical_location,
        DATE '1970-01-01' + CAST(floor(d.timestamp_detected / 86400) AS INTEGER) AS detection_date
 FROM detections d LEFT JOIN latest l USING (geographical_location_oid)
 """
+
+
+def refresh_enriched_store(spark: SparkSession, root: str) -> DataFrame:
+    """Store the enriched detections by date, apply the change feed to their names, and report the dates that changed."""
+    schema = StructType(schemas.ENRICHED.fields + [StructField("detection_date", DateType(), True)])
+    store = DatedTable(f"{scratch_dir(spark)}/enriched_store", schema)
+    enriched = enrich.enrich(detections(spark, root), locations(spark, root))
+    store.replace(enriched.withColumn("detection_date", epoch_to_utc_date("timestamp_detected")))
+    current = stage(mapping.location_mapping_upsert(locations(spark, root), location_changes(spark, root)))
+    return enrich.refresh_names(spark, store, current)
+
+
+REFRESH_ENRICHED_STORE_SQL = "WITH " + CURRENT_MAPPING_CTE + """,
+r AS (
+  SELECT DATE '1970-01-01' + CAST(floor(d.timestamp_detected / 86400) AS INTEGER) AS detection_date,
+         d.geographical_location_oid AS k, l.geographical_location IS DISTINCT FROM a.geographical_location AS renamed
+  FROM detections d LEFT JOIN latest l USING (geographical_location_oid) LEFT JOIN after a USING (geographical_location_oid))
+SELECT detection_date, count(*) AS detections, count(*) FILTER (renamed) AS renamed,
+       count(DISTINCT k) FILTER (renamed) AS locations
+FROM r GROUP BY detection_date HAVING count(*) FILTER (renamed) > 0
+"""

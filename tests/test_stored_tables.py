@@ -10,9 +10,12 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from sightline import schemas
+from sightline.operators.enrich import refresh_names
 from sightline.sources import merged
+from sightline.sources.dated import DatedTable
 from sightline.sources.merged import MergedTable
 from sightline.streaming import tables
 from tests.conftest import sorted_rows
@@ -142,3 +145,26 @@ def test_weekly_cameras_from_daily_sketches_alone(spark, tmp_path, data_dir):
             exact[key, datetime.date(1970, 1, 1) + datetime.timedelta(days=t // 86400 + k)].add(camera)
     assert found.keys() == exact.keys()
     assert all(abs(found[k] - len(v)) <= (1 if len(v) <= 10 else 0.1 * len(v)) for k, v in exact.items())
+
+
+def test_only_dates_with_renamed_rows_are_written_again(spark, tmp_path):
+    schema = StructType([*schemas.ENRICHED.fields, StructField("detection_date", DateType())])
+    store = DatedTable(str(tmp_path / "store"), schema)
+    days = [datetime.date(2026, 9, d) for d in (1, 2, 3)]
+    rows = [(key, 1, n, "cup", 5, name, day) for n, (key, name, day) in enumerate([
+        (1, "Old", days[0]), (1, "Old", days[0]), (2, "Same", days[0]), (2, "Same", days[1]), (3, None, days[1]), (4, "Gone", days[2]),
+    ])]
+    store.replace(spark.createDataFrame(rows, schema))
+    files = lambda day: set(store.read(spark, [day]).inputFiles())
+    before = [files(day) for day in days]
+    latest = spark.createDataFrame([(1, "New"), (2, "Same"), (3, None), (9, "Other")], "geographical_location_oid bigint, geographical_location string")
+    # A refresh that was cut off, made up for the test: its files are there, but not its end mark.
+    spark.createDataFrame(rows[:1], schema).write.partitionBy("detection_date").parquet(f"{store.path}/version=1")
+    os.remove(f"{store.path}/version=1/_SUCCESS")
+    assert sorted_rows(store.read(spark).collect()) == sorted_rows(rows)
+
+    assert sorted_rows(refresh_names(spark, store, latest).collect()) == [(days[0], 3, 2, 1), (days[2], 1, 1, 1)]
+    names = {1: "New", 2: "Same", 3: None, 4: None}
+    assert sorted_rows(store.read(spark).collect()) == sorted_rows((*r[:5], names[r[0]], r[6]) for r in rows)
+    assert files(days[1]) == before[1] and not files(days[0]) & before[0]
+    assert refresh_names(spark, store, latest).collect() == []
