@@ -4,7 +4,8 @@ The location snapshot repeats ids; the row with the largest order column wins.
 Enrichment is a many-to-one left outer join on that reduced table, so it never
 adds or loses fact rows.  The reduced lookup is broadcast only after its size
 has been measured against a bound; above the bound the join shuffles both sides
-on the key and a salt, since one location may hold a large share of all detections.
+on the key, and rows of frequent keys are spread over as many tasks as their number
+asks for, since one location may hold a large share of all detections.
 """
 
 from __future__ import annotations
@@ -19,8 +20,11 @@ from sightline.sources.parquet import stage
 # Largest reduced lookup (in bytes, keys plus names) that is shipped to every task.
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Tasks that the rows of one key are spread over in a shuffle join.
-SALTS = 16
+# Rows of one key that meet in one task of a shuffle join, about; keys with more are spread over several.
+KEY_ROWS = 4_000_000
+
+# Tasks that every key of a stream is spread over, since its rows can't be counted beforehand.
+STREAM_PARTS = 16
 
 
 def last_value_per_key(
@@ -52,18 +56,34 @@ def lookup_size_bytes(latest: DataFrame, key: str = KEY, value: str = NAME) -> i
     return int(row["n"]) * (8 + int(row["w"]) + 16)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: Column) -> DataFrame:
-    """Left outer join on `on` that spreads the facts of every key over `SALTS` tasks.
+def frequent_keys(facts: DataFrame, key: str) -> DataFrame:
+    """`__hot` and `__parts` of keys with more than `KEY_ROWS` rows: over how many tasks to spread them.
+
+    There is at most one such key for every `KEY_ROWS` rows, so the table stays small.
+    """
+    counts = facts.groupBy(F.col(key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+    return stage(counts.where(F.col("__n") > KEY_ROWS).select("__hot", F.ceil(F.col("__n") / KEY_ROWS).alias("__parts")))
+
+
+def salted_join(facts: DataFrame, lookup: DataFrame, on: Column, key: str, lookup_key: str) -> DataFrame:
+    """Left outer join on `on`, which equates the two keys, that spreads the facts of frequent keys over several tasks.
 
-    The lookup side is copied once for each salt.  A fact's salt is a hash of
-    its own columns, so a task that runs again deals its rows the same way.
-    This also holds for streams, which run without adaptive execution.
+    The facts are counted by key first, so the number of tasks for a key grows
+    with its rows and the largest task doesn't; only lookup rows of such keys
+    are copied.  A fact's task is chosen by a hash of its own columns, so one
+    that runs again deals its rows the same way.
     """
-    copies = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__copy")
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(SALTS)).cast("int")
-    salted = facts.withColumn("__salt", salt)
-    joined = salted.join(lookup.select("*", copies), on & (F.col("__salt") == F.col("__copy")), "left")
-    return joined.drop("__salt", "__copy")
+    salt = F.xxhash64(*[F.col(c) for c in facts.columns])
+    if facts.isStreaming:
+        salted, copied = facts.withColumn("__parts", F.lit(STREAM_PARTS)), lookup.withColumn("__parts", F.lit(STREAM_PARTS))
+    else:
+        hot = F.broadcast(frequent_keys(facts, key))
+        salted = facts.join(hot, F.col(key).eqNullSafe(F.col("__hot")), "left").drop("__hot")
+        copied = lookup.join(hot, F.col(lookup_key) == F.col("__hot"), "left").drop("__hot")
+    parts = F.coalesce("__parts", F.lit(1)).cast("int")
+    salted = salted.withColumn("__salt", F.pmod(salt, parts).cast("int")).drop("__parts")
+    copied = copied.withColumn("__copy", F.explode(F.sequence(F.lit(0), parts - 1))).drop("__parts")
+    return salted.join(copied, on & (F.col("__salt") == F.col("__copy")), "left").drop("__salt", "__copy")
 
 
 def lookup_join(
@@ -92,7 +112,7 @@ def lookup_join(
     if broadcast_bytes is not None and size_bytes <= broadcast_bytes:
         joined = facts.join(F.broadcast(right), on, "left")
     else:
-        joined = salted_join(facts, right, on)
+        joined = salted_join(facts, right, on, key, "__lk")
     return joined.select(*fact_cols, F.col("__lv").alias(value))
 
 

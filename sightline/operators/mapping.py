@@ -121,7 +121,7 @@ def enrich_as_of(
     )
     cols = [c for c in detections.columns if c != NAME]
     facts = detections.select(*cols)
-    joined = facts.join(F.broadcast(h), cond, "left") if small else salted_join(facts, h, cond)
+    joined = facts.join(F.broadcast(h), cond, "left") if small else salted_join(facts, h, cond, KEY, "__k")
     return joined.select(*cols, F.col("__n").alias(NAME))
 
 

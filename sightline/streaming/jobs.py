@@ -112,10 +112,13 @@ def enrich_message_stream(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Sanitised broker detections joined, per micro-batch, to the current location names."""
+    """Sanitised broker detections joined, per micro-batch, to the current location names.
+
+    The lookup is measured when the job starts and broadcast if it is small.
+    """
     detections = sanitized_stream(message_stream(spark, messages_path, max_files_per_trigger))
     lookup = last_value_per_key(parquet_scan(spark, locations_path))
-    enriched = lookup_join(detections, lookup, broadcast_bytes=None)
+    enriched = lookup_join(detections, lookup)
     return _append_parquet(enriched, output, checkpoint, available_now, interval, "enriched_message_detections")
 
 
@@ -129,9 +132,12 @@ def enrich_detection_files(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Enrich detection files as they land; each file is processed once across restarts."""
+    """Enrich detection files as they land; each file is processed once across restarts.
+
+    The lookup is measured when the job starts and broadcast if it is small.
+    """
     files = read_stream_parquet(spark, detections_path, schemas.DETECTIONS, max_files_per_trigger)
-    enriched = enrich(files, parquet_scan(spark, locations_path), broadcast_bytes=None)
+    enriched = enrich(files, parquet_scan(spark, locations_path))
     return _append_parquet(enriched, output, checkpoint, available_now, interval, "enriched_detection_files")
 
 
@@ -271,6 +277,7 @@ def dedupe_within_watermark(
     output: str,
     checkpoint: str,
     watermark: str = "7 hours",
+    max_delay_seconds: int = 21600,
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
@@ -278,12 +285,16 @@ def dedupe_within_watermark(
     """Valid broker detections with redeliveries dropped, remembering tuples only within a watermark.
 
     The watermark follows the earlier of detection and broker time, so a
-    camera clock that runs ahead can't make later rows late.  It is longer than
-    the six hours that messages may arrive late; a tuple is forgotten once the
-    watermark has passed it.
+    camera clock that runs ahead can't make later rows late.  Messages arrive at
+    most `max_delay_seconds` after their detection; where the times lie further
+    apart, the camera's clock is wrong and the broker time counts, so that such
+    a detection isn't taken for a late one.  The watermark is longer than that
+    delay; a tuple is forgotten once it has passed.
     """
     timed = _timed_stream(spark, messages_path, max_files_per_trigger)
-    event = timed.withColumn("event_time", F.least("detected_at", "msg_ts")).withWatermark("event_time", watermark)
+    delay = F.unix_seconds("msg_ts") - F.col("timestamp_detected").cast("bigint")
+    event_time = F.when(delay > max_delay_seconds, F.col("msg_ts")).otherwise(F.least("detected_at", "msg_ts"))
+    event = timed.withColumn("event_time", event_time).withWatermark("event_time", watermark)
     out = event.dropDuplicatesWithinWatermark(DETECTION_COLUMNS).select(*DETECTION_COLUMNS)
     return _append_parquet(out, output, checkpoint, available_now, interval, "stream_dedupe_within_watermark")
 

@@ -62,6 +62,28 @@ def test_broadcast_and_shuffle_joins_agree(facts, lookup):
     assert sorted_rows(small.collect()) == sorted_rows(shuffled.collect()) == sorted_rows(tiny_bound.collect())
 
 
+@pytest.mark.parametrize("times", [1, 10])
+def test_frequent_keys_are_spread_over_more_tasks_as_they_grow(spark, monkeypatch, times):
+    monkeypatch.setattr(enrich, "KEY_ROWS", 100)
+    # Location 10 has a third of all rows, as many have none.
+    rows = spark.range(900 * times).selectExpr("CASE id % 3 WHEN 0 THEN 10 WHEN 1 THEN id END AS k", "id AS n")
+    lookup = spark.range(20).selectExpr("id AS lk", "CAST(id AS string) AS name")
+    tasks = []
+    join = type(rows).join
+
+    def observed(self, other, on=None, how=None):
+        if "__salt" in self.columns:
+            tasks.append(self.groupBy("k", "__salt").count().agg(F.max("count")).first()[0])
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(rows), "join", observed)
+    joined = enrich.salted_join(rows, lookup, F.col("k") == F.col("lk"), "k", "lk")
+    assert max(tasks) < 150
+    assert joined.count() == 900 * times
+    assert joined.where("name = '10'").count() == 300 * times + 1  # and the row numbered 10
+    assert enrich.frequent_keys(rows, "k").count() == 2
+
+
 def test_broadcast_only_below_measured_bound(facts, lookup):
     latest = enrich.last_value_per_key(lookup)
     planned = enrich.lookup_join(facts, latest)._jdf.queryExecution().executedPlan().toString()
@@ -76,7 +98,8 @@ def test_lookup_column_equals_lookup_join(facts, lookup):
     assert sorted_rows(a.collect()) == sorted_rows(b.collect())
 
 
-def test_hot_key_is_spread_over_tasks(spark, lookup):
+def test_hot_key_is_spread_over_tasks(spark, lookup, monkeypatch):
+    monkeypatch.setattr(enrich, "KEY_ROWS", 100)
     rows = [(1, i % 7, i, "apple", i) for i in range(2000)] + [(2, 1, 1, "pear", 1)]
     facts = spark.createDataFrame(rows, schemas.DETECTIONS).repartition(4)
     latest = enrich.last_value_per_key(lookup)

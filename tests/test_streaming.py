@@ -164,3 +164,17 @@ def test_mapping_upsert_stream_ignores_older_changes(spark, tmp_path):
         spark.createDataFrame([change], schemas.LOCATION_CHANGES).coalesce(1).write.mode("append").parquet(changes)
         _run(jobs.mapping_upsert_stream(spark, locs, changes, table, ck))
     assert sorted_rows(jobs.read_mapping_table(spark, table).collect()) == [(1, "new")]
+
+
+def test_dedupe_keeps_detections_of_wrong_clocks_in_any_batch(spark, tmp_path):
+    src = str(tmp_path / "messages")
+    at = lambda hour: datetime.datetime(2026, 9, 1 + hour // 24, hour % 24, tzinfo=datetime.timezone.utc)
+    for k in range(5):
+        # Made-up messages a day apart: one in time, one by a clock that started anew, and the last one again.
+        rows = [_msg(10 * k, k, t=int(at(20 * k).timestamp()), arrival=at(20 * k)), _msg(10 * k + 1, 100 + k, t=86400, arrival=at(20 * k))]
+        spark.createDataFrame([*rows, (*rows[1][:2], 10 * k + 2, *rows[1][3:])], MSG_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    out = str(tmp_path / "out")
+    _run(jobs.dedupe_within_watermark(spark, src, out, str(tmp_path / "ck"), max_files_per_trigger=1))
+    found = sorted(r["detection_oid"] for r in spark.read.parquet(out).collect())
+    assert found == [0, 1, 2, 3, 4, 100, 101, 102, 103, 104]
