@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 from sightline.llm import text_score
 from tests.llm.conftest import odd_texts
 
+#: Bytes of the longest context.
+LONGEST = text_score.LONGEST
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def _coded(text: str | None) -> bytes:
-    return b"\x01" * 7 + " ".join(_tokens(text)).encode() + b"\x00"
+    return b"\x01" * LONGEST + " ".join(_tokens(text)).encode() + b"\x00"
 
 
 def _byte_score(runs: Counter, context: bytes, byte: int) -> float:
-    """log10 probability of a byte, one escape after the other; `runs` counts all runs of up to eight bytes."""
+    """log10 probability of a byte, one escape after the other; `runs` counts all runs of up to LONGEST + 1 bytes."""
     score, left_out = 0.0, set()
     for start in range(len(context) + 1):
         shorter = context[start:]
@@ -38,12 +40,14 @@ def _byte_score(runs: Counter, context: bytes, byte: int) -> float:
 
 def _runs(texts: list[str]) -> Counter:
     coded = [_coded(t) for t in texts]
-    return Counter(c[start : end + 1] for c in coded for end in range(7, len(c)) for start in range(end - 7, end + 1))
+    return Counter(c[start : end + 1] for c in coded for end in range(LONGEST, len(c)) for start in range(end - LONGEST, end + 1))
 
 
 def test_every_byte_is_predicted_from_all_runs_before_it(spark, monkeypatch):
     monkeypatch.setattr(text_score, "BLOCK", 400)
+    monkeypatch.setattr(text_score, "PIECE", 50)
     monkeypatch.setattr(text_score, "SHARE", 300)
+    monkeypatch.setattr(text_score, "TOGETHER", 2)
     rng = random.Random(4)
     texts = [" ".join(rng.choices("the then a é there once 東京 ab".split(), k=rng.randint(0, 12))) for _ in range(60)]
     texts += ["seen only once here", "unseen zebra, once ab"]
@@ -52,7 +56,7 @@ def test_every_byte_is_predicted_from_all_runs_before_it(spark, monkeypatch):
     got = {r["id"]: r["score"] for r in text_score.score(rows, "id", F.col("text"), F.col("id") % 4 != 0).collect()}
     for i, text in enumerate(texts):
         coded = _coded(text)
-        expected = sum(_byte_score(runs, coded[k - 7 : k], coded[k]) for k in range(7, len(coded)))
+        expected = sum(_byte_score(runs, coded[k - LONGEST : k], coded[k]) for k in range(LONGEST, len(coded)))
         assert isclose(got[i], expected, rel_tol=1e-9), text
 
 
@@ -70,8 +74,8 @@ def test_word_order_and_rare_words_count(spark):
 def test_bytes_after_a_context_have_probability_one_in_all():
     numbers, _ = text_score.predictions([b"the then there a ", b"the a ", b"a"])
     numbers, counts = np.unique(numbers, return_counts=True)
-    short = text_score.short_contexts(numbers >> np.uint64(48) << np.uint64(8) | numbers & np.uint64(255), counts.astype(float))
-    for context in (b"\x01" * 7, b"the the", b"he then", b"zzzzzzz", b"zzzz th", b"zzzzzze"):
+    short = text_score.short_contexts(numbers >> np.uint64(32) << np.uint64(8) | numbers & np.uint64(255), counts.astype(float))
+    for context in (b"\x01" * 5, b"e the", b" then", b"zzzzz", b"zz th", b"zzzze"):
         nearest_first = int.from_bytes(context[::-1] + b"\x00", "big")
         asked = np.array([nearest_first + b for b in range(256)], dtype=np.uint64)
         assert isclose((10 ** text_score.byte_scores(asked, numbers, counts.astype(float), short)).sum(), 1, rel_tol=1e-9), context
