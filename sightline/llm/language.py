@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from sightline.llm.common import words
 
 UNDETERMINED = "und"
-#: About as many labelled documents are learned from, chosen by the hash of their text.
-LEARNED_DOCUMENTS = 10_000
+#: About as many labelled documents of each language are learned from, chosen by the hash of their text.
+LEARNED_DOCUMENTS = 2_500
 #: Added to every piece count of a language.
 SMOOTHING = 0.1
 #: Probability of a character that no piece covers, the same in all languages.
@@ -151,9 +151,12 @@ def learn(documents: DataFrame, text: Column, language: Column, pieces_path: str
     The driver gets one number for each language and piece.
     """
     labelled = documents.select(text.alias("text"), language.alias("language")).where("language IS NOT NULL")
-    share = min(1.0, LEARNED_DOCUMENTS / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = labelled.groupBy("language").agg(F.count(F.lit(1)).alias("n"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / (1 << 53)
+    chosen = labelled.join(F.broadcast(sizes), "language").where(place < LEARNED_DOCUMENTS / F.col("n"))
     counted = chosen.select("language", F.explode(words(F.lower("text"))).alias("word")).groupBy("language", "word").count()
+    # A word takes long for its few bytes, so Spark isn't left to put them into few tasks.
+    counted = counted.repartition(2 * documents.sparkSession.sparkContext.defaultParallelism, "language", "word")
 
     def expected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pieces = vocabulary(pieces_path)

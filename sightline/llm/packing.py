@@ -19,6 +19,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 #: Splitting rule of byte-level BPE tokenizer files.
 SPLIT_RULE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,6 +43,23 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_RULE, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The token ids of a whole text; special strings in it give their own id.
+
+    The faster encoder gives up on white space of a million characters or so,
+    which the tokenizers library encodes.
+    """
+    try:
+        return byte_bpe(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_library(path).encode(text, add_special_tokens=False).ids)
+
+
 class OpenWindows:
     """Windows with room left, in a segment tree over the room."""
 
@@ -110,7 +128,6 @@ def pack(
     key_type = source.schema["key"].dataType.simpleString()
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(tokenizer_path)
         # Ids of one task's windows lie together, far from those of other tasks.
         window_id = TaskContext.get().partitionId() << 36
         rows: list[tuple] = []
@@ -138,7 +155,7 @@ def pack(
         for batch in batches:
             key_kind = batch.schema.field("key").type
             for k, t in zip(batch.column("key").to_pylist(), batch.column("text")):
-                ids = encoder.encode_to_numpy(t.as_py().decode(errors="replace"), allowed_special="all")
+                ids = token_ids(t.as_py().decode(errors="replace"), tokenizer_path)
                 ids = np.append(ids, end_token).astype("<u4")
                 total = len(ids)
                 rows += [full(k, ids, total, w) for w in range(total // size)]

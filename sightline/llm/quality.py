@@ -121,17 +121,19 @@ def shrunk_shares(hosts: DataFrame) -> DataFrame:
     return hosts.withColumn("share", (F.col("failed") + weight * mean) / (F.col("n") + weight))
 
 
-def judge(documents: DataFrame, text: Column, host: Column, columns: list[str] | None = None) -> DataFrame:
-    """`columns` of the documents (all by default) and their `quality` struct.
+def judge(
+    documents: DataFrame, text: Column, host: Column, columns: list[str] | None = None, name: str = "quality"
+) -> DataFrame:
+    """`columns` of the documents (all by default) and their quality, a struct called `name`.
 
     The struct holds the measures, `base_failed`, `host_share` and `kept`; an
-    existing `quality` column is replaced.  NULL hosts are one host; rows and
+    existing column of that name is replaced.  NULL hosts are one host; rows and
     repeats are unchanged.  The measured rows are written to shared storage
     once, since hosts are judged before their documents.
     """
-    names = [c for c in (documents.columns if columns is None else columns) if c != "quality"]
-    measured = stage(documents.select(*names, measures(text).alias("quality"), host.alias("__host")))
-    m = F.col("quality")
+    names = [c for c in (documents.columns if columns is None else columns) if c != name]
+    measured = stage(documents.select(*names, measures(text).alias(name), host.alias("__host")))
+    m = F.col(name)
     counts = measured.groupBy(F.col("__host").alias("__of")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(rule_failed(m)).alias("failed")
     )
@@ -140,7 +142,7 @@ def judge(documents: DataFrame, text: Column, host: Column, columns: list[str] |
     return (
         measured.join(shares, F.col("__of").eqNullSafe(F.col("__host")), "left")
         .withColumn(
-            "quality",
+            name,
             m.withField("base_failed", base_failed(m))
             .withField("host_share", F.col("share"))
             .withField("kept", ~base_failed(m) & ~(strict & rule_failed(m))),

@@ -57,6 +57,16 @@ def test_most_held_out_documents_get_their_language(spark, data_dir, tokenizer_d
     assert n > 100 and right / n > 0.9
 
 
+def test_rare_languages_are_learned_in_full(spark, monkeypatch, tokenizer_dir):
+    monkeypatch.setattr(language, "LEARNED_DOCUMENTS", 5)
+    rows = [(f"the dog and cat number {i}", "en") for i in range(3000)] + [(f"der hund und {w}", "de") for w in ("katze", "maus", "vogel")]
+    path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
+    model = language.learn(spark.createDataFrame(rows, "t string, l string"), F.col("t"), F.col("l"), path)
+    assert model.languages == ["de", "en"]
+    texts = spark.createDataFrame([("katze maus vogel",), ("the dog and cat",)], "t string")
+    assert [r[0] for r in texts.select(language.predict(spark, F.col("t"), model)["language"]).collect()] == ["de", "en"]
+
+
 def test_odd_texts_and_models_without_languages(spark, odd_documents, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     labelled = [("der hund und die katze", "de"), ("the dog and the cat", "en"), (None, "en"), ("ohne", None), ("", "xx")]

@@ -91,6 +91,13 @@ def test_packed_pieces_rebuild_every_document(odd_documents, tokenizer_dir):
         assert at <= 64
 
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n\t"])
+def test_very_long_white_space_is_encoded_as_by_the_library(tokenizer_dir, blank):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    text = "one" + blank * (2_000_000 // len(blank)) + "a two"
+    assert packing.token_ids(text, path).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_best_fit_decreasing_takes_the_tightest_window():
     rng = random.Random(2)
     for size in (1, 7, 64, 100):
