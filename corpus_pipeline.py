@@ -25,8 +25,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    judged = quality.judge(docs, F.col("text"), F.col("source"))
-    return judged.where("quality.kept").select(*docs.columns)
+    judged = quality.judge(docs, F.col("text"), F.col("source"), name="__quality")
+    return judged.where("__quality.kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
