@@ -29,7 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sightline.llm.common import ascii_lower, words
 from sightline.sources.parquet import stage
 
 #: Bytes of the longest context, and of the longest that every task knows.
@@ -43,6 +42,8 @@ TOGETHER = 64
 #: Words at least as frequent as once in so many are looked up in a broadcast table of at most so many rows.
 FREQUENT_SHARE = 1 << 19
 START, END = b"\x01", b"\x00"
+#: Bytes with A-Z as a-z.
+LOWER = bytes(range(256)).lower()
 #: Part of every byte's count in a context that goes to the escape.
 DISCOUNT = 0.5
 #: Pseudo-count of the word model that PPM is compared with.
@@ -185,11 +186,13 @@ def _block_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Itera
 
 
 def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows with the number of their block, which ends after BLOCK text bytes."""
+    """Rows with their texts in lower case, a space after each word, and the number of their block, which ends after BLOCK bytes."""
     block, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        before = size + np.cumsum(np.r_[0, pc.binary_length(batch.column("text")).to_numpy()])
-        yield batch.append_column("block", pa.array(block + before[:-1] // BLOCK))
+        texts = pa.array([b" ".join([*t.translate(LOWER).split(), b""]) for t in batch.column("text").to_pylist()], pa.binary())
+        before = size + np.cumsum(np.r_[0, pc.binary_length(texts).to_numpy()])
+        columns = [batch.column(c) for c in ("row", "key", "trained")] + [texts, pa.array(block + before[:-1] // BLOCK)]
+        yield pa.record_batch(columns, ["row", "key", "trained", "text", "block"])
         block, size = block + int(before[-1] // BLOCK), int(before[-1] % BLOCK)
 
 
@@ -348,10 +351,10 @@ def score(documents: DataFrame, key: str, text: Column, trained: Column) -> Data
         F.monotonically_increasing_id().alias("row"),
         F.col(key).alias("key"),
         F.coalesce(trained, F.lit(False)).alias("trained"),
-        F.array_join(F.array_append(words(ascii_lower(text)), ""), " ").alias("text"),
+        F.coalesce(text, F.lit("")).cast("binary").alias("text"),
     )
     texts = stage(texts.mapInArrow(_numbered, StructType([*texts.schema.fields, StructField("block", LongType())])))
-    rows = texts.select("row", "trained", F.explode(F.split("text", " ")).alias("word"))
+    rows = texts.select("row", "trained", F.explode(F.split(F.col("text").cast("string"), " ")).alias("word"))
     counted = stage(rows.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.count_if("trained").alias("c")))
     all_tokens, total, distinct = counted.agg(F.sum("n"), F.sum("c"), F.count_if(F.col("c") > 0)).first()
     total = total or 0
@@ -365,7 +368,7 @@ def score(documents: DataFrame, key: str, text: Column, trained: Column) -> Data
     rows = rows.drop("trained")
     common = rows.join(table, "word").groupBy("row").agg(*sums)
     rare = rows.join(table, "word", "left_anti").join(scored.where(~frequent).drop("n"), "word").groupBy("row").agg(*sums)
-    parts = common.unionByName(rare).unionByName(_ppm(texts.withColumn("text", F.encode("text", "UTF-8")), size), allowMissingColumns=True)
+    parts = common.unionByName(rare).unionByName(_ppm(texts, size), allowMissingColumns=True)
     added = parts.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n", "known", "base", "ppm")))
     return texts.drop("text", "block").join(added, "row").select(
         F.col("key").alias(key),
