@@ -14,6 +14,8 @@ text, a fraction or an exponent is told apart from an integer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -138,3 +140,43 @@ def decode_health(df: DataFrame, payload: str = "payload") -> DataFrame:
     )
     # As in decode_payload, the generator keeps filters from being pushed below the parse.
     return checked.select(*base, F.inline(F.array(decoded)))
+
+
+#: A number sent as text, with or without the prefix that some cameras put before it.
+NUMBER_TEXT = r"^(?:cam-)?(-?)0*([0-9]+)$"
+
+
+def recover_payload(df: DataFrame, payload: str = "payload") -> DataFrame:
+    """`df` with five detection columns read leniently, and `recovered`.
+
+    Like `decode_payload`, but a number may also be sent as text ("123",
+    "cam-123"), and a timestamp_detected beyond INT is taken for milliseconds.
+    The columns are NULL if the payload still isn't a detection; `recovered` is
+    true for payloads that only this reading makes valid.
+    """
+    base = [F.col(c) for c in df.columns]
+    fields = _parsed(df, payload, [name for name, _ in DETECTION_FIELDS])
+    values, exact = [], []
+    for name, dtype in DETECTION_FIELDS:
+        f = F.col(_f(name))
+        kind, text = F.schema_of_variant(f), F.try_variant_get(f, "$", "string")
+        if dtype == "string":
+            values.append(F.when(kind == "STRING", text).alias(_f(name)))
+            continue
+        written = F.concat(F.regexp_extract(text, NUMBER_TEXT, 1), F.regexp_extract(text, NUMBER_TEXT, 2)).try_cast("bigint")
+        number = F.when(kind == "BIGINT", F.try_variant_get(f, "$", "bigint")).when(kind == "STRING", written)
+        values.append(number.alias(_f(name)))
+        exact.append(kind == "BIGINT")
+    is_object = _first_problem(_object_checks(payload)).isNull()
+    read = fields.select(*base, *values, is_object.alias("is_object"), reduce(Column.__and__, exact).alias("exact"))
+    time = F.col(_f("timestamp_detected"))
+    millis = ~time.between(-(1 << 31), (1 << 31) - 1)
+    seconds = F.when(millis, (time - F.pmod(time, F.lit(1000))) / 1000).otherwise(time)
+    typed = {name: F.col(_f(name)).try_cast(dtype) for name, dtype in DETECTION_FIELDS} | {"timestamp_detected": seconds.try_cast("int")}
+    complete = reduce(Column.__and__, (typed[name].isNotNull() for name, _ in DETECTION_FIELDS), F.col("is_object"))
+    decoded = F.struct(
+        *[F.when(complete, typed[name]).alias(name) for name, _ in DETECTION_FIELDS],
+        F.coalesce(complete & (~F.col("exact") | millis), F.lit(False)).alias("recovered"),
+    )
+    # As in decode_payload, the generator keeps filters from being pushed below the parse.
+    return read.select(*base, F.inline(F.array(decoded)))

@@ -19,11 +19,11 @@ m AS (SELECT DISTINCT ON (topic, msg_partition, msg_offset) *,
       FROM camera_messages),
 v AS (
   SELECT topic, msg_partition, msg_offset, msg_ts,
-         CAST(j->>'$.geographical_location_oid' AS BIGINT) AS geographical_location_oid,
-         CAST(j->>'$.video_camera_oid' AS INTEGER) AS video_camera_oid,
-         CAST(j->>'$.detection_oid' AS INTEGER) AS detection_oid,
+         TRY_CAST(j->>'$.geographical_location_oid' AS BIGINT) AS geographical_location_oid,
+         TRY_CAST(j->>'$.video_camera_oid' AS INTEGER) AS video_camera_oid,
+         TRY_CAST(j->>'$.detection_oid' AS INTEGER) AS detection_oid,
          j->>'$.item_name' AS item_name,
-         CAST(j->>'$.timestamp_detected' AS INTEGER) AS timestamp_detected
+         TRY_CAST(j->>'$.timestamp_detected' AS INTEGER) AS timestamp_detected
   FROM m
   WHERE json_type(j) = 'OBJECT'
     AND json_type(j, '$.geographical_location_oid') IN ('BIGINT', 'UBIGINT')

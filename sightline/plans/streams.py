@@ -172,6 +172,24 @@ def weekly_active_cameras(spark: SparkSession, root: str) -> DataFrame:
     return tables.active_cameras(spark, f"{base}/cameras")
 
 
+def stream_missing_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered detections that the upload service didn't get within a day, to request them again."""
+    base = scratch_dir(spark)
+    paths = table_path(root, "camera_messages"), table_path(root, "detection_uploads"), f"{base}/messages", f"{base}/uploads"
+    for query in tables.match_uploads(spark, *paths, f"{base}/ck"):
+        _run(query)
+    return tables.missing_uploads(spark, *paths[2:])
+
+
+STREAM_MISSING_UPLOADS_SQL = "WITH " + VALID_MESSAGES_CTE + """
+SELECT topic, msg_partition, msg_offset, msg_ts, video_camera_oid, item_name, timestamp_detected FROM v
+WHERE NOT EXISTS (
+  SELECT 1 FROM detection_uploads u
+  WHERE u.video_camera_oid = v.video_camera_oid AND u.item_name = v.item_name AND u.timestamp_detected = v.timestamp_detected
+    AND abs(epoch_us(u.uploaded_at) - epoch_us(v.msg_ts)) <= 86400000000)
+"""
+
+
 # DuckDB reference SQL for the final results of the streams whose output is exact.
 _VALID = "WITH " + VALID_MESSAGES_CTE + """,
 s AS (SELECT DISTINCT geographical_location_oid, video_camera_oid, detection_oid, item_name, timestamp_detected FROM v),

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sightline import schemas
 from sightline.functions.payload import decode_health
 from sightline.functions.time import epoch_to_utc_date
+from sightline.operators.messages import decode_messages
 from sightline.operators.uploads import upload_counts
 from sightline.schemas import KEY, MESSAGE_IDENTITY
 from sightline.sources.merged import MergedTable
@@ -105,6 +106,52 @@ def refresh_camera_health(
     return _add_batches(rows, camera_health(table).add, checkpoint, available_now, interval, "refresh_camera_health")
 
 
+def delivered_messages(path: str) -> MergedTable:
+    """Messages with a valid detection, each once, however often it was replayed."""
+    return MergedTable(path, MESSAGE_IDENTITY, {c: F.max(c) for c in ("msg_ts", CAMERA, "item_name", "timestamp_detected")})
+
+
+def upload_times(path: str) -> MergedTable:
+    """When each camera's detections of an item and second were uploaded."""
+    return MergedTable(path, [CAMERA, "item_name", "timestamp_detected", "uploaded_at"], {"uploads": F.sum("uploads")})
+
+
+def match_uploads(
+    spark: SparkSession,
+    messages_path: str,
+    uploads_path: str,
+    messages_table: str,
+    uploads_table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    interval: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Two queries that keep what `missing_uploads` compares: delivered detections and upload times.
+
+    Both are stored and not held in a streaming join's state, since a watermark
+    would drop files that are read late.
+    """
+    decoded = decode_messages(message_stream(spark, messages_path, max_files_per_trigger)).where("reason IS NULL")
+    delivered = decoded.select(*MESSAGE_IDENTITY, "msg_ts", CAMERA, "item_name", "timestamp_detected")
+    uploads = read_stream_parquet(spark, uploads_path, schemas.UPLOADS, max_files_per_trigger)
+    uploads = uploads.select(CAMERA, "item_name", "timestamp_detected", "uploaded_at", F.lit(1).cast("bigint").alias("uploads"))
+    return (
+        _add_batches(delivered, delivered_messages(messages_table).add, f"{checkpoint}/messages", available_now, interval, "delivered_messages"),
+        _add_batches(uploads, upload_times(uploads_table).add, f"{checkpoint}/uploads", available_now, interval, "upload_times"),
+    )
+
+
+def missing_uploads(spark: SparkSession, messages_table: str, uploads_table: str, limit_seconds: int = 86400) -> DataFrame:
+    """Delivered detections that the upload service did not get within `limit_seconds` before or after their message."""
+    keys = [CAMERA, "item_name", "timestamp_detected"]
+    delivered = delivered_messages(messages_table).read(spark)
+    uploads = upload_times(uploads_table).read(spark).select(*(F.col(c).alias(f"up_{c}") for c in keys), "uploaded_at")
+    apart = F.abs(F.unix_micros("msg_ts") - F.unix_micros("uploaded_at"))
+    same = [F.col(c) == F.col(f"up_{c}") for c in keys]
+    return delivered.join(uploads, [*same, apart <= limit_seconds * 1_000_000], "left_anti")
+
+
 def daily_cameras(path: str) -> MergedTable:
     """For each location and day, a sketch of its cameras: a few kilobytes at most, however many there are."""
     return MergedTable(path, [KEY, "detection_date"], {"cameras": F.hll_union_agg("cameras")})

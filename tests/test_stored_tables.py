@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from sightline import schemas
+from sightline.functions.payload import decode_payload
+from sightline.operators import sources
 from sightline.operators.enrich import refresh_names
 from sightline.sources import merged
 from sightline.sources.dated import DatedTable
@@ -168,3 +170,51 @@ def test_only_dates_with_renamed_rows_are_written_again(spark, tmp_path):
     assert sorted_rows(store.read(spark).collect()) == sorted_rows((*r[:5], names[r[0]], r[6]) for r in rows)
     assert files(days[1]) == before[1] and not files(days[0]) & before[0]
     assert refresh_names(spark, store, latest).collect() == []
+
+
+def _payload(**changes):
+    """A made-up detection payload."""
+    fields = {"geographical_location_oid": 1, "video_camera_oid": 2, "detection_oid": 3, "item_name": "cup", "timestamp_detected": 5}
+    return json.dumps(fields | changes)
+
+
+def test_quarantined_numbers_are_recovered_once(spark, tmp_path):
+    payloads = [
+        _payload(),
+        _payload(video_camera_oid="cam-2"),  # a valid message carries the same detection
+        _payload(detection_oid="0012"),
+        _payload(detection_oid="-7", timestamp_detected=1_788_220_800_999),
+        _payload(detection_oid=9, timestamp_detected=-2_147_483_649),
+        _payload(detection_oid="1.5"),
+        _payload(detection_oid=" 4"),
+        _payload(video_camera_oid=3_000_000_000),
+        _payload(item_name=7),
+        "{",
+        None,
+    ]
+    rows = [("t", 0, k, p) for k, p in enumerate(payloads)]
+    decoded = decode_payload(spark.createDataFrame(rows, "topic string, msg_partition int, msg_offset bigint, payload string"))
+    decoded = decoded.withColumn("recovered", F.lit(False))
+    sanitized, quarantine = sources.sanitized_table(str(tmp_path / "good")), sources.quarantine_table(str(tmp_path / "bad"))
+    sanitized.append(decoded.where("reason IS NULL"))
+    quarantine.append(decoded.where("reason IS NOT NULL"))
+    for _ in range(2):
+        sources.recover_quarantined(spark, sanitized, quarantine)
+        found = sanitized.read(spark).select("recovered", "detection_oid", "timestamp_detected").collect()
+        assert sorted(map(tuple, found)) == [(False, 3, 5), (True, -7, 1_788_220_800), (True, 9, -2_147_484), (True, 12, 5)]
+        held = quarantine.read(spark).where("NOT recovered").select("msg_offset").collect()
+        assert sorted(r[0] for r in held) == [5, 6, 7, 8, 9, 10]
+
+
+def test_missing_uploads_over_several_runs(spark, tmp_path):
+    at = lambda hour: datetime.datetime(2026, 9, 1 + hour // 24, hour % 24, tzinfo=UTC)
+    # Made-up uploads a day before, exactly a day after, and too late.
+    uploads = [(k, at(hour), 2, "cup", t) for k, (hour, t) in enumerate([(0, 1), (48, 2), (49, 3), (72, 4)])]
+    messages = [("cams", 0, t, at(24), 1, None, _payload(timestamp_detected=t)) for t in range(1, 6)]
+    paths = [str(tmp_path / x) for x in ("messages", "uploads", "delivered", "times")]
+    for part in range(2):
+        _write(spark, messages[part::2] + messages[:1], schemas.MESSAGES, paths[0], 2)
+        _write(spark, uploads[1 - part :: 2], schemas.UPLOADS, paths[1], 1)
+        for query in tables.match_uploads(spark, *paths, str(tmp_path / "ck"), max_files_per_trigger=1):
+            _run(query)
+    assert sorted(r["msg_offset"] for r in tables.missing_uploads(spark, *paths[2:]).collect()) == [3, 4, 5]
