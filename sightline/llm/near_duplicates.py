@@ -1,23 +1,25 @@
 """Near-duplicate documents by 64-bit similarity hashes.
 
 Equal fingerprints are joined first.  The distinct ones are then compared
-exactly: of two that differ in at most r bits, cut into r + 1 fields, one field
-is equal, so each field's values make the groups to compare.  A group is cut
-into tiles, and each pair of tiles is compared as a whole with exclusive-or and
-bit counts, skipping parts whose population counts already differ by more than
-r.  Only links that join two unlinked sets leave a task, so a group of n near
-copies gives at most n - 1 rows.
+exactly: of two that differ in at most r bits, cut into r + e fields, e fields are
+equal, so the values of every e fields make the groups to compare.  The more
+fingerprints there are, the larger e is, which keeps the groups small.
+
+A group is cut into tiles by population count.  Two fingerprints whose population
+counts differ by more than r can't be near, so only tiles that come so close are paired;
+each pair is compared as a whole with exclusive-or and bit counts.  Only links that join
+two unlinked sets leave a task, so a group of n near copies gives at most n - 1 rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +29,8 @@ BITS = 64
 HASH_SEED = 42
 #: Fingerprints of one tile; a task compares two tiles at a time.
 TILE = 8192
+#: Fields of which a group's fingerprints are equal, at most.
+MOST_EQUAL = 4
 #: Rows of a tile that are compared at once.
 ROWS = 256
 _LOWER = bytes(range(256)).translate(bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123))))
@@ -86,35 +90,49 @@ def spanning_links(values: np.ndarray, radius: int) -> list[tuple[int, int]]:
     return links
 
 
+def field_masks(fingerprints: int, radius: int) -> list[int]:
+    """Bit masks of fields; of two fingerprints within `radius` bits, those under one of the masks are equal.
+
+    The masks are as wide as it takes for a group to hold no more than a tile, if the bits were random.
+    """
+    for equal in range(1, MOST_EQUAL + 1):
+        edges = [BITS * k // (radius + equal) for k in range(radius + equal + 1)]
+        if fingerprints <= TILE << (BITS * equal // (radius + equal)):
+            break
+    fields = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return [sum(chosen) for chosen in combinations(fields, equal)]
+
+
+def dealt_tiles(fingerprints: DataFrame, radius: int) -> DataFrame:
+    """`fingerprint` once for each pair of tiles, `i` and `j`, that it is compared in, by group (`field` and `value`)."""
+    signed = lambda mask: F.lit(mask - (1 << BITS) if mask >> (BITS - 1) else mask)
+    fields = [
+        F.struct(F.lit(k).alias("field"), F.col("fingerprint").bitwiseAND(signed(mask)).alias("value"))
+        for k, mask in enumerate(field_masks(fingerprints.count(), radius))
+    ]
+    rows = fingerprints.select("fingerprint", F.bit_count("fingerprint").alias("ones"), F.inline(F.array(*fields)))
+    group = ["field", "value"]
+    # Groups of more than a tile, by population count: which tiles it fills, and which come near enough.
+    counts = rows.groupBy(*group, "ones").agg(F.count(F.lit(1)).alias("n"))
+    by_ones = Window.partitionBy(*group).orderBy("ones")
+    before = F.sum("n").over(by_ones) - F.col("n")
+    large = F.sum("n").over(Window.partitionBy(*group)) > TILE
+    counts = counts.select("*", large.alias("large"), F.floor(before / TILE).alias("first"), F.floor((before + F.col("n") - 1) / TILE).alias("last"))
+    near = by_ones.rangeBetween(-radius, radius)
+    counts = counts.select("*", F.min("first").over(near).alias("from"), F.max("last").over(near).alias("to")).where("large").drop("n", "large")
+    own = F.coalesce(F.col("first") + F.pmod(F.xxhash64("fingerprint"), F.col("last") - F.col("first") + 1), F.lit(0))
+    others = F.sequence(F.coalesce("from", F.lit(0)), F.coalesce("to", F.lit(0)))
+    pairs = F.transform(others, lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    return rows.join(counts, [*group, "ones"], "left").select("fingerprint", *group, F.inline(pairs))
+
+
 def near_links(fingerprints: DataFrame, radius: int) -> DataFrame:
     """Links (`a`, `b`) that connect all fingerprints within `radius` bits of each other.
 
     `fingerprints` has distinct, non-NULL values in its column `fingerprint`.
     """
-    edges = [BITS * k // (radius + 1) for k in range(radius + 2)]
-    fields = [
-        F.struct(
-            F.lit(k).alias("field"),
-            F.shiftrightunsigned("fingerprint", low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("value"),
-        )
-        for k, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
-    rows = fingerprints.select("fingerprint", F.inline(F.array(*fields)))
-    # At most (radius + 1) * 2^(64 / (radius + 1)) groups, however many fingerprints there are.
-    tiles = rows.groupBy("field", "value").agg(F.ceil(F.count(F.lit(1)) / TILE).cast("int").alias("tiles"))
-    small = F.broadcast(tiles) if radius >= 4 else tiles
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("tiles")).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.col("tiles") - 1),
-        lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")),
-    )
     group = ["field", "value", "i", "j"]
-    dealt = (
-        rows.join(small, ["field", "value"])
-        .select("fingerprint", "field", "value", F.inline(pairs))
-        .repartition(*group)
-        .sortWithinPartitions(*group)
-    )
+    dealt = dealt_tiles(fingerprints, radius).repartition(*group).sortWithinPartitions(*group)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current = [], None

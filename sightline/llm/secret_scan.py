@@ -10,9 +10,23 @@ key costs only the entropy of its alphabet, so it is also measured without them.
 
 from __future__ import annotations
 
+import asyncio
+import builtins
+import email.message
+import hashlib
+import http.client
+import http.cookies
+import json
+import logging
+import os
 import re
+import socket
+import sqlite3
+import ssl
+import urllib.parse
+from bisect import bisect_left
 from functools import lru_cache
-from itertools import product
+from itertools import accumulate, chain, product
 from math import log2
 
 import pandas as pd
@@ -46,11 +60,15 @@ CLASSES = ((re.compile("[0-9]"), 10), (re.compile("[a-z]"), 26), (re.compile("[A
 
 @lru_cache(maxsize=1)
 def _compressor() -> zstandard.ZstdCompressor:
-    """A compressor that knows common identifiers in the usual spellings."""
+    """A compressor that knows common identifiers in the usual spellings: those of a standard library, and of credentials."""
+    modules = (asyncio, builtins, email.message, hashlib, http.client, http.cookies, json, logging, os, socket, sqlite3, ssl, urllib.parse)
+    known = {name for module in modules for name in (*dir(module), *chain.from_iterable(map(dir, vars(module).values())))}
+    library = sorted(name.strip("_") for name in known if len(name) > 5)
     verbs = ("get", "set", "is", "has", "create", "update", "delete", "load", "parse", "read", "write", "client")
     nouns = ("access_key", "api_key", "auth_token", "client_secret", "config", "password", "private_key", "request")
     nouns += ("response", "session_id", "signature", "user_name", "file_path", "public_key", "version", "value")
-    names = [f"{v}_{n}" for v, n in product(verbs, nouns)]
+    # What stands last is found at the least cost.
+    names = [*library, *(f"{v}_{n}" for v, n in product(verbs, nouns))]
     camel = ["".join(p.capitalize() for p in n.split("_")) for n in names]
     alphabets = ["ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=", "0123456789abcdef"]
     known = "\n".join([*alphabets, *names, *camel, *(n.upper() for n in names)]).encode()
@@ -73,7 +91,9 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST_ASSIGNED]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    matched = list(found)
+    # Matches by start, each with the farthest end up to it: one of them overlaps a span if the last to start before its end does.
+    matched = sorted((start, end) for start, _, end in found)
+    starts, ends = [start for start, _ in matched], list(accumulate((end for _, end in matched), max))
     if any(word in lower for word in SENSITIVE):
         others_out, left_out = CANDIDATE.sub("", text), 0
         for m in CANDIDATE.finditer(text):
@@ -83,7 +103,7 @@ def secret_spans(text: str) -> list[tuple[int, int, int]]:
             near = others_out[max(0, at - NEAR) : at].lower()
             if (
                 any(word in near for word in SENSITIVE)
-                and all(e <= start or s >= end for s, _, e in matched)
+                and not ((before := bisect_left(starts, end)) and ends[before - 1] > start)
                 and novelty(m[0], others_out[max(0, at - AROUND) : at + AROUND]) >= NOVELTY
                 and novelty(m[0], text[max(0, start - AROUND) : start] + text[end : end + AROUND]) >= NOVELTY_AMONG_OTHERS
             ):

@@ -54,6 +54,31 @@ def test_fingerprints_of_odd_documents(odd_documents):
     assert near_duplicates.near_duplicate_groups(odd_documents.limit(0), "doc_id", F.col("text")).count() == 0
 
 
+@pytest.mark.parametrize("count", [200_000, 10**9, 50 * 10**9])
+def test_near_fingerprints_are_equal_under_a_mask(count):
+    rng = random.Random(1)
+    masks = near_duplicates.field_masks(count, 4)
+    assert count >> min(m.bit_count() for m in masks) <= near_duplicates.TILE
+    for _ in range(2000):
+        change = sum(1 << bit for bit in rng.sample(range(64), 4))
+        assert any(not change & m for m in masks)
+
+
+def test_distant_tiles_are_never_paired(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TILE", 20)
+    monkeypatch.setattr(near_duplicates, "MOST_EQUAL", 1)
+    # One group of equal low bits, with all population counts.
+    rng = random.Random(2)
+    values = {sum(1 << bit for bit in rng.sample(range(13, 63), rng.randint(0, 50))) for _ in range(600)}
+    dealt = near_duplicates.dealt_tiles(spark.createDataFrame([(v,) for v in values], "fingerprint bigint"), 4)
+    pairs = defaultdict(list)
+    for r in dealt.where("field = 0").collect():
+        pairs[r["i"], r["j"]].append(r["fingerprint"].bit_count())
+    tiles = 1 + max(j for _, j in pairs)
+    assert tiles == -(-len(values) // 20) and len(pairs) < tiles * (tiles + 1) / 4
+    assert all(min(pairs[j, j]) - max(pairs[i, i]) <= 4 for i, j in pairs)
+
+
 @pytest.mark.parametrize("tile", [8192, 40])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, tile):
     rng = random.Random(3)
