@@ -22,18 +22,19 @@ from pyspark.sql import functions as F
 
 from sightline.sources.parquet import stage
 
-#: Vectors that the centroids are fitted to, chosen by hash, and the most centroids there can be.
-SAMPLE = 20_000
-MOST_LISTS = 1024
+#: Vectors that the centroids are fitted to, chosen by hash: at least so many, and so many for each list.
+SAMPLE, SAMPLE_OF_LIST = 20_000, 16
+#: The most lists there can be; the driver fits their centroids.
+MOST_LISTS = 4096
 #: Vectors of a list, while there are fewer lists than the most.
 LIST_LENGTH = 256
 #: Copies of a vector: lists within this ratio of the nearest centroid's distance, at most so many.
 REPLICA_RATIO, REPLICAS = 1.15, 4
-#: Lists of a query, likewise.
-QUERY_RATIO, QUERY_LISTS = 1.6, 48
+#: Lists of a query, likewise; of many lists, at most this share.
+QUERY_RATIO, QUERY_LISTS, QUERY_SHARE = 1.6, 48, 0.125
 #: Neighbours of a centroid in the graph.
 LINKS = 24
-#: Rows of a list that one task compares; longer lists are dealt to several.
+#: Rows of a list, and queries of it, that one task compares; more are dealt to several.
 BLOCK = 4096
 
 
@@ -115,7 +116,8 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
     candidates.  Scores are inner products of the stored vectors in double
     precision, largest first, ties to the smaller key.  Vectors that are NULL,
     empty, zero or hold NULL or non-finite components take no part, nor do rows
-    with a NULL key.  All vectors must have one length.
+    with a NULL key.  The most frequent length counts, of equally frequent ones the
+    larger; vectors of another take no part either.
 
     Equal vectors are searched once: a list holds them as one, with their k + 1
     smallest keys, which is all that any query can return of them.
@@ -126,6 +128,8 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
     valid = F.forall(v, finite) & F.exists(v, lambda x: x != 0)
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).alias("vector"), queries.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & valid)
+    length = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), F.desc("length")).first()
+    rows = rows.where(F.size("vector") == (length["length"] if length else 0))
     # The rank limit is applied before the shuffle, so many equal vectors don't meet in one task.
     first = rows.select("id", "vector").distinct().withColumn("r", F.expr("row_number() OVER (PARTITION BY vector ORDER BY id)"))
     candidates = stage(first.where(F.col("r") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
@@ -134,10 +138,11 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
     if not n:
         return asking.select(F.col("id").alias("query_id"), F.lit(1).alias("rank"), F.col("id").alias(key), F.lit(0.0).alias("score"))
 
-    share = min(1.0, SAMPLE / n)
+    lists = max(1, min(MOST_LISTS, ceil(n / LIST_LENGTH)))
+    share = min(1.0, max(SAMPLE, SAMPLE_OF_LIST * lists) / n)
     sample = candidates.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("vector").toPandas()
     points = np.stack(sample["vector"].to_numpy()).astype(np.float64) if len(sample) else np.zeros((1, 1))
-    graph = CentroidGraph(balanced_centroids(points, max(1, min(MOST_LISTS, len(points), ceil(n / LIST_LENGTH)))))
+    graph = CentroidGraph(balanced_centroids(points, min(lists, len(points))))
     shared = spark.sparkContext.broadcast(graph)
 
     def lists_of(search):
@@ -158,15 +163,20 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
     sizes = np.zeros(len(graph.centroids), dtype=np.int64)
     for row in posted.where("copy = 0").groupBy("list").agg(F.sum(F.size("ids")).alias("n")).collect():
         sizes[row["list"]] = row["n"]
-    read = lists_of(lambda graph, x: graph.search_filled(x, QUERY_LISTS, QUERY_RATIO, sizes, k + 1))
-    questions = asking.select("vector").distinct().select("vector", F.explode(read).alias("list"))
-    questions = questions.join(blocks, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vector"
+    most = max(QUERY_LISTS, ceil(QUERY_SHARE * len(graph.centroids)))
+    read = lists_of(lambda graph, x: graph.search_filled(x, most, QUERY_RATIO, sizes, k + 1))
+    questions = stage(asking.select("vector").distinct().select("vector", F.explode(read).alias("list")))
+    # Each part of a list's queries meets each of its blocks.
+    parts = F.broadcast(questions.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")))
+    to_all = lambda number: F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+    questions = questions.join(parts, "list").join(blocks, "list").select(
+        "list", to_all("blocks").alias("block"), F.pmod(F.xxhash64("vector"), F.col("parts")).cast("int").alias("part"), "vector"
     )
+    dealt = dealt.join(parts, "list").select("list", "block", to_all("parts").alias("part"), "vector", "ids")
     id_type = rows.schema["id"].dataType.simpleString()
     found = (
-        questions.groupBy("list", "block")
-        .cogroup(dealt.groupBy("list", "block"))
+        questions.groupBy("list", "block", "part")
+        .cogroup(dealt.groupBy("list", "block", "part"))
         .applyInArrow(lambda q, c: _compare(q, c, k), f"vector {rows.schema['vector'].dataType.simpleString()}, found array<struct<score:double,id:{id_type}>>")
     )
     best = found.select("vector", F.inline("found")).distinct()

@@ -36,7 +36,7 @@ def test_recall_and_scores_on_the_dataset(spark, data_dir):
 @pytest.mark.parametrize("k", [3, 20])
 def test_odd_vectors_and_ties(spark, k):
     rows = [(i, [1.0, float(i % 3)]) for i in range(12)]
-    odd = [(50, None), (51, []), (52, [0.0, 0.0]), (53, [None, 1.0]), (54, [math.nan, 1.0]), (55, [math.inf, 1.0]), (None, [1.0, 1.0])]
+    odd = [(50, None), (51, []), (52, [0.0, 0.0]), (53, [None, 1.0]), (54, [math.nan, 1.0]), (55, [math.inf, 1.0]), (None, [1.0, 1.0]), (56, [1.0]), (57, [1.0, 2.0, 3.0])]
     table = spark.createDataFrame([(i, v, "x", 1) for i, v in rows + odd], "id bigint, v array<double>, vector string, rank int")
     vectors = {i: np.array(v) for i, v in rows}
     got = nearest.nearest(table, "id", "v", F.lit(True), k).collect()
@@ -47,6 +47,19 @@ def test_odd_vectors_and_ties(spark, k):
     assert nearest.nearest(table.limit(0), "id", "v", F.lit(True), k).count() == 0
 
 
+def test_recall_on_random_directions_with_lists_and_queries_dealt_to_several_tasks(spark, monkeypatch):
+    # Many short lists, so that a query reads only some of them.
+    monkeypatch.setattr(nearest, "LIST_LENGTH", 16)
+    monkeypatch.setattr(nearest, "BLOCK", 8)
+    points = np.random.default_rng(5).normal(size=(6000, 16))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = {i: p for i, p in enumerate(points)}
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in vectors.items()], "id int, v array<double>")
+    found = nearest.nearest(table, "id", "v", F.col("id") % 50 == 0, 20).groupBy("query_id").agg(F.collect_set("id").alias("ids"))
+    hits = [len({i for _, i in _exact(vectors, r["query_id"], 20)} & set(r["ids"])) for r in found.collect()]
+    assert len(hits) == 120 and sum(hits) / (20 * 120) >= 0.9
+
+
 def test_queries_in_small_lists_get_all_neighbours(spark):
     rng = np.random.default_rng(2)
     # Tight groups of three, far apart from a large one.
