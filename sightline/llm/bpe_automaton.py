@@ -9,8 +9,10 @@ so a state is known by the arcs removed behind a token's right-hand parts, each
 up to the merge that absorbed the part.  Arcs are looked up in that form and
 kept in a transition table once used.
 
-Every prefix of a word has one accepted token sequence, so encoding follows one
-state for each position and never searches.
+Every prefix of a word has one accepted token sequence.  The tokens are compiled into a
+table of transitions over characters, which gives the tokens that end at each place of
+a word, longest first; the one whose arc exists behind the token before it is taken.
+So encoding reads a word once and never searches.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,6 +32,8 @@ from sightline.llm.common import Memo, WordSplitter, bpe_model
 #: Distinct words, and transitions, that a Python worker remembers.
 REMEMBERED = 400_000
 TRANSITIONS = 1_000_000
+#: Added to a character's number where it ends a word.
+WORD_END = 0x80000
 #: Texts whose ids are handed on together.
 TEXTS = 64
 
@@ -49,8 +54,16 @@ class MergeAutomaton:
         for label in vocabulary:
             self.right.setdefault(label, ((label, never),))
             self.left.setdefault(label, ((label, never),))
-        self.prefixes = {label[:k] for label in vocabulary for k in range(1, len(label) + 1)}
         self.arcs = Memo(self._has_arc, TRANSITIONS)
+        self.endings = ahocorasick.Automaton()
+        for label in vocabulary:
+            self.endings.add_word(self._characters(label), label)
+        self.endings.make_automaton()
+
+    def _characters(self, label: str) -> str:
+        """One character for each symbol of a token: the word-end suffix makes another one of the last."""
+        body = label.removesuffix(self.suffix) if self.suffix else label
+        return label if body in ("", label) else body[:-1] + chr(ord(body[-1]) + WORD_END)
 
     def _add_gadget(self, step: int, u: str, v: str, never: int) -> None:
         self.removed[u, v] = step
@@ -72,22 +85,19 @@ class MergeAutomaton:
 
     def encode(self, word: str) -> list[str]:
         """The labels on the one accepted path that spells `word`."""
-        n = len(word)
-        last: list[str | None] = [None] * (n + 1)
-        for start in range(n):
-            behind = last[start]
-            for end in range(start + 1, n + 1):
-                label = word[start:end]
-                if label not in self.prefixes:
-                    break
-                if end == n:
-                    label += self.suffix
-                if last[end] is None and label in self.ids and (behind is None or self.arcs[behind, label]):
-                    last[end] = label
-        path = []
-        while n:
-            path.append(last[n])
-            n -= len(last[n]) - (len(self.suffix) if n == len(word) else 0)
+        characters = self._characters(word + self.suffix)
+        behind: list[str | None] = [None] * (len(word) + 1)
+        starts = [0] * (len(word) + 1)
+        for end, label in self.endings.iter(characters):
+            end += 1
+            if behind[end] is None:
+                start = end - len(label) + (len(self.suffix) if end == len(word) else 0)
+                if start == 0 or (behind[start] is not None and self.arcs[behind[start], label]):
+                    behind[end], starts[end] = label, start
+        path, at = [], len(word)
+        while at:
+            path.append(behind[at])
+            at = starts[at]
         return path[::-1]
 
 
