@@ -165,29 +165,31 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
         sizes[row["list"]] = row["n"]
     most = max(QUERY_LISTS, ceil(QUERY_SHARE * len(graph.centroids)))
     read = lists_of(lambda graph, x: graph.search_filled(x, most, QUERY_RATIO, sizes, k + 1))
-    questions = stage(asking.select("vector").distinct().select("vector", F.explode(read).alias("list")))
+    # Equal query vectors ask once, under a number, so that answers don't carry vectors.
+    asked = stage(asking.select("vector").distinct().select(F.monotonically_increasing_id().alias("number"), "vector"))
+    questions = stage(asked.select("number", "vector", F.explode(read).alias("list")))
     # Each part of a list's queries meets each of its blocks.
     parts = F.broadcast(questions.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts")))
     to_all = lambda number: F.explode(F.sequence(F.lit(0), F.col(number) - 1))
     questions = questions.join(parts, "list").join(blocks, "list").select(
-        "list", to_all("blocks").alias("block"), F.pmod(F.xxhash64("vector"), F.col("parts")).cast("int").alias("part"), "vector"
+        "list", to_all("blocks").alias("block"), F.pmod(F.xxhash64("number"), F.col("parts")).cast("int").alias("part"), "number", "vector"
     )
     dealt = dealt.join(parts, "list").select("list", "block", to_all("parts").alias("part"), "vector", "ids")
     id_type = rows.schema["id"].dataType.simpleString()
     found = (
         questions.groupBy("list", "block", "part")
         .cogroup(dealt.groupBy("list", "block", "part"))
-        .applyInArrow(lambda q, c: _compare(q, c, k), f"vector {rows.schema['vector'].dataType.simpleString()}, found array<struct<score:double,id:{id_type}>>")
+        .applyInArrow(lambda q, c: _compare(q, c, k), f"number bigint, found array<struct<score:double,id:{id_type}>>")
     )
-    best = found.select("vector", F.inline("found")).distinct()
-    ranked = best.withColumn("r", F.expr("row_number() OVER (PARTITION BY vector ORDER BY score DESC, id)"))
+    best = found.select("number", F.inline("found")).distinct()
+    ranked = best.withColumn("r", F.expr("row_number() OVER (PARTITION BY number ORDER BY score DESC, id)"))
     answers = stage(
         ranked.where(F.col("r") <= k + 1)
-        .groupBy("vector")
+        .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct(F.col("r"), "id", "score"))).alias("found"))
     )
     others = F.slice(F.filter("found", lambda x: x["id"] != F.col("id")), 1, k)
-    return asking.join(answers, "vector").select(
+    return asking.join(asked, "vector").join(answers, "number").select(
         F.col("id").alias("query_id"), F.posexplode(others).alias("rank", "x")
     ).select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), F.col("x.id").alias(key), F.col("x.score").alias("score"))
 
@@ -199,7 +201,7 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 def _compare(asked: pa.Table, listed: pa.Table, k: int) -> pa.Table:
     """For each query vector, the k + 1 best of one block of a list."""
-    out_vectors, out_found = [], []
+    answered, out_found = [], []
     if asked.num_rows and listed.num_rows:
         q, c, ids = _matrix(asked["vector"]), _matrix(listed["vector"]), listed["ids"].to_pylist()
         for start in range(0, len(q), 256):
@@ -210,9 +212,9 @@ def _compare(asked: pa.Table, listed: pa.Table, k: int) -> pa.Table:
                 near = np.flatnonzero(scores >= bound - 1e-9 * max(1.0, abs(bound)))
                 exact = (c[near] * q[row]).sum(axis=1)
                 pairs = sorted((-s, i) for s, j in zip(exact.tolist(), near.tolist()) for i in ids[j])[: k + 1]
-                out_vectors.append(row)
+                answered.append(row)
                 out_found.append([{"score": -s, "id": i} for s, i in pairs])
-    return pa.table({"vector": asked["vector"].take(pa.array(out_vectors, pa.int64())), "found": pa.array(out_found, _found_type(listed))})
+    return pa.table({"number": asked["number"].take(pa.array(answered, pa.int64())), "found": pa.array(out_found, _found_type(listed))})
 
 
 def _found_type(listed: pa.Table) -> pa.DataType:
