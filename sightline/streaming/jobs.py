@@ -13,7 +13,6 @@ the first start so the state spills to local disk instead of the heap.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +24,7 @@ from sightline.operators.enrich import enrich, last_value_per_key, lookup_join
 from sightline.operators.mapping import last_change_per_key
 from sightline.operators.messages import decode_messages
 from sightline.schemas import DETECTION_COLUMNS, KEY, MESSAGE_IDENTITY, NAME
+from sightline.sources.merged import MergedTable
 from sightline.sources.parquet import parquet_scan
 from sightline.sources.tables import read_stream_parquet
 
@@ -299,26 +299,14 @@ def dedupe_within_watermark(
     return _append_parquet(out, output, checkpoint, available_now, interval, "stream_dedupe_within_watermark")
 
 
-def _versions(spark: SparkSession, table: str) -> list[int]:
-    try:
-        files = spark.read.parquet(table).inputFiles()
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return []
-        raise
-    found = set()
-    for f in files:
-        for part in f.split("/"):
-            if part.startswith("version="):
-                found.add(int(part.split("=", 1)[1]))
-    return sorted(found)
+def mapping_table(path: str) -> MergedTable:
+    """The last state of every location id: its name and whether it is deleted, by the change that set it."""
+    return MergedTable(path, [KEY], {"state": F.max("state")})
 
 
 def read_mapping_table(spark: SparkSession, table: str) -> DataFrame:
     """Current rows (id, name) of a mapping table maintained by `mapping_upsert_stream`."""
-    latest = max(_versions(spark, table))
-    rows = spark.read.parquet(f"{table}/version={latest}")
-    return rows.where(~F.col("deleted")).select(KEY, NAME)
+    return mapping_table(table).read(spark).where(~F.col("state.deleted")).select(KEY, f"state.{NAME}")
 
 
 def mapping_upsert_stream(
@@ -333,33 +321,20 @@ def mapping_upsert_stream(
 ) -> StreamingQuery:
     """Merge the change feed, batch by batch, into a stored id -> name table.
 
-    The table keeps, per id, the name, the lsn of the last change applied and
-    a deleted flag, so a change older than the last one applied to its id is
-    ignored.  Batch `b` reads the latest version written before it and writes
-    version `b + 1` (version 0 is the snapshot); a re-run batch rewrites its
-    own version, so a restart applies every change exactly once in effect.
+    A batch writes only the ids that it changes.  Of an id's states the one with
+    the largest change_lsn counts, the snapshot's coming before all changes, so
+    an older change that arrives later is ignored, and a batch that runs again
+    after a restart changes nothing.
     """
-    if not _versions(spark, table):
-        snap = last_value_per_key(parquet_scan(spark, locations_path))
-        snap.select(
-            KEY, NAME, F.lit(None).cast("bigint").alias("change_lsn"), F.lit(False).alias("deleted")
-        ).write.mode("overwrite").parquet(f"{table}/version=0")
+    state = lambda lsn, deleted, name: F.struct(lsn.alias("change_lsn"), deleted.alias("deleted"), name.alias(NAME)).alias("state")
+    stored = mapping_table(table)
+    snapshot = last_value_per_key(parquet_scan(spark, locations_path))
+    stored.add(snapshot.select(KEY, state(F.lit(None).cast("bigint"), F.lit(False), F.col(NAME))), 0)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = max(v for v in _versions(spark, table) if v <= batch_id)
-        current = spark.read.parquet(f"{table}/version={previous}")
-        last = last_change_per_key(batch.dropDuplicates(["change_lsn"]))
-        both = current.alias("c").join(last.alias("l"), KEY, "full_outer")
-        take = F.col("l.change_lsn").isNotNull() & (
-            F.col("c.change_lsn").isNull() | (F.col("l.change_lsn") > F.col("c.change_lsn"))
-        )
-        merged = both.select(
-            KEY,
-            F.when(take, F.col("l.change_name")).otherwise(F.col(f"c.{NAME}")).alias(NAME),
-            F.when(take, F.col("l.change_lsn")).otherwise(F.col("c.change_lsn")).alias("change_lsn"),
-            F.when(take, F.col("l.op") == "delete").otherwise(F.col("c.deleted")).alias("deleted"),
-        )
-        merged.write.mode("overwrite").parquet(f"{table}/version={batch_id + 1}")
+        last = last_change_per_key(batch)
+        changed = last.select(KEY, state(F.col("change_lsn"), F.col("op") == "delete", F.col("change_name")))
+        stored.add(changed, batch_id + 1)
 
     changes = read_stream_parquet(spark, changes_path, schemas.LOCATION_CHANGES, max_files_per_trigger)
     w = changes.writeStream.queryName("stream_location_mapping_upsert").option("checkpointLocation", checkpoint)
@@ -372,6 +347,7 @@ __all__ = [
     "enrich_detection_files",
     "enrich_message_stream",
     "location_name_counts_stream",
+    "mapping_table",
     "mapping_upsert_stream",
     "quarantine_reason_counts_stream",
     "read_mapping_table",
