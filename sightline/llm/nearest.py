@@ -10,7 +10,6 @@ hold too few candidates.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from math import ceil
 

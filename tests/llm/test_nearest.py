@@ -36,7 +36,8 @@ def test_recall_and_scores_on_the_dataset(spark, data_dir):
 @pytest.mark.parametrize("k", [3, 20])
 def test_odd_vectors_and_ties(spark, k):
     rows = [(i, [1.0, float(i % 3)]) for i in range(12)]
-    odd = [(50, None), (51, []), (52, [0.0, 0.0]), (53, [None, 1.0]), (54, [math.nan, 1.0]), (55, [math.inf, 1.0]), (None, [1.0, 1.0]), (56, [1.0]), (57, [1.0, 2.0, 3.0])]
+    odd = [(50, None), (51, []), (52, [0.0, 0.0]), (53, [None, 1.0]), (54, [math.nan, 1.0]), (55, [math.inf, 1.0])]
+    odd += [(None, [1.0, 1.0]), (56, [1.0]), (57, [1.0, 2.0, 3.0])]
     table = spark.createDataFrame([(i, v, "x", 1) for i, v in rows + odd], "id bigint, v array<double>, vector string, rank int")
     vectors = {i: np.array(v) for i, v in rows}
     got = nearest.nearest(table, "id", "v", F.lit(True), k).collect()

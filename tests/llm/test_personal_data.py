@@ -35,7 +35,8 @@ def _valid(kind: int, match: str) -> bool:
 
 def test_pattern_matches_equal_those_of_plain_patterns():
     rng = random.Random(2)
-    parts = ["a", "x.y", "@", ".", "@b", ".com", "1", "22", "255", "256", "0007", " ", "-", "+", "(", ")", "_", "%", "é", "\n", "4111 1111 1111 1111", "+49 30 12345"]
+    parts = ["a", "x.y", "@", ".", "@b", ".com", "1", "22", "255", "256", "0007", " ", "-", "+", "(", ")", "_", "%", "é", "\n"]
+    parts += ["4111 1111 1111 1111", "+49 30 12345"]
     texts = [t or "" for _, t in odd_texts()] + ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(20_000)]
     for text in texts:
         plain = [(k, *m.span()) for k, p in enumerate(PLAIN) for m in re.finditer(p, text) if _valid(k, m[0])]
