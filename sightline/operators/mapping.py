@@ -96,6 +96,29 @@ def location_mapping_history(locations: DataFrame, changes: DataFrame) -> DataFr
     )
 
 
+def names_by_time(locations: DataFrame, changes: DataFrame) -> DataFrame:
+    """Names of every id as intervals of time, however change numbers and change times are ordered.
+
+    At any instant the change with the largest change_lsn among those made until
+    then decides, and the snapshot's name before all changes.  Instants at which
+    an id is deleted lie in no interval.
+    """
+    state = lambda lsn, op, name: F.struct(lsn.alias(LSN), op.alias("op"), name.alias(NAME)).alias("state")
+    first = last_value_per_key(locations).select(
+        KEY, F.lit(None).cast("timestamp").alias("changed_at"), state(F.lit(None).cast("bigint"), F.lit("snapshot"), F.col(NAME))
+    )
+    later = changes.where(F.col(KEY).isNotNull()).select(KEY, "changed_at", state(F.col(LSN), F.col("op"), F.col(NAME)))
+    at_once = first.unionByName(later).groupBy(KEY, "changed_at").agg(F.max("state").alias("state"))
+    in_time = Window.partitionBy(KEY).orderBy(F.col("changed_at").asc_nulls_first())
+    versions = at_once.select(
+        KEY,
+        F.max("state").over(in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("state"),
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(in_time).alias("valid_to"),
+    )
+    return versions.where(F.col("state.op") != "delete").select(KEY, f"state.{NAME}", "valid_from", "valid_to")
+
+
 def enrich_as_of(
     detections: DataFrame,
     history: DataFrame,

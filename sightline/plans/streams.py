@@ -16,7 +16,7 @@ from sightline.plans.health import HEARTBEAT_FIELDS, IS_HEARTBEAT
 from sightline.plans.messages import VALID_MESSAGES_CTE
 from sightline.sources.parquet import scratch_dir
 from sightline.sources.tables import table_path
-from sightline.streaming import jobs, tables
+from sightline.streaming import compaction, jobs, live_mapping, tables
 
 
 def _run(query) -> None:
@@ -190,6 +190,23 @@ WHERE NOT EXISTS (
 """
 
 
+def compact_message_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the broker messages, merge the archive's small files by arrival date, and report files before and after."""
+    base = scratch_dir(spark)
+    archive, table = f"{base}/archive", f"{base}/by_date"
+    _run(jobs.archive_messages(spark, table_path(root, "camera_messages"), archive, f"{base}/ck-archive"))
+    _run(compaction.compact_archive(spark, archive, table, f"{base}/ck-compact"))
+    return compaction.compaction_report(spark, archive, table)
+
+
+def stream_enrich_live_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Broker detections with the location name valid at their time, while name changes arrive as a stream too."""
+    base = scratch_dir(spark)
+    sources = [table_path(root, name) for name in ("camera_messages", "locations", "location_changes")]
+    _run(live_mapping.enrich_with_live_mapping(spark, *sources, f"{base}/named", f"{base}/changes", f"{base}/ck"))
+    return live_mapping.read_named_detections(spark, f"{base}/named")
+
+
 # DuckDB reference SQL for the final results of the streams whose output is exact.
 _VALID = "WITH " + VALID_MESSAGES_CTE + """,
 s AS (SELECT DISTINCT geographical_location_oid, video_camera_oid, detection_oid, item_name, timestamp_detected FROM v),
@@ -212,3 +229,15 @@ STREAM_LOCATION_NAME_COUNTS_SQL = _VALID + """
 SELECT l.geographical_location, count(*) AS count FROM s LEFT JOIN latest l USING (geographical_location_oid)
 GROUP BY l.geographical_location
 """
+
+STREAM_ENRICH_LIVE_MAPPING_SQL = _VALID + """,
+c AS (
+  SELECT s.*, max(struct_pack(lsn := c.change_lsn, op := c.op, name := c.geographical_location)) AS change
+  FROM s LEFT JOIN location_changes c
+    ON c.geographical_location_oid = s.geographical_location_oid AND c.changed_at <= to_timestamp(s.timestamp_detected)
+  GROUP BY ALL)
+SELECT c.* EXCLUDE change,
+       CASE WHEN c.change.lsn IS NULL THEN l.geographical_location
+            WHEN c.change.op <> 'delete' THEN c.change.name END AS geographical_location
+FROM c LEFT JOIN latest l USING (geographical_location_oid)
+"""

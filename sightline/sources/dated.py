@@ -10,11 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sightline.sources.merged import finished_folders
 
+# Spark's folder name for rows whose partition column is NULL.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class DatedTable:
@@ -36,18 +40,25 @@ class DatedTable:
         """All rows, or those of some dates."""
         folders = self._folders(spark)
         if dates is not None:
-            folders = {name: folders[name] for name in (f"{self.column}={d}" for d in dates) if name in folders}
+            names = [f"{self.column}={NO_DATE if d is None else d}" for d in dates]
+            folders = {name: folders[name] for name in names if name in folders}
         if not folders:
             return spark.createDataFrame([], self.schema)
         rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders.values())
         return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, files: Column | None = None) -> None:
         """Replace all dates that occur in `rows`.
 
-        Rows are gathered by date first, so a task writes few files; dates with
-        many rows are split over several tasks.
+        Rows are gathered by date first, so a task writes few files.  `files` says
+        over how many files a row's date is spread; by default Spark splits dates
+        with many rows as it sees fit.
         """
         version = max(finished_folders(rows.sparkSession, self.path, "version="), default=-1) + 1
-        by_date = rows.select(*self.schema.names).hint("rebalance", self.column)
+        names = self.schema.names
+        if files is None:
+            by_date = rows.select(*names).hint("rebalance", self.column)
+        else:
+            file = F.pmod(F.xxhash64(*names), files)
+            by_date = rows.select(*names, file.alias("__file")).repartition(self.column, "__file").drop("__file")
         by_date.write.mode("overwrite").partitionBy(self.column).parquet(f"{self.path}/version={version}")

@@ -29,7 +29,7 @@ CAMERA = "video_camera_oid"
 DAYS_PER_WEEK = 7
 
 
-def _add_batches(
+def add_batches(
     stream: DataFrame, add: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, interval: str | None, name: str
 ) -> StreamingQuery:
     w = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(add)
@@ -61,7 +61,7 @@ def refresh_daily_item_counts(
     the day of its detection.
     """
     uploads = read_stream_parquet(spark, uploads_path, schemas.UPLOADS, max_files_per_trigger)
-    return _add_batches(
+    return add_batches(
         upload_counts(uploads), daily_item_counts(table).add, checkpoint, available_now, interval, "refresh_daily_item_counts"
     )
 
@@ -103,7 +103,7 @@ def refresh_camera_health(
         F.col("is_detection").cast("bigint").alias("detections"),
         F.when(F.col("is_detection"), F.col("msg_ts")).alias("last_detection"),
     )
-    return _add_batches(rows, camera_health(table).add, checkpoint, available_now, interval, "refresh_camera_health")
+    return add_batches(rows, camera_health(table).add, checkpoint, available_now, interval, "refresh_camera_health")
 
 
 def delivered_messages(path: str) -> MergedTable:
@@ -137,8 +137,8 @@ def match_uploads(
     uploads = read_stream_parquet(spark, uploads_path, schemas.UPLOADS, max_files_per_trigger)
     uploads = uploads.select(CAMERA, "item_name", "timestamp_detected", "uploaded_at", F.lit(1).cast("bigint").alias("uploads"))
     return (
-        _add_batches(delivered, delivered_messages(messages_table).add, f"{checkpoint}/messages", available_now, interval, "delivered_messages"),
-        _add_batches(uploads, upload_times(uploads_table).add, f"{checkpoint}/uploads", available_now, interval, "upload_times"),
+        add_batches(delivered, delivered_messages(messages_table).add, f"{checkpoint}/messages", available_now, interval, "delivered_messages"),
+        add_batches(uploads, upload_times(uploads_table).add, f"{checkpoint}/uploads", available_now, interval, "upload_times"),
     )
 
 
@@ -179,7 +179,7 @@ def refresh_daily_cameras(
         sketches = batch.groupBy(KEY, "detection_date").agg(F.hll_sketch_agg(CAMERA, lg_k).alias("cameras"))
         daily_cameras(table).add(sketches, number)
 
-    return _add_batches(days, add, checkpoint, available_now, interval, "refresh_daily_cameras")
+    return add_batches(days, add, checkpoint, available_now, interval, "refresh_daily_cameras")
 
 
 def active_cameras(spark: SparkSession, table: str, days: int = DAYS_PER_WEEK) -> DataFrame:
