@@ -10,6 +10,7 @@ hold too few candidates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 from math import ceil
 
@@ -35,6 +36,8 @@ QUERY_RATIO, QUERY_LISTS, QUERY_SHARE = 1.6, 48, 0.125
 LINKS = 24
 #: Rows of a list, and queries of it, that one task compares; more are dealt to several.
 BLOCK = 4096
+#: Distances that are worked out at a time while the centroids are fitted, so memory doesn't grow with vectors times lists.
+DISTANCES = 1 << 22
 
 
 class CentroidGraph:
@@ -42,7 +45,9 @@ class CentroidGraph:
 
     def __init__(self, centroids: np.ndarray):
         self.centroids = centroids
-        near = np.argsort(_squares(centroids, centroids), axis=1, kind="stable")[:, 1 : LINKS + 1]
+        near = np.concatenate(
+            [np.argsort(squares, axis=1, kind="stable")[:, 1 : LINKS + 1] for squares in _squares_by_block(centroids, centroids)]
+        )
         # Links work both ways, and a ring keeps distant groups connected.
         links = [set(row) for row in near.tolist()]
         for i, row in enumerate(near.tolist()):
@@ -90,21 +95,27 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a**2).sum(axis=1)[:, None] - 2 * a @ b.T + (b**2).sum(axis=1)[None]
 
 
+def _squares_by_block(a: np.ndarray, b: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of `_squares` in order, at most `DISTANCES` values at a time."""
+    step = max(1, DISTANCES // len(b))
+    return (_squares(a[start : start + step], b) for start in range(0, len(a), step))
+
+
 def balanced_centroids(vectors: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
     """k-means whose crowded clusters push vectors away, so that lists get similar lengths."""
     rng = np.random.default_rng(7)
     centroids = vectors[rng.choice(len(vectors), lists, replace=False)].copy()
     penalty = np.zeros(lists)
     for _ in range(rounds):
-        squares = _squares(vectors, centroids)
-        nearest = (squares + penalty).argmin(axis=1)
+        blocks = [((squares + penalty).argmin(axis=1), squares.min(axis=1)) for squares in _squares_by_block(vectors, centroids)]
+        nearest, least = (np.concatenate(x) for x in zip(*blocks))
         sizes = np.bincount(nearest, minlength=lists)
         sums = np.zeros_like(centroids)
         np.add.at(sums, nearest, vectors)
         empty = sizes == 0
         centroids[~empty] = sums[~empty] / sizes[~empty, None]
         centroids[empty] = vectors[rng.choice(len(vectors), int(empty.sum()))]
-        penalty = 0.1 * squares.min(axis=1).mean() * (sizes / sizes.mean() - 1)
+        penalty = 0.1 * least.mean() * (sizes / sizes.mean() - 1)
     return centroids
 
 
@@ -139,8 +150,8 @@ def nearest(vectors: DataFrame, key: str, vector: str, queries, k: int = 20) ->
 
     lists = max(1, min(MOST_LISTS, ceil(n / LIST_LENGTH)))
     share = min(1.0, max(SAMPLE, SAMPLE_OF_LIST * lists) / n)
-    sample = candidates.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("vector").toPandas()
-    points = np.stack(sample["vector"].to_numpy()).astype(np.float64) if len(sample) else np.zeros((1, 1))
+    sample = candidates.where(F.pmod(F.xxhash64("vector"), F.lit(1 << 20)) <= int(share * (1 << 20))).select("vector").toArrow()
+    points = _matrix(sample["vector"]) if len(sample) else np.zeros((1, 1))
     graph = CentroidGraph(balanced_centroids(points, min(lists, len(points))))
     shared = spark.sparkContext.broadcast(graph)
 

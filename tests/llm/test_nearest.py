@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -68,3 +69,16 @@ def test_queries_in_small_lists_get_all_neighbours(spark):
     table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id int, v array<double>")
     got = nearest.nearest(table, "id", "v", F.col("id") >= 900, 20).groupBy("query_id").count().collect()
     assert {r["query_id"]: r["count"] for r in got} == {i: 20 for i in range(900, 912)}
+
+
+def test_fitting_centroids_takes_memory_for_the_vectors_and_not_for_all_distances():
+    points = np.random.default_rng(3).normal(size=(40_000, 8))
+    tracemalloc.start()
+    try:
+        graph = nearest.CentroidGraph(nearest.balanced_centroids(points, 2000, rounds=2))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(graph.links) == 2000
+    # All distances at once are 640 MB.
+    assert peak < 200e6
