@@ -9,16 +9,20 @@ a sequential replay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.labels import fold_label_column
 from sightline.functions.time import epoch_to_timestamp
 from sightline.operators.enrich import DEFAULT_BROADCAST_BYTES, last_value_per_key, lookup_size_bytes, salted_join
 from sightline.schemas import KEY, NAME
+from sightline.sources.parquet import stage
 
 LSN = "change_lsn"
 
+# Versions of one id that every detection of it is compared with; ids with more have them split by time.
+VERSIONS_AT_ONCE = 16
+
 
 def distinct_changes(changes: DataFrame) -> DataFrame:
     """One row per change_lsn (replays are identical rows)."""
@@ -131,23 +135,46 @@ def enrich_as_of(
     outer join keeps every detection exactly once.  The history is broadcast
     when its measured size is below `broadcast_bytes`; otherwise the join
     spreads every id over several tasks.
+
+    The time of an id with many versions is cut into as many slices, and a
+    detection meets only the versions of its slice, so its cost does not grow
+    with the number of versions.
     """
     h = history.select(
         F.col(KEY).alias("__k"), F.col(NAME).alias("__n"), F.col("valid_from").alias("__f"), F.col("valid_to").alias("__t")
     )
-    small = broadcast_bytes is not None and lookup_size_bytes(history, KEY, NAME) * 2 <= broadcast_bytes
+    h = stage(h.where(F.coalesce(F.col("__f") < F.col("__t"), F.lit(True))))
+    small = broadcast_bytes is not None and lookup_size_bytes(h, "__k", "__n") * 2 <= broadcast_bytes
     t = epoch_to_timestamp("timestamp_detected")
     cond = (
         (F.col(KEY) == F.col("__k"))
+        & (F.col("__slice") == F.col("__part"))
         & (F.col("__f").isNull() | (F.col("__f") <= t))
         & (F.col("__t").isNull() | (t < F.col("__t")))
     )
     cols = [c for c in detections.columns if c != NAME]
-    facts = detections.select(*cols)
+    sliced = F.broadcast(
+        h.groupBy(F.col("__k").alias("__id"))
+        .agg(F.count(F.lit(1)).alias("__versions"), F.min("__f").alias("__first"), F.max("__f").alias("__last"))
+        .where(F.col("__versions") > VERSIONS_AT_ONCE)
+    )
+    facts = detections.join(sliced, F.col(KEY) == F.col("__id"), "left").select(*cols, _slice(t).alias("__slice"))
+    parts = F.sequence(_slice(F.col("__f")), _slice(F.coalesce("__t", "__last")))
+    h = h.join(sliced, F.col("__k") == F.col("__id"), "left").select("__k", "__n", "__f", "__t", F.explode(parts).alias("__part"))
     joined = facts.join(F.broadcast(h), cond, "left") if small else salted_join(facts, h, cond, KEY, "__k")
     return joined.select(*cols, F.col("__n").alias(NAME))
 
 
+def _slice(time: Column) -> Column:
+    """Number of the slice, of as many as `__versions` between `__first` and `__last`, that holds a time; 0 for ids without slices.
+
+    Times before the first slice, and NULL, count to it, and times after the last one to that.
+    """
+    first, last = F.unix_micros("__first"), F.unix_micros("__last")
+    since = F.least(F.greatest(F.unix_micros(time), first), last) - first
+    return F.coalesce(F.floor(since / ((last - first) / F.col("__versions") + 1)), F.lit(0))
+
+
 def lookup_key_conflicts(locations: DataFrame) -> DataFrame:
     """Ids whose snapshot rows carry more than one distinct name (exact comparison)."""
     per_name = locations.groupBy(KEY, NAME).agg(

@@ -5,6 +5,10 @@ from __future__ import annotations
 import datetime
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
+from sightline import schemas
 from sightline.operators import mapping
 from tests.conftest import sorted_rows
 
@@ -81,3 +85,33 @@ def test_enrich_as_of_picks_version_valid_at_detection_time(spark):
     got = {r["detection_oid"]: r["geographical_location"] for r in mapping.enrich_as_of(dets, history).collect()}
     assert got == {1: "A", 2: "B", 3: None, 4: None}
     assert mapping.enrich_as_of(dets, history, broadcast_bytes=None).count() == 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 26, None])
+def test_detections_of_an_often_renamed_location_meet_few_of_its_versions(spark, monkeypatch, broadcast_bytes):
+    start, rnd = 1_788_220_800, random.Random(4)
+    at = lambda second: datetime.datetime.fromtimestamp(second, datetime.timezone.utc)
+    # Location 1 changes once a minute, location 2 once, location 3 never.
+    changes = [(n, "delete" if n % 50 == 0 else "update", 1, f"n{n}", at(start + 60 * n)) for n in range(1, 1001)]
+    changes.append((5000, "update", 2, "late", at(start + 9)))
+    locs = spark.createDataFrame([(k, f"first{k}", k) for k in (1, 2, 3)], LOC_SCHEMA)
+    history = mapping.location_mapping_history(locs, spark.createDataFrame(changes, CHANGE_SCHEMA))
+    times = [-(2**31), -1, start, start + 59, start + 60, start + 60_000, 2**31 - 1, *(start + rnd.randrange(-500, 61_000) for _ in range(900))]
+    rows = [(k, 1, n, "cup", t) for n, t in enumerate(times) for k in (1, 2, 3, 4)]
+    met = []
+    join = type(locs).join
+
+    def observed(self, other, on=None, how=None):
+        if "__slice" in self.columns and "__part" in other.columns:
+            met.append(other.groupBy("__k", "__part").agg(F.count_distinct("__n", "__f").alias("n")).agg(F.max("n")).first()[0])
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(locs), "join", observed)
+    got = mapping.enrich_as_of(spark.createDataFrame(rows, schemas.DETECTIONS), history, broadcast_bytes).collect()
+
+    def expected(key, t):
+        last = max((c for c in changes if c[2] == key and c[4].timestamp() <= t), default=None)
+        return (None if last[1] == "delete" else last[3]) if last else f"first{key}" if key < 4 else None
+
+    assert sorted_rows(got) == sorted_rows((*r, expected(r[0], r[4])) for r in rows)
+    assert met and max(met) <= 4
