@@ -45,15 +45,15 @@ def last_value_per_key(
 
 
 def lookup_size_bytes(latest: DataFrame, key: str = KEY, value: str = NAME) -> int:
-    """Upper bound of the reduced lookup's payload: rows x (8 + longest value in bytes).
+    """Size of the reduced lookup's payload: 24 bytes for each row, and its value.
 
     One aggregate pass over the (small) lookup side; the fact table is not read.
     """
     row = latest.agg(
         F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.max(F.octet_length(F.col(value))), F.lit(0)).alias("w"),
+        F.coalesce(F.sum(F.octet_length(F.col(value))), F.lit(0)).alias("values"),
     ).first()
-    return int(row["n"]) * (8 + int(row["w"]) + 16)
+    return 24 * int(row["n"]) + int(row["values"])
 
 
 def frequent_keys(facts: DataFrame, key: str) -> DataFrame:
