@@ -38,16 +38,24 @@ def camera_sessions(detections: DataFrame, gap_seconds: int = 1800) -> DataFrame
     Output: video_camera_oid, session_start, session_end (instants of the first
     and last detection) and detections (rows, repeats counted).
     """
-    buckets = _bucket_summaries(detections, gap_seconds)
-    w = Window.partitionBy(CAMERA).orderBy("bucket")
-    starts = buckets.withColumn(
-        "new", F.coalesce(F.col("first") - F.lag("last").over(w) > gap_seconds, F.lit(True))
-    ).withColumn("session", F.sum(F.col("new").cast("int")).over(w))
-    return starts.groupBy(CAMERA, "session").agg(
-        epoch_to_timestamp(F.min("first")).alias("session_start"),
-        epoch_to_timestamp(F.max("last")).alias("session_end"),
-        F.sum("rows").cast("bigint").alias("detections"),
-    ).drop("session")
+    buckets = _bucket_summaries(detections, gap_seconds).drop("bucket")
+    w = Window.partitionBy(CAMERA).orderBy("first")
+    edges = buckets.select(
+        "*",
+        F.coalesce(F.col("first") - F.lag("last").over(w) > gap_seconds, F.lit(True)).alias("starts"),
+        F.coalesce(F.lead("first").over(w) - F.col("last") > gap_seconds, F.lit(True)).alias("ends"),
+        F.sum("rows").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("through"),
+    ).where("starts OR ends")
+    # A session ends in the bucket that it starts in, or else in the next of these; so the one sort serves
+    # all, and no task holds its sessions in memory.
+    at_end = lambda c: F.when(F.col("ends"), F.col(c)).otherwise(F.lead(c).over(w))
+    sessions = edges.select("*", at_end("last").alias("end"), at_end("through").alias("total")).where("starts")
+    return sessions.select(
+        CAMERA,
+        epoch_to_timestamp("first").alias("session_start"),
+        epoch_to_timestamp("end").alias("session_end"),
+        (F.col("total") - F.col("through") + F.col("rows")).alias("detections"),
+    )
 
 
 def camera_silence_gaps(detections: DataFrame, gap_seconds: int = 21600) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from sightline import schemas
 from sightline.operators import activity
 from tests.conftest import sorted_rows
@@ -111,3 +113,21 @@ def test_location_runs_cross_bucket_edges(spark):
             "video_camera_oid", "geographical_location_oid", "unix_seconds(run_start)", "unix_seconds(run_end)", "rows"
         )
         assert sorted_rows(got.collect()) == sorted_rows(_runs(rows))
+
+
+def test_sessions_are_cut_without_grouping_them_again(spark):
+    rnd = random.Random(6)
+    rows = [(1, c, n, "cup", t) for c in (1, 2) for n, t in enumerate([0, 1800, 3601, 2**31 - 1, -1, *(rnd.randrange(10**6) for _ in range(700))])]
+    sessions = activity.camera_sessions(spark.createDataFrame(rows, schemas.DETECTIONS))
+    expected = []
+    for camera in (1, 2):
+        last = None
+        for t in sorted(r[4] for r in rows if r[1] == camera):
+            if last is None or t - last > 1800:
+                expected.append([camera, t, t, 0])
+            expected[-1][2:] = t, expected[-1][3] + 1
+            last = t
+    got = sessions.select("video_camera_oid", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "detections")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
+    # Above the windows, which run over sorted rows, nothing holds sessions in memory.
+    assert "Aggregate" not in sessions._jdf.queryExecution().executedPlan().toString().split("Window")[0]
