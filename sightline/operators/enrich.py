@@ -166,14 +166,17 @@ def lookup_column(facts: DataFrame, latest: DataFrame, key: str = KEY, value: st
     return lookup_join(facts, latest, key, value)
 
 
-def rebalance(df: DataFrame, n: int = 8, column: str = "timestamp_detected") -> DataFrame:
+def rebalance(df: DataFrame, n: int = 8, column: str = "timestamp_detected", alike: tuple[str, ...] = ()) -> DataFrame:
     """Spread rows over `n` partitions by the non-negative remainder of an integer column.
 
     Row `r` lands in partition `pmod(r[column], n)`; rows are unchanged.  A time
     column spreads a location-skewed table evenly because detections of one
     location arrive at many different seconds.
+
+    Each task sorts its rows by the columns `alike` before it deals them out, so
+    that rows with equal values travel side by side and compress better.
     """
     if not isinstance(n, int) or n <= 0:
         raise ValueError("n must be a positive integer")
     part: Column = F.pmod(F.col(column).cast("bigint"), F.lit(n)).cast("int")
-    return df.repartitionById(n, part)
+    return (df.sortWithinPartitions(*alike) if alike else df).repartitionById(n, part)

@@ -111,7 +111,8 @@ FROM r
 
 def rebalance(spark: SparkSession, root: str) -> DataFrame:
     """Detections spread over eight partitions by timestamp, with the partition of each row."""
-    spread = enrich.rebalance(detections(spark, root), 8, "timestamp_detected")
+    alike = ("item_name", "geographical_location_oid", "video_camera_oid")
+    spread = enrich.rebalance(detections(spark, root), 8, "timestamp_detected", alike)
     return spread.withColumn("partition_id", F.spark_partition_id())
 
 

@@ -181,3 +181,10 @@ def test_filter_by_position_and_top_per_group(spark):
     assert cut == [("a", 5, 1), (None, 9, 0)]
     per = sorted_rows(ranking.top_per_group(counts, "g", 1).collect())
     assert per == [("x", "a", 5, 1), ("y", None, 9, 1)]
+
+
+def test_rebalance_deals_out_similar_rows_side_by_side(spark):
+    rows = spark.range(400).selectExpr("id AS t", "CAST(id * 7 % 5 AS string) AS item").coalesce(1)
+    parts = enrich.rebalance(rows, 4, "t", ("item",)).rdd.glom().collect()
+    assert [{r["t"] % 4 for r in part} for part in parts] == [{0}, {1}, {2}, {3}]
+    assert all([r["item"] for r in part] == sorted(r["item"] for r in part) for part in parts)
