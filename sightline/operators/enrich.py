@@ -152,7 +152,10 @@ def refresh_names(
     changed = stage(dates.where("renamed > 0"))
     affected = [row[0] for row in changed.select(table.column).collect()]
     if affected:
-        table.replace(lookup_join(table.read(spark, affected), latest, key, value))
+        size = lookup_size_bytes(latest, key, value)
+        named = lookup_join(table.read(spark, affected), latest, key, value, size_bytes=size)
+        # Only a broadcast lookup leaves the rows by date, as they were read.
+        table.replace(named, gathered=size <= DEFAULT_BROADCAST_BYTES)
     return changed
 
 

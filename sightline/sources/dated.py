@@ -47,16 +47,19 @@ class DatedTable:
         rows = spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders.values())
         return rows.select(*self.schema.names)
 
-    def replace(self, rows: DataFrame, files: Column | None = None) -> None:
+    def replace(self, rows: DataFrame, files: Column | None = None, gathered: bool = False) -> None:
         """Replace all dates that occur in `rows`.
 
         Rows are gathered by date first, so a task writes few files.  `files` says
         over how many files a row's date is spread; by default Spark splits dates
-        with many rows as it sees fit.
+        with many rows as it sees fit.  `gathered` rows are written as they lie, since
+        each task has few dates already, as after reading this table.
         """
         version = max(finished_folders(rows.sparkSession, self.path, "version="), default=-1) + 1
         names = self.schema.names
-        if files is None:
+        if gathered:
+            by_date = rows.select(*names)
+        elif files is None:
             by_date = rows.select(*names).hint("rebalance", self.column)
         else:
             file = F.pmod(F.xxhash64(*names), files)

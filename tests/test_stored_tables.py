@@ -218,3 +218,16 @@ def test_missing_uploads_over_several_runs(spark, tmp_path):
         for query in tables.match_uploads(spark, *paths, str(tmp_path / "ck"), max_files_per_trigger=1):
             _run(query)
     assert sorted(r["msg_offset"] for r in tables.missing_uploads(spark, *paths[2:]).collect()) == [3, 4, 5]
+
+
+def test_refreshed_dates_are_written_without_gathering_them_again(spark, tmp_path, monkeypatch):
+    schema = StructType([*schemas.ENRICHED.fields, StructField("detection_date", DateType())])
+    store = DatedTable(str(tmp_path / "store"), schema)
+    rows = [(n % 3, 1, n, "cup", 5, "Old", datetime.date(2026, 9, 1 + n % 2)) for n in range(60)]
+    store.replace(spark.createDataFrame(rows, schema))
+    latest = spark.createDataFrame([(0, "New"), (1, "Old"), (2, "Old")], "geographical_location_oid bigint, geographical_location string")
+    gathered = []
+    monkeypatch.setattr(type(latest), "hint", lambda self, name, *columns: gathered.append(name) or self)
+    assert refresh_names(spark, store, latest).count() == 2
+    assert gathered == []
+    assert sorted_rows(store.read(spark).collect()) == sorted_rows((*r[:5], "Old" if r[0] else "New", r[6]) for r in rows)
