stream_missing_uploads: stop merging stored rows that are merged already

Symptom: The query shuffled every stored upload and message once more than needed before it compared them.
Evidence: 0.08 GB of input caused 464 MB of shuffle; each row was dealt out when stored, again when read, and a third time for the join.
Fix: A stored table in a single folder is read as it lies, and upload times of several batches go to the join unmerged, since repeated ones do no harm there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1060 -> 703 s, shuffle 5.55 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 1.64 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 4574 -> 3111 s, shuffle 32.66 -> 23.01 GB, spill 9.20 -> 0.00 GB, read 9.92 -> 9.92 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 1174 -> 738 MB; with hot keys, at 1 GB of input CPU 982 -> 791 s, shuffle 5.31 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB.

@@ -143,10 +143,13 @@ def match_uploads(
 
 
 def missing_uploads(spark: SparkSession, messages_table: str, uploads_table: str, limit_seconds: int = 86400) -> DataFrame:
-    """Delivered detections that the upload service did not get within `limit_seconds` before or after their message."""
+    """Delivered detections that the upload service did not get within `limit_seconds` before or after their message.
+
+    It makes no difference how often an upload is found, so those of several batches aren't merged first.
+    """
     keys = [CAMERA, "item_name", "timestamp_detected"]
     delivered = delivered_messages(messages_table).read(spark)
-    uploads = upload_times(uploads_table).read(spark).select(*(F.col(c).alias(f"up_{c}") for c in keys), "uploaded_at")
+    uploads = upload_times(uploads_table).read(spark, merged=False).select(*(F.col(c).alias(f"up_{c}") for c in keys), "uploaded_at")
     apart = F.abs(F.unix_micros("msg_ts") - F.unix_micros("uploaded_at"))
     same = [F.col(c) == F.col(f"up_{c}") for c in keys]
     return delivered.join(uploads, [*same, apart <= limit_seconds * 1_000_000], "left_anti")

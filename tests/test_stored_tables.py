@@ -220,6 +220,25 @@ def test_missing_uploads_over_several_runs(spark, tmp_path):
     assert sorted(r["msg_offset"] for r in tables.missing_uploads(spark, *paths[2:]).collect()) == [3, 4, 5]
 
 
+@pytest.mark.parametrize("runs", [1, 2])
+def test_missing_uploads_merge_only_messages_of_several_batches(spark, tmp_path, runs):
+    at = datetime.datetime(2026, 9, 1, tzinfo=UTC)
+    # Made-up uploads that every run repeats, some without an item or a time; the first two messages are replayed too.
+    uploads = [(k, at, 2, item, t) for k, (item, t) in enumerate([("cup", 1), ("cup", 1), (None, 2), ("cup", None)])]
+    uploads_schema = "upload_seq bigint, uploaded_at timestamp, video_camera_oid int, item_name string, timestamp_detected int"
+    messages = [("cams", None if t == 3 else 0, t, at, 1, None, _payload(timestamp_detected=t)) for t in (1, 2, 3, 1, 2)]
+    messages_schema = StructType([StructField(f.name, f.dataType) for f in schemas.MESSAGES.fields])
+    paths = [str(tmp_path / x) for x in ("messages", "uploads", "delivered", "times")]
+    for _ in range(runs):
+        _write(spark, messages, messages_schema, paths[0], 1)
+        _write(spark, uploads, uploads_schema, paths[1], 1)
+        for query in tables.match_uploads(spark, *paths, str(tmp_path / "ck")):
+            _run(query)
+    missing = tables.missing_uploads(spark, *paths[2:])
+    assert sorted_rows(missing.select("msg_partition", "msg_offset").collect()) == [(0, 2), (None, 3)]
+    assert missing._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == runs - 1
+
+
 def test_refreshed_dates_are_written_without_gathering_them_again(spark, tmp_path, monkeypatch):
     schema = StructType([*schemas.ENRICHED.fields, StructField("detection_date", DateType())])
     store = DatedTable(str(tmp_path / "store"), schema)
