@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from sightline import schemas
-from sightline.operators import activity
+from sightline.operators import activity, uploads
 from tests.conftest import sorted_rows
 
 
@@ -131,3 +132,56 @@ def test_sessions_are_cut_without_grouping_them_again(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
     # Above the windows, which run over sorted rows, nothing holds sessions in memory.
     assert "Aggregate" not in sessions._jdf.queryExecution().executedPlan().toString().split("Window")[0]
+
+
+def _late(rows):
+    """Late uploads and largest lateness per camera, uploads without a number coming first."""
+    found, newest = {}, {}
+    for seq, _, camera, _, t in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0)):
+        if camera is None or t is None or not 0 <= t < 10_000:
+            continue
+        late = newest.get(camera, t) - t
+        if late > 0 and seq is not None:
+            count, most = found.get(camera, (0, 0))
+            found[camera] = count + 1, max(most, late)
+        newest[camera] = max(newest.get(camera, t), t)
+    return sorted((camera, *v) for camera, v in found.items())
+
+
+@pytest.mark.parametrize("step", [1, 10**12])
+def test_late_uploads_of_busy_and_quiet_cameras(spark, step):
+    rnd = random.Random(7)
+    # Made-up uploads: camera 1 is busy, numbers have a gap, some rows lack a value, and some come twice.
+    rows = [
+        (k * step + (10**15 if k > 900 else 0), None, rnd.choice([1, 1, 1, 2, 3, 4]), "cup", k + rnd.choice([0, 0, -5, -200, 20_000]))
+        for k in range(1000)
+    ]
+    rows += rows[::50] + [(None, None, 1, "cup", 40), (None, None, 1, "cup", 30), (None, None, 2, "cup", 60)]
+    rows += [(5, None, None, "cup", 9), (6, None, None, "cup", 1), (7, None, 3, "cup", None)]
+    rnd.shuffle(rows)
+    log = spark.createDataFrame(rows, "upload_seq bigint, uploaded_at timestamp, video_camera_oid int, item_name string, timestamp_detected int")
+    for block in (1 << 20, 300, 7):
+        assert sorted(map(tuple, uploads.late_uploads_per_camera(log, 0, 10_000, block).collect())) == _late(rows)
+    assert uploads.late_uploads_per_camera(log.limit(0), 0, 10_000).collect() == []
+
+
+def _shuffled_rows(plan):
+    """Rows that the exchanges of a finished plan have written."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(_shuffled_rows(children.apply(k)) for k in range(children.size()))
+
+
+def test_uploads_of_quiet_cameras_are_shuffled_once(spark):
+    # Made-up uploads whose numbers lie far apart, as those of a database log do.
+    log = spark.range(0, 10_000, 1, 2).selectExpr(
+        "id * 1000000000 AS upload_seq", "CAST(id % 10 AS int) AS video_camera_oid", "CAST(id AS int) AS timestamp_detected"
+    )
+    late = uploads.late_uploads_per_camera(log, 0, 10_000)
+    assert late.collect() == []
+    assert _shuffled_rows(late._jdf.queryExecution().executedPlan()) < 10_100
